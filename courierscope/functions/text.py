@@ -34,9 +34,11 @@ MISSING_TOKENS: tuple[str, ...] = (
     "null",
 )
 
-# A plain decimal number: optional sign, digits with an optional fraction,
-# optional exponent. Rejects words, NaN/Infinity and type suffixes such as 1d.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with optional surrounding white space: optional sign,
+# digits with an optional fraction, optional exponent. Rejects words,
+# NaN/Infinity and type suffixes such as 1d. No missing-value token matches, so
+# numbers can be read straight from raw text.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Day-month-year with one- or two-digit day and month and a four-digit year.
 DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
@@ -59,13 +61,16 @@ def normalize_missing(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """Text to DOUBLE after trimming white space; anything else to NULL.
+    """Text to DOUBLE, ignoring surrounding white space; anything else to NULL.
 
     Validating the shape first keeps Spark's lenient cast from accepting
-    ``1d``, ``NaN`` or ``Infinity``; ``try_cast`` keeps ANSI mode from failing.
+    ``1d``, ``NaN`` or ``Infinity``; the cast itself trims the white space, and
+    ``try_cast`` keeps ANSI mode from failing. One regular expression and one
+    cast keep the generated code small, which matters when a plan coerces many
+    columns.
     """
-    trimmed = F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_day_month_year(c: Column | str) -> Column:

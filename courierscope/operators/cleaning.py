@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierscope.columns import DATE_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS
-from courierscope.functions.text import normalize_missing, parse_day_month_year, to_number
+from courierscope.functions.text import is_missing, normalize_missing, parse_day_month_year, to_number
 from courierscope.operators import stats
 
 
@@ -55,8 +55,8 @@ def parse_dates(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def impute_with(raw_text: Column, fill: float | None) -> Column:
-    """Missing text gets ``fill``; other text its number, or NULL when junk."""
-    return F.when(raw_text.isNull(), F.lit(fill).cast("double")).otherwise(to_number(raw_text))
+    """Missing text (NULL or a missing token) gets ``fill``; other text its number, or NULL when junk."""
+    return F.when(is_missing(raw_text), F.lit(fill).cast("double")).otherwise(to_number(raw_text))
 
 
 def within(c: Column | str, lower: float | None, upper: float | None) -> Column:
@@ -86,8 +86,13 @@ def valid_ranges() -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def typed_orders(norm: DataFrame, vehicle_mode: float | None) -> DataFrame:
-    """Steps 2 and 3: impute vehicle condition, coerce numbers and dates."""
+def typed_orders(raw: DataFrame, vehicle_mode: float | None) -> DataFrame:
+    """Steps 2 and 3 on raw text: impute vehicle condition, coerce numbers and dates.
+
+    No missing-value token is a number or a date, so numeric and date columns
+    are parsed straight from the raw text; only text columns need the tokens
+    turned into NULL.
+    """
     out = []
     for c in ORDER_COLUMNS:
         if c == "vehicle_condition":
@@ -97,8 +102,8 @@ def typed_orders(norm: DataFrame, vehicle_mode: float | None) -> DataFrame:
         elif c in DATE_COLUMNS:
             out.append(parse_day_month_year(c).alias(c))
         else:
-            out.append(F.col(c))
-    return norm.select(out)
+            out.append(normalize_missing(c).alias(c))
+    return raw.select(out)
 
 
 @dataclass
@@ -106,7 +111,6 @@ class CleaningPlan:
     """The cleaning of one raw table: its statistics and the DataFrames of each step."""
 
     raw: DataFrame
-    normalized: DataFrame
     kept: DataFrame
     vehicle_mode: float | None
     vehicle_mode_frequency: int
@@ -123,16 +127,16 @@ class CleaningPlan:
     def funnel(self) -> list[tuple[int, str, int, int]]:
         """(step_no, step, rows_after, rows_removed) for the six steps.
 
-        Counts up to the second fence come from one aggregate over the
-        normalised rows. Deduplication commutes with the range filter, so the
+        Counts up to the second fence come from one aggregate over the raw
+        rows. Deduplication commutes with the range filter, so the
         last two counts need the distinct clean rows plus the distinct rows the
         range checks reject, which are few.
         """
         if self._funnel is None:
-            md = F.col("multiple_deliveries").isNotNull()
+            md = ~is_missing("multiple_deliveries")
             age_ok = within(to_number("courier_age"), self.age_fences.lower, self.age_fences.upper)
             time_ok = within(to_number("time_taken_min"), self.time_fences.lower, self.time_fences.upper)
-            flags = self.normalized.agg(
+            flags = self.raw.agg(
                 F.count(F.lit(1)).alias("raw"),
                 F.count_if(md).alias("kept"),
                 F.count_if(md & age_ok).alias("age"),
@@ -162,8 +166,8 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     ``raw`` has the 20 order columns as text. ``method`` ``approx`` measures
     the fences from quantile sketches instead of exact quartiles.
     """
-    norm = normalize_missing_tokens(raw.select(ORDER_COLUMNS))
-    kept = drop_missing(norm, ["multiple_deliveries"])
+    raw = raw.select(ORDER_COLUMNS)
+    kept = raw.filter(~is_missing("multiple_deliveries"))
 
     # Step 2 and the age fences read the same rows: one histogram gives both.
     probe = kept.select(
@@ -197,7 +201,6 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     clean = deduplicated.filter(valid_ranges())
     return CleaningPlan(
         raw=raw,
-        normalized=norm,
         kept=kept,
         vehicle_mode=vehicle_mode,
         vehicle_mode_frequency=vehicle_freq,

@@ -18,9 +18,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than task slots over all slots.
+
+    A small table stored as one unsplittable block would otherwise be parsed
+    by a single task while the other cores idle. A large table already has
+    more splits than slots and is returned as is, so no shuffle is added where
+    it would cost.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw_orders(spark: SparkSession, folder: str, name: str = "delivery_raw") -> DataFrame:
     """The raw order export: the 20 order columns as text, never inferred."""
-    df = read_table(spark, folder, name)
+    df = spread(read_table(spark, folder, name).select(ORDER_COLUMNS))
     return df.select([F.col(c).cast("string").alias(c) for c in ORDER_COLUMNS])
 
 
