@@ -38,7 +38,8 @@ WITH raw AS (
 ),
 judged AS (
   SELECT *,
-    CASE WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'malformed'
+    CASE WHEN s IS NULL OR NOT json_valid(s) THEN 'malformed'
+         WHEN json_type(s) <> 'OBJECT' THEN 'malformed'
          WHEN len(list_intersect(json_keys(s), {_KNOWN})) > 0 THEN 'valid'
          ELSE 'no_known_fields' END AS outcome
   FROM raw
