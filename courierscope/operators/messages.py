@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierscope.columns import EXTERNAL_NAMES, INTERNAL_NAMES, MESSAGE_SCHEMA, ORDER_COLUMNS
 from courierscope.functions.json import decode_json, encode_json, json_keys
@@ -36,7 +37,7 @@ def decode_fields(topic: DataFrame, fields: list[str]) -> DataFrame:
     fields declare a narrower schema and parse only those.
     """
     wanted = {EXTERNAL_NAMES[f] for f in fields}
-    schema = MESSAGE_SCHEMA.__class__([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
+    schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
     return decode_orders(topic, schema).drop("partition", "offset")
 
 
