@@ -122,80 +122,165 @@ class CleaningPlan:
     deduplicated: DataFrame
     clean: DataFrame
     method: str = "exact"
+    step_counts: dict[str, int] | None = None
     _funnel: list[tuple[int, str, int, int]] | None = field(default=None, repr=False)
 
     def funnel(self) -> list[tuple[int, str, int, int]]:
         """(step_no, step, rows_after, rows_removed) for the six steps.
 
-        Counts up to the second fence come from one aggregate over the raw
-        rows. Deduplication commutes with the range filter, so the
-        last two counts need the distinct clean rows plus the distinct rows the
-        range checks reject, which are few.
+        Counts up to the second fence come from the cleaning profile when it
+        was built, else from one aggregate over the raw rows. Deduplication
+        commutes with the range filter, so the last two counts need the
+        distinct clean rows plus the distinct rows the range checks reject,
+        which are few.
         """
         if self._funnel is None:
-            md = ~is_missing("multiple_deliveries")
-            age_ok = within(to_number("courier_age"), self.age_fences.lower, self.age_fences.upper)
-            time_ok = within(to_number("time_taken_min"), self.time_fences.lower, self.time_fences.upper)
-            flags = self.raw.agg(
-                F.count(F.lit(1)).alias("raw"),
-                F.count_if(md).alias("kept"),
-                F.count_if(md & age_ok).alias("age"),
-                F.count_if(md & age_ok & time_ok).alias("time"),
-            ).first()
+            counts = self.step_counts or self._count_steps()
             clean_rows = self.clean.count()
             rejected = self.time_filtered.filter(~valid_ranges()).dropDuplicates().count()
-            counts = [
-                ("raw", flags["raw"]),
-                ("missing_dropped", flags["kept"]),
-                ("age_filtered", flags["age"]),
-                ("time_filtered", flags["time"]),
+            steps = [
+                ("raw", counts["raw"]),
+                ("missing_dropped", counts["kept"]),
+                ("age_filtered", counts["age"]),
+                ("time_filtered", counts["time"]),
                 ("deduplicated", clean_rows + rejected),
                 ("validated", clean_rows),
             ]
             out, prev = [], None
-            for i, (name, n) in enumerate(counts):
+            for i, (name, n) in enumerate(steps):
                 out.append((i, name, n, 0 if prev is None else prev - n))
                 prev = n
             self._funnel = out
         return self._funnel
 
+    def _count_steps(self) -> dict[str, int]:
+        md = ~is_missing("multiple_deliveries")
+        age_ok = within(to_number("courier_age"), self.age_fences.lower, self.age_fences.upper)
+        time_ok = within(to_number("time_taken_min"), self.time_fences.lower, self.time_fences.upper)
+        row = self.raw.agg(
+            F.count(F.lit(1)).alias("raw"),
+            F.count_if(md).alias("kept"),
+            F.count_if(md & age_ok).alias("age"),
+            F.count_if(md & age_ok & time_ok).alias("time"),
+        ).first()
+        return row.asDict()
+
+
+def cleaning_profile(raw: DataFrame) -> DataFrame:
+    """Frequencies of (kept, age, time, vehicle condition) combinations over the raw rows.
+
+    ``kept`` tells whether the row survives the missing-deliveries drop; the
+    other three are the coerced numbers (NULL when missing or junk). Every
+    statistic the cleaning needs (the mode, both sets of fences and the row
+    counts up to the fences) is an exact function of this table, so one
+    grouped pass over three raw columns replaces a pass per statistic. Map-side
+    combining keeps it to the distinct combinations, typically a few thousand.
+    """
+    return raw.groupBy(
+        (~is_missing("multiple_deliveries")).alias("kept"),
+        to_number("courier_age").alias("age"),
+        to_number("time_taken_min").alias("time"),
+        to_number("vehicle_condition").alias("vc"),
+    ).agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def _as_histogram(profile: DataFrame, column: str, name: str) -> DataFrame:
+    return (
+        profile.filter(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.sum("frequency").alias("frequency"))
+        .select(F.lit(name).alias("column_name"), "value", "frequency")
+    )
+
+
+def _fences_from(hist: DataFrame, name: str, k: float) -> stats.Fences:
+    q = stats.exact_quantiles(hist, [0.25, 0.75]).get(name)
+    return stats.Fences(name, *(q.values if q else (None, None)), k)
+
+
+def _statistics_of_profile(profile: DataFrame, k: float):
+    """Mode, fences and step counts from a profile too large to collect, as distributed jobs."""
+    on_kept = profile.filter(F.col("kept"))
+    vc = [(r["mode"], r["frequency"]) for r in stats.modes(_as_histogram(on_kept, "vc", "vehicle_condition")).collect()]
+    age_fences = _fences_from(_as_histogram(on_kept, "age", "courier_age"), "courier_age", k)
+    passed_age = on_kept.filter(within("age", age_fences.lower, age_fences.upper))
+    time_fences = _fences_from(_as_histogram(passed_age, "time", "time_taken_min"), "time_taken_min", k)
+    passed_time = passed_age.filter(within("time", time_fences.lower, time_fences.upper))
+    total = F.coalesce(F.sum("frequency"), F.lit(0))
+    row = profile.agg(
+        total.alias("raw"), F.coalesce(F.sum(F.when(F.col("kept"), F.col("frequency"))), F.lit(0)).alias("kept")
+    ).first()
+    counts = {
+        "raw": row["raw"],
+        "kept": row["kept"],
+        "age": passed_age.agg(total).first()[0],
+        "time": passed_time.agg(total).first()[0],
+    }
+    return vc, age_fences, time_fences, counts
+
+
+def _inside(v, fences: stats.Fences) -> bool:
+    return v is not None and fences.lower is not None and fences.lower <= v <= fences.upper
+
+
+def _statistics_of_rows(rows: list, k: float):
+    """Mode, fences and step counts from a collected profile (its size already checked)."""
+    kept = [r for r in rows if r["kept"]]
+    vc_counts: dict[float, int] = {}
+    for r in kept:
+        if r["vc"] is not None:
+            vc_counts[r["vc"]] = vc_counts.get(r["vc"], 0) + r["frequency"]
+    vc = [max(((f, -v), (v, f)) for v, f in vc_counts.items())[1]] if vc_counts else []
+    q = stats.quantiles_of_counts([(r["age"], r["frequency"]) for r in kept], [0.25, 0.75])
+    age_fences = stats.Fences("courier_age", *q.values, k)
+    passed_age = [r for r in kept if _inside(r["age"], age_fences)]
+    q = stats.quantiles_of_counts([(r["time"], r["frequency"]) for r in passed_age], [0.25, 0.75])
+    time_fences = stats.Fences("time_taken_min", *q.values, k)
+    passed_time = [r for r in passed_age if _inside(r["time"], time_fences)]
+    counts = {
+        "raw": sum(r["frequency"] for r in rows),
+        "kept": sum(r["frequency"] for r in kept),
+        "age": sum(r["frequency"] for r in passed_age),
+        "time": sum(r["frequency"] for r in passed_time),
+    }
+    return vc, age_fences, time_fences, counts
+
 
 def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> CleaningPlan:
     """Measure the cleaning statistics of ``raw`` and build the cleaning plan.
 
-    ``raw`` has the 20 order columns as text. ``method`` ``approx`` measures
-    the fences from quantile sketches instead of exact quartiles.
+    ``raw`` has the 20 order columns as text. With ``method`` ``exact`` the
+    statistics come from the cleaning profile; ``approx`` measures the fences
+    from quantile sketches in two passes instead, for inputs whose profile
+    would be as large as the table itself.
     """
     raw = raw.select(ORDER_COLUMNS)
     kept = raw.filter(~is_missing("multiple_deliveries"))
-
-    # Step 2 and the age fences read the same rows: one histogram gives both.
-    probe = kept.select(
-        to_number("courier_age").alias("courier_age"),
-        to_number("vehicle_condition").alias("vehicle_condition"),
-    )
+    counts = None
     if method == "exact":
-        hist = stats.value_histogram(probe, ["courier_age", "vehicle_condition"]).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        profile = cleaning_profile(raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            mode_rows = {r["column_name"]: r for r in stats.modes(hist).collect()}
-            age_q = stats.exact_quantiles(hist.filter(F.col("column_name") == "courier_age"), [0.25, 0.75])
+            small = stats.collect_if_small(profile)
+            if small is not None:
+                vc, age_fences, time_fences, counts = _statistics_of_rows(small, k)
+            else:
+                vc, age_fences, time_fences, counts = _statistics_of_profile(profile, k)
         finally:
-            hist.unpersist()
-        q = age_q.get("courier_age")
-        age_fences = stats.Fences("courier_age", *(q.values if q else (None, None)), k)
+            profile.unpersist()
     else:
-        hist = stats.value_histogram(probe.select("vehicle_condition"), ["vehicle_condition"])
-        mode_rows = {r["column_name"]: r for r in stats.modes(hist).collect()}
+        probe = kept.select(
+            to_number("courier_age").alias("courier_age"), to_number("vehicle_condition").alias("vehicle_condition")
+        )
+        vc = stats.modes(stats.value_histogram(probe.select("vehicle_condition"), ["vehicle_condition"])).collect()
+        vc = [(r["mode"], r["frequency"]) for r in vc]
         age_fences = stats.iqr_fences(probe, "courier_age", k, "approx")
-    vc = mode_rows.get("vehicle_condition")
-    vehicle_mode = vc["mode"] if vc else None
-    vehicle_freq = vc["frequency"] if vc else 0
+        time_fences = None
+    vehicle_mode, vehicle_freq = vc[0] if vc else (None, 0)
 
     typed = typed_orders(kept, vehicle_mode)
     age_filtered = typed.filter(within("courier_age", age_fences.lower, age_fences.upper))
-    time_fences = stats.iqr_fences(age_filtered.select("time_taken_min"), "time_taken_min", k, method)
+    if time_fences is None:
+        time_fences = stats.iqr_fences(age_filtered.select("time_taken_min"), "time_taken_min", k, "approx")
     time_filtered = age_filtered.filter(within("time_taken_min", time_fences.lower, time_fences.upper))
     deduplicated = time_filtered.dropDuplicates()
     clean = deduplicated.filter(valid_ranges())
@@ -212,6 +297,7 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
         deduplicated=deduplicated,
         clean=clean,
         method=method,
+        step_counts=counts,
     )
 
 

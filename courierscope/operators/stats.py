@@ -34,6 +34,10 @@ MAX_VALUES_PER_BUFFER = 1_000_000
 # Target distinct values per range partition in the selection path.
 VALUES_PER_RANGE_PARTITION = 2_000_000
 
+# A histogram of at most this many rows is small enough to finish on the
+# driver once collected; its size is checked before it is collected.
+MAX_LOCAL_HISTOGRAM_ROWS = 200_000
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` (repeats counted) and ``column_count``."""
@@ -168,13 +172,61 @@ def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -
     return {(r["target_column"], r["target_rank"]): r["value"] for r in hits.collect()}
 
 
+def collect_if_small(df: DataFrame, limit: int | None = None) -> list | None:
+    """The rows of ``df`` when there are at most ``limit`` of them, else None.
+
+    One job reads at most ``limit + 1`` rows, so an unexpectedly large input
+    costs no more than the bound before the caller takes its distributed path.
+    """
+    limit = MAX_LOCAL_HISTOGRAM_ROWS if limit is None else limit
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
+def quantiles_of_counts(pairs: list[tuple[float, int]], probs: list[float]) -> ColumnQuantiles:
+    """Interpolated quantiles from (value, frequency) pairs, as ``exact_quantiles`` computes them."""
+    pairs = sorted((v, f) for v, f in pairs if v is not None and f)
+    n = sum(f for _, f in pairs)
+    if n == 0:
+        return ColumnQuantiles(0, tuple(None for _ in probs))
+    ends, acc = [], 0
+    for _, f in pairs:
+        acc += f
+        ends.append(acc)
+
+    def at(rank: int) -> float:
+        lo, hi = 0, len(ends) - 1
+        while lo < hi:
+            mid = (lo + hi) // 2
+            if ends[mid] > rank:
+                hi = mid
+            else:
+                lo = mid + 1
+        return pairs[lo][0]
+
+    vals = []
+    for p in probs:
+        pos = (n - 1) * p
+        lo = math.floor(pos)
+        vals.append(_interpolate(at(lo), at(math.ceil(pos)), pos - lo))
+    return ColumnQuantiles(n, tuple(vals))
+
+
 def exact_quantiles(hist: DataFrame, probs: list[float]) -> dict[str, ColumnQuantiles]:
     """Linearly interpolated quantiles per column of a value histogram.
 
     Matches the usual definition (position ``(n - 1) * p`` between closest
-    ranks). Columns without values get ``None`` for every probability. The
+    ranks). Columns without values are absent. A histogram whose checked size
+    is small is finished on the driver; otherwise each column takes the
+    single-buffer or the range-partitioned path by its distinct count. The
     histogram should be persisted by the caller when it is costly to rebuild.
     """
+    small = collect_if_small(hist)
+    if small is not None:
+        by_column: dict[str, list[tuple[float, int]]] = {}
+        for r in small:
+            by_column.setdefault(r["column_name"], []).append((r["value"], r["frequency"]))
+        return {c: quantiles_of_counts(pairs, probs) for c, pairs in by_column.items()}
     sizes = hist.groupBy("column_name").agg(
         F.sum("frequency").alias("n"), F.count(F.lit(1)).alias("distinct")
     ).collect()

@@ -22,14 +22,19 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer input splits than task slots over all slots.
 
     A small table stored as one unsplittable block would otherwise be parsed
-    by a single task while the other cores idle. A large table already has
-    more splits than slots and is returned as is, so no shuffle is added where
-    it would cost.
+    by a single task while the other cores idle. Rows are placed by a hash of
+    their position in the scan, which is deterministic on a retry without the
+    sort a round-robin shuffle needs for that, and references no data column,
+    so column pruning still reaches the scan. A large table already has more
+    splits than slots and is returned as is, so no shuffle is added where it
+    would cost.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    position = "__scan_position"
+    placed = df.withColumn(position, F.monotonically_increasing_id()).repartition(slots, position)
+    return placed.drop(position)
 
 
 def read_raw_orders(spark: SparkSession, folder: str, name: str = "delivery_raw") -> DataFrame:

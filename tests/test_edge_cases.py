@@ -52,6 +52,7 @@ def test_wide_columns_take_the_range_partitioned_path(spark, monkeypatch):
     rng = random.Random(7)
     values = [round(rng.uniform(-50, 50), 4) for _ in range(3000)] + [1.5] * 1000
     df = _one_col(spark, values, "double")
+    monkeypatch.setattr(stats, "MAX_LOCAL_HISTOGRAM_ROWS", 10)
     monkeypatch.setattr(stats, "MAX_VALUES_PER_BUFFER", 10)
     monkeypatch.setattr(stats, "VALUES_PER_RANGE_PARTITION", 300)
     got = stats.quantiles(df, ["v"], [0.25, 0.5, 0.75, 0.9])["v"].values
@@ -59,6 +60,13 @@ def test_wide_columns_take_the_range_partitioned_path(spark, monkeypatch):
     assert np.allclose(got, want)
 
 
+def test_large_histograms_take_the_single_buffer_path(spark, monkeypatch):
+    values = [float(i % 50) for i in range(2000)] + [None]
+    monkeypatch.setattr(stats, "MAX_LOCAL_HISTOGRAM_ROWS", 10)
+    got = stats.quantiles(_one_col(spark, values, "double"), ["v"], [0.25, 0.5, 0.75])["v"].values
+    assert np.allclose(got, np.percentile(np.array(values[:-1]), [25, 50, 75]))
+
+
 def test_approximate_quartiles_are_actual_values_near_the_rank(spark):
     values = [float(i % 97) for i in range(5000)]
     got = stats.quantiles(_one_col(spark, values, "double"), ["v"], [0.25, 0.75], "approx")["v"].values
