@@ -346,8 +346,12 @@ SUMMARY_SCHEMA = T.StructType(
 def describe_columns(df: DataFrame, cols: list[str], method: str = "exact") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column.
 
-    Moments come from one aggregate pass; quartiles from ``quantiles``. The
-    result has one row per column, in ``cols`` order.
+    The first pass computes the moments and a HyperLogLog estimate of each
+    column's distinct values. Exact quartiles of columns whose estimate is
+    well under ``MAX_VALUES_PER_BUFFER`` then come from one more pass of Spark's
+    ``percentile``, whose per-column buffer holds the distinct values; wider
+    columns go through the value histogram and range-partitioned selection.
+    The result has one row per column, in ``cols`` order.
     """
     typed = df.select([F.col(c).cast("double").alias(c) for c in cols])
     aggs = []
@@ -358,9 +362,25 @@ def describe_columns(df: DataFrame, cols: list[str], method: str = "exact") -> D
             F.stddev_samp(c).alias(f"std{i}"),
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
+            F.approx_count_distinct(c, 0.05).alias(f"d{i}"),
         ]
     moments = typed.agg(*aggs).first()
-    qs = quantiles(typed, cols, [0.25, 0.5, 0.75], method)
+    probs = [0.25, 0.5, 0.75]
+    if method == "approx":
+        qs = approx_quantiles(typed, cols, probs)
+    else:
+        # An estimate at half the bound leaves room for the sketch's error.
+        direct = [c for i, c in enumerate(cols) if moments[f"d{i}"] <= MAX_VALUES_PER_BUFFER // 2]
+        wide = [c for c in cols if c not in direct]
+        qs = {}
+        if direct:
+            arr = F.array(*[F.lit(p) for p in probs])
+            row = typed.agg(*[F.percentile(c, arr).alias(f"q{i}") for i, c in enumerate(direct)]).first()
+            for i, c in enumerate(direct):
+                q = row[f"q{i}"]
+                qs[c] = ColumnQuantiles(0, tuple(q) if q is not None else (None, None, None))
+        if wide:
+            qs.update(quantiles(typed, wide, probs, "exact"))
     rows = []
     for i, c in enumerate(cols):
         q = qs[c].values
