@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierscope.functions.text import is_missing
+from courierscope.workspace import checkpoint_root
 
 # Above this many distinct values a column's exact quantiles leave the
 # single-buffer path for the range-partitioned selection.
@@ -136,6 +137,7 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
 def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -> dict[tuple[str, int], float]:
     """Values at 0-based ranks, for columns too wide for one buffer."""
     spark = hist.sparkSession
+    checkpoint_root(spark)
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(distinct / VALUES_PER_RANGE_PARTITION))
     # Range boundaries come from a sample, so the partitioning is fixed once by
     # a reliable checkpoint before partition numbers are relied upon.
