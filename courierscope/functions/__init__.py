@@ -5,6 +5,7 @@ from courierscope.functions.lookup import fill_default, map_category
 from courierscope.functions.measures import percent_of, round_half_up
 from courierscope.functions.text import (
     MISSING_TOKENS,
+    clock_hour,
     is_missing,
     normalize_missing,
     parse_day_month_year,
@@ -13,6 +14,7 @@ from courierscope.functions.text import (
 
 __all__ = [
     "MISSING_TOKENS",
+    "clock_hour",
     "decode_json",
     "encode_json",
     "fill_default",

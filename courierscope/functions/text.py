@@ -77,3 +77,24 @@ def parse_day_month_year(c: Column | str) -> Column:
     """``5-3-2023`` or ``05-03-2023`` to a DATE; impossible or other text to NULL."""
     c = _col(c)
     return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(c, "d-M-yyyy"))
+
+
+# Clock time of day: hour 0-23, two-digit minutes, optional seconds.
+CLOCK_PATTERN = r"^\s*([01]?[0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9](\.[0-9]+)?)?\s*$"
+
+
+def clock_hour(c: Column | str) -> Column:
+    """Hour of day (0-23) of a clock-time text, NULL for anything else.
+
+    ``9:05``, ``21:55`` and ``21:55:30`` read as clock times. A plain number
+    in [0, 1) is a time stored as a fraction of a day, as spreadsheets export
+    it; it is rounded to the minute before the hour is taken, so
+    ``0.458333333`` is 11:00. Other text, numbers outside [0, 1) and NULL give
+    NULL.
+    """
+    c = _col(c)
+    from_clock = F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("int")
+    fraction = to_number(c)
+    minutes = F.round(fraction * F.lit(1440)).cast("int")
+    from_fraction = F.when((fraction >= 0) & (fraction < 1) & (minutes < 1440), F.floor(minutes / 60).cast("int"))
+    return F.when(c.rlike(CLOCK_PATTERN), from_clock).otherwise(from_fraction)

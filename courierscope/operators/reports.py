@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierscope.functions.measures import round_half_up
+from courierscope.functions.text import clock_hour
 
 
 def mean_of(col: str, name: str, scale: int = 2) -> tuple[str, Column]:
@@ -71,6 +72,34 @@ def time_by_traffic_weather(clean: DataFrame) -> DataFrame:
     return sort_by_keys(cells, ["traffic", "weather"])
 
 
+def _time_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    report = summarize(
+        df,
+        keys,
+        [mean_of("time_taken_min", "avg_delivery_time_min"), count_rows("total_orders")],
+    )
+    return sort_by_keys(report, keys)
+
+
+def time_by_vehicle(clean: DataFrame) -> DataFrame:
+    """Mean delivery time and orders per vehicle type and vehicle condition, in key order."""
+    return _time_by_keys(clean, ["vehicle_type", "vehicle_condition"])
+
+
+def time_by_festival_city(clean: DataFrame) -> DataFrame:
+    """Mean delivery time and orders with and without a festival, per city class, in key order."""
+    return _time_by_keys(clean, ["festival", "city"])
+
+
+def time_by_order_hour(clean: DataFrame) -> DataFrame:
+    """Mean delivery time and orders per hour of the order clock time (0-23), in hour order.
+
+    Orders whose clock time cannot be read form the NULL hour, so every order
+    is counted once.
+    """
+    return _time_by_keys(clean.select(clock_hour("time_ordered").alias("order_hour"), "time_taken_min"), ["order_hour"])
+
+
 def courier_stats(clean: DataFrame) -> DataFrame:
     """Deliveries, mean delivery time and mean rating per courier."""
     return summarize(

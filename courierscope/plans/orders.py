@@ -232,6 +232,21 @@ def time_by_traffic_weather(spark: SparkSession, folder: str) -> DataFrame:
     return reports.time_by_traffic_weather(_clean(spark, folder))
 
 
+def time_by_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery time and orders per vehicle type and vehicle condition."""
+    return reports.time_by_vehicle(_clean(spark, folder))
+
+
+def time_by_festival_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery time and orders with and without a festival, per city class."""
+    return reports.time_by_festival_city(_clean(spark, folder))
+
+
+def time_by_order_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery time and orders per hour of the order clock time, the rush hours."""
+    return reports.time_by_order_hour(_clean(spark, folder))
+
+
 def courier_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, mean time and mean rating per courier."""
     return reports.courier_stats(_clean(spark, folder))

@@ -204,6 +204,31 @@ TIME_BY_TRAFFIC_SQL = _time_by("traffic")
 TIME_BY_WEATHER_SQL = _time_by("weather")
 TIME_BY_CITY_SQL = _time_by("city")
 
+
+
+def _time_by_keys(keys: str, source: str = "clean") -> str:
+    return CLEANING_STAGES_SQL + (
+        f"SELECT {keys}, {_round('avg(time_taken_min)')} AS avg_delivery_time_min, count(*) AS total_orders "
+        f"FROM {source} GROUP BY {keys}"
+    )
+
+
+TIME_BY_VEHICLE_SQL = _time_by_keys("vehicle_type, vehicle_condition")
+TIME_BY_FESTIVAL_CITY_SQL = _time_by_keys("festival, city")
+
+# Hour of a clock-time text, or of a fraction of a day rounded to the minute.
+_CLOCK = "'^\\s*([01]?[0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9](\\.[0-9]+)?)?\\s*$'"
+_FRACTION = _num("time_ordered")
+_ORDER_HOUR = (
+    f"CASE WHEN regexp_matches(time_ordered, {_CLOCK}) "
+    f"THEN CAST(regexp_extract(time_ordered, {_CLOCK}, 1) AS INTEGER) "
+    f"WHEN {_FRACTION} >= 0 AND {_FRACTION} < 1 AND round({_FRACTION} * 1440) < 1440 "
+    f"THEN CAST(floor(round({_FRACTION} * 1440) / 60) AS INTEGER) END"
+)
+TIME_BY_ORDER_HOUR_SQL = _time_by_keys(
+    "order_hour", f"(SELECT {_ORDER_HOUR} AS order_hour, time_taken_min FROM clean) AS hours"
+)
+
 TIME_BY_TRAFFIC_WEATHER_SQL = CLEANING_STAGES_SQL + (
     f"SELECT traffic, weather, {_round('avg(time_taken_min)')} AS avg_delivery_time_min FROM clean GROUP BY traffic, weather"
 )

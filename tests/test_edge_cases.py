@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courierscope.columns import CLEAN_SCHEMA, LINE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA, TOPIC_SCHEMA
-from courierscope.functions import parse_day_month_year, round_half_up, to_number
+from courierscope.functions import clock_hour, parse_day_month_year, round_half_up, to_number
 from courierscope.operators import cleaning, history, messages, ordering, reports, stats
 from courierscope.sources import csv_files
 
@@ -220,3 +220,20 @@ def test_csv_header_mismatch_fails(spark):
     spark.createDataFrame([("x",)], "wrong string").write.option("header", "true").csv(path)
     with pytest.raises(Exception):
         csv_files.read_clean_csv(spark, path).collect()
+
+
+def test_clock_hours_from_times_and_day_fractions(spark):
+    texts = ["9:05", "21:55", " 07:30:15 ", "23:59", "24:00", "12:60", "0.458333333", "0.9999",
+             "0", "1", "-0.1", "NaN", "noon", "", None]
+    got = [r[0] for r in _one_col(spark, texts).select(clock_hour("v")).collect()]
+    assert got == [9, 21, 7, 23, None, None, 11, None, 0, None, None, None, None, None, None]
+
+
+def test_hour_report_counts_every_order_once(spark):
+    def at(clock, *args, **kwargs):
+        order = _order(*args, **kwargs)
+        return order[:9] + (clock,) + order[10:]
+
+    rows = [at("9:10", 1, "A", time=10.0), at("9:50", 2, "B", time=20.0), at("bad", 3, "C", time=30.0)]
+    got = reports.time_by_order_hour(_clean_rows(spark, rows)).collect()
+    assert [(r["order_hour"], r["avg_delivery_time_min"], r["total_orders"]) for r in got] == [(None, 30.0, 1), (9, 15.0, 2)]

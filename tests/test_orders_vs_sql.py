@@ -31,6 +31,9 @@ JOBS = [
     "time_by_weather",
     "time_by_city",
     "time_by_traffic_weather",
+    "time_by_vehicle",
+    "time_by_festival_city",
+    "time_by_order_hour",
     "courier_stats",
     "top_couriers",
     "weather_traffic_matrix",
