@@ -35,10 +35,11 @@ def publish_orders(messages: DataFrame, fmt: str, target: str, options: dict | N
     ``fmt`` ``kafka`` writes keyless records to topic ``target`` (options carry
     the brokers); each task publishes a contiguous, ordered range of ``seq``.
     Any other format writes text files under ``target``, one ordered range per
-    file, file names following the ranges.
+    file, file names following the ranges. The number of ranges follows
+    ``spark.sql.shuffle.partitions``, so it grows with the cluster, and
+    adaptive execution may merge neighbouring small ranges.
     """
-    slots = messages.sparkSession.sparkContext.defaultParallelism
-    ranged = messages.repartitionByRange(slots, "seq").sortWithinPartitions("seq")
+    ranged = messages.repartitionByRange("seq").sortWithinPartitions("seq")
     if fmt == "kafka":
         (
             ranged.select(F.col("value").cast("binary").alias("value"))
