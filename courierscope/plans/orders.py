@@ -153,13 +153,18 @@ def describe_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_clean_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary statistics of the nine numeric fields after cleaning."""
-    return stats.describe_columns(_clean(spark, folder), NUMERIC_COLUMNS)
+    """Summary statistics of the nine numeric fields after cleaning.
+
+    The statistics take several passes, so the clean table is written once
+    and each pass reads only its numeric columns, instead of repeating the
+    deduplicating shuffle per pass.
+    """
+    return stats.describe_columns(_stored_clean(spark, folder), NUMERIC_COLUMNS)
 
 
 def approx_describe_clean_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary statistics after cleaning, quartiles from quantile sketches."""
-    return stats.describe_columns(_clean(spark, folder), NUMERIC_COLUMNS, method="approx")
+    """Summary statistics after cleaning, quartiles from quantile sketches (over the stored clean table)."""
+    return stats.describe_columns(_stored_clean(spark, folder), NUMERIC_COLUMNS, method="approx")
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
