@@ -10,9 +10,9 @@ share one of their rarest shingles and aren't connected yet.
 
 Over a whole corpus most documents are as far as possible from each other, and
 no fixed set of pivots would separate them. So the first level takes its pivots
-from the data: two similar documents share at least one shingle of the first
-few of each set in any fixed order, and the smallest document with that
-shingle is the pivot of the region where the two meet. The order puts long
+from the data: two similar documents share some of the first shingles of each
+set in any fixed order, and the smallest document with such a shingle is the
+pivot of a region where the two meet. The order puts long
 words first, as these are rarely shared by chance.
 """
 
@@ -64,11 +64,12 @@ def _signatures(words: int, percent: int):
             sizes = np.diff(offsets)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (values, mix(values))]
             digests = [pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums]
-            heads = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            differing = sizes - -(-percent * sizes // 100)  # at most so many shingles that a similar set lacks
+            heads = np.where(sizes > 0, differing + differing // 4 + 1, 0)
             bounds = np.concatenate([[0], np.cumsum(heads)])
             picked = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], heads)
             first = make_lists(values[picked].view(np.int64), bounds, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *digests, first], names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *digests, first, pa.array(differing // 4 + 1)], names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles", "least_shared"])
 
     return sign
 
@@ -179,14 +180,19 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>, least_shared long").checkpoint()
     same = ["n_shingles", "digest_a", "digest_b"]
     groups = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     different = signed.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id")
 
-    shingles = different.select("doc_id", F.explode("first_shingles").alias("shingle"))
-    pivots = shingles.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last").drop("last")
-    members = shingles.join(pivots, "shingle").select("region", "doc_id").distinct().checkpoint()
+    # A document with a similar one shares enough of its first shingles; few others do.
+    shingles = different.select("doc_id", "least_shared", F.explode("first_shingles").alias("shingle"))
+    held_twice = shingles.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("shingle")
+    shared = shingles.join(held_twice, "shingle").checkpoint()
+    hopeful = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("least_shared").alias("least")).where("n >= least").select("doc_id")
+    shared = shared.join(hopeful, "doc_id").select("doc_id", "shingle")
+    pivots = shared.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last").drop("last")
+    members = shared.join(pivots, "shingle").select("region", "doc_id").distinct().checkpoint()
     wanted = members.select("doc_id").distinct()
     sets = texts.join(wanted, "doc_id").mapInArrow(_sets(words), "doc_id long, shingles array<long>")
 
