@@ -121,7 +121,8 @@ def near_vector_components(embeddings: DataFrame, cosine: float = 0.95) -> DataF
     ``kept`` (whether that is the vector itself).
     """
     checkpoint_root(embeddings.sparkSession)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = rows.where(finite & F.exists("embedding", lambda x: x != 0))
     groups = valid.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
