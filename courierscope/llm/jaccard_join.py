@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from courierscope.workspace import checkpoint_root
 REGION_SHINGLES = 4_000_000
 #: Regions of up to this many documents are joined without further pivots.
 LEAF_DOCUMENTS = 64
+#: Bits that tell most documents without similar ones apart before their sets are moved; a megabyte at any size.
+MARKS = 1 << 23
 PIVOTS = 8
 
 
@@ -74,9 +77,24 @@ def _signatures(words: int, percent: int):
     return sign
 
 
-def _sets(words: int):
+def _marked(ids: DataFrame) -> np.ndarray:
+    """Which remainders of ``doc_id`` occur, in an array of a fixed size."""
+    value = F.pmod("doc_id", F.lit(MARKS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(value).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    marks = np.zeros((MARKS // (1 << 15), 1 << 12), np.uint8)
+    for row in parts.collect():
+        marks[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel()
+
+
+def _sets(words: int, marks):
+    """Shingle sets of the marked documents, and of a few others that share their marks."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch["doc_id"]))
+            mark = np.mod(batch["doc_id"].to_numpy(), MARKS)
+            batch = batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
             values, offsets = shingle_sets(batch["text"], words)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], make_lists(values.view(np.int64), offsets, pa.int64())], names=["doc_id", "shingles"])
 
@@ -193,8 +211,8 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     shared = shared.join(hopeful, "doc_id").select("doc_id", "shingle")
     pivots = shared.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last").drop("last")
     members = shared.join(pivots, "shingle").select("region", "doc_id").distinct().checkpoint()
-    wanted = members.select("doc_id").distinct()
-    sets = texts.join(wanted, "doc_id").mapInArrow(_sets(words), "doc_id long, shingles array<long>")
+    marks = documents.sparkSession.sparkContext.broadcast(_marked(members))
+    sets = texts.mapInArrow(_sets(words, marks), "doc_id long, shingles array<long>")
 
     sizes = members.join(signed.select("doc_id", "n_shingles"), "doc_id")
     large = sizes.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).alias("parts")).where("parts > 1").checkpoint()
