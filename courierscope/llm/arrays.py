@@ -127,25 +127,26 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
     """
     held: list[pa.RecordBatch] = []
 
-    def runs(table: pa.Table) -> np.ndarray:
+    def table_of(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(parts).combine_chunks()
         keys = table[key].to_numpy()
-        return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        return table, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch[key]
-        if held and held[-1][key][-1].as_py() != keys[0].as_py():
-            table = pa.Table.from_batches(held).combine_chunks()
-            yield table, runs(table)
-            held = []
-        values = keys.to_numpy(zero_copy_only=False)
-        last = int(np.flatnonzero(values != values[-1])[-1]) + 1 if values[0] != values[-1] else 0
-        if last:
-            table = pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()
-            yield table, runs(table)
-            held = []
-        held.append(batch.slice(last))
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        start, last = 0, int(edges[-1]) if len(edges) else 0
+        if held:
+            if held[-1][key][-1].as_py() == keys[0]:
+                start = int(edges[0]) if len(edges) else len(keys)
+                held.append(batch.slice(0, start))
+                if not len(edges):
+                    continue
+            yield table_of(held)
+        if last > start:
+            yield table_of([batch.slice(start, last - start)])
+        held = [batch.slice(last)]
     if held:
-        table = pa.Table.from_batches(held).combine_chunks()
-        yield table, runs(table)
+        yield table_of(held)

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierscope.llm.arrays import LOWER, find_words, hash_spans, list_column, make_lists, mix, shingle_windows, slices, whole_groups
@@ -72,7 +72,7 @@ def _signatures(words: int, percent: int):
             bounds = np.concatenate([[0], np.cumsum(heads)])
             picked = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], heads)
             first = make_lists(values[picked].view(np.int64), bounds, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *digests, first, pa.array(differing // 4 + 1)], names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles", "least_shared"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *digests, first, pa.array(differing // 4)], names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles", "spare"])
 
     return sign
 
@@ -198,19 +198,25 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>, least_shared long").checkpoint()
+    signed = texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>, spare long").checkpoint()
     same = ["n_shingles", "digest_a", "digest_b"]
     groups = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     different = signed.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id")
 
-    # A document with a similar one shares enough of its first shingles; few others do.
-    shingles = different.select("doc_id", "least_shared", F.explode("first_shingles").alias("shingle"))
-    held_twice = shingles.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("shingle")
+    # A document with a similar one shares more than `spare` of its first shingles; few others do.
+    shingles = different.select("doc_id", F.explode("first_shingles").alias("shingle"))
+    held_twice = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     shared = shingles.join(held_twice, "shingle").checkpoint()
-    hopeful = shared.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("least_shared").alias("least")).where("n >= least").select("doc_id")
-    shared = shared.join(hopeful, "doc_id").select("doc_id", "shingle")
+    hopeful = shared.groupBy("doc_id").agg(F.count("*").alias("n")).join(signed.select("doc_id", "spare"), "doc_id").where("n > spare").select("doc_id", "spare")
+    shared = shared.join(hopeful, "doc_id")
     pivots = shared.groupBy("shingle").agg(F.min("doc_id").alias("region"), F.max("doc_id").alias("last")).where("region < last").drop("last")
-    members = shared.join(pivots, "shingle").select("region", "doc_id").distinct().checkpoint()
+    # Similar documents meet at more than `spare` shingles, so each can leave out the regions where it has fewest of them:
+    # both together leave out `spare` at most, also where one is as much smaller as similar documents can be.
+    meetings = shared.join(pivots, "shingle").groupBy("doc_id", "region").agg(F.count("*").alias("n"), F.first("spare").alias("spare"))
+    fewest = Window.partitionBy("doc_id").orderBy("n", F.desc("region"))
+    left_out = F.sum("n").over(fewest) <= F.floor(F.col("spare") * (0.9 * percent / (100 + percent)))
+    members = meetings.withColumn("left_out", left_out).where("not left_out").select("region", "doc_id").checkpoint()
+    members = members.join(members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").select("region", "doc_id").checkpoint()
     marks = documents.sparkSession.sparkContext.broadcast(_marked(members))
     sets = texts.mapInArrow(_sets(words, marks), "doc_id long, shingles array<long>")
 
