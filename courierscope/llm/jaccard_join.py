@@ -39,13 +39,13 @@ MARKS = 1 << 23
 PIVOTS = 8
 
 
-def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text as sorted 64-bit values, and where each set starts.
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct shingles of each text as sorted 64-bit values, a slice of texts at a time.
 
-    The top four bits fall as the shingle's words get longer, the rest is a hash.
+    Yields the slice's first row, its values and where each set starts. The top
+    four bits fall as the shingle's words get longer, the rest is a hash.
     """
-    sets, sizes = [], []
-    for _, data, offsets in slices(texts):
+    for row, data, offsets in slices(texts):
         data = LOWER[data]
         starts, ends, first = find_words(data, offsets)
         values, at, bounds = shingle_windows(hash_spans(data, starts, ends), first, words)
@@ -53,26 +53,24 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         last = np.minimum(at + words, np.repeat(first[1:], np.diff(bounds)))
         rare = (15 - np.minimum((lengths[last] - lengths[at]) // 3, 15)).astype(np.uint64)
         values = (rare << np.uint64(60)) | (values >> np.uint64(4))
-        for i in range(len(offsets) - 1):
-            own = np.unique(values[bounds[i] : bounds[i + 1]])
-            sets.append(own)
-            sizes.append(len(own))
-    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        sets = [np.unique(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        yield row, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets], dtype=np.int64)])
 
 
 def _signatures(words: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, offsets = shingle_sets(batch["text"], words)
-            sizes = np.diff(offsets)
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (values, mix(values))]
-            digests = [pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums]
-            differing = sizes - -(-percent * sizes // 100)  # at most so many shingles that a similar set lacks
-            heads = np.where(sizes > 0, differing + differing // 4 + 1, 0)
-            bounds = np.concatenate([[0], np.cumsum(heads)])
-            picked = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], heads)
-            first = make_lists(values[picked].view(np.int64), bounds, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *digests, first, pa.array(differing // 4)], names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles", "spare"])
+            for row, values, offsets in shingle_sets(batch["text"], words):
+                sizes = np.diff(offsets)
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (values, mix(values))]
+                digests = [pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums]
+                differing = sizes - -(-percent * sizes // 100)  # at most so many shingles that a similar set lacks
+                heads = np.where(sizes > 0, differing + differing // 4 + 1, 0)
+                bounds = np.concatenate([[0], np.cumsum(heads)])
+                picked = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], heads)
+                first = make_lists(values[picked].view(np.int64), bounds, pa.int64())
+                columns = [batch["doc_id"].slice(row, len(sizes)), pa.array(sizes, pa.int64()), *digests, first, pa.array(differing // 4)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest_a", "digest_b", "first_shingles", "spare"])
 
     return sign
 
@@ -95,8 +93,9 @@ def _sets(words: int, marks):
             batch = batch.filter(pc.is_valid(batch["doc_id"]))
             mark = np.mod(batch["doc_id"].to_numpy(), MARKS)
             batch = batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
-            values, offsets = shingle_sets(batch["text"], words)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], make_lists(values.view(np.int64), offsets, pa.int64())], names=["doc_id", "shingles"])
+            for row, values, offsets in shingle_sets(batch["text"], words):
+                sets = make_lists(values.view(np.int64), offsets, pa.int64())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(sets)), sets], names=["doc_id", "shingles"])
 
     return build
 

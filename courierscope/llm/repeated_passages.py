@@ -21,6 +21,8 @@ _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 #: One word start in four is a cut, and one character in 1024 anywhere, for text without spaces.
 _WORD_CUT, _ANY_CUT = np.uint16(0x0300), np.uint16(0xFFC0)
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
     """The gear hash ``h = 2 h + gear[byte]`` after each byte, in 16 bits."""
@@ -69,8 +71,8 @@ def _cut_out(min_words: int):
         for batch in batches:
             known, bounds = list_column(batch["digests"])
             holders, _ = list_column(batch["holders"])
-            texts, spans, firsts = [], [], []
             for row, data, offsets in slices(batch["text"]):
+                texts, spans, firsts = [], [], []
                 starts, first = cut_chunks(data, offsets)
                 ends = np.append(starts[1:], len(data))
                 digests = hash_spans(data, starts, ends).view(np.int64)
@@ -93,10 +95,8 @@ def _cut_out(min_words: int):
                     texts.append(b"".join([*kept, data[begin : offsets[i + 1]].tobytes()]).decode("utf-8", "replace"))
                     spans.append(removed)
                     firsts.append(sorted(sources))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(texts, pa.string()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "text", "removed", "kept_in"],
-            )
+                columns = [batch["doc_id"].slice(row, len(texts)), pa.array(texts, pa.string()), pa.array(spans, _SPANS), pa.array(firsts, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "removed", "kept_in"])
 
     return cut
 
