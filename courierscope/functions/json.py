@@ -13,7 +13,10 @@ def _col(c: Column | str) -> Column:
 
 def json_keys(c: Column | str) -> Column:
     """Top-level keys of a complete JSON object; NULL for anything else."""
-    return F.json_object_keys(_col(c).cast("string"))
+    text = _col(c).cast("string")
+    # Spark's reader stops after the first value; as an array's only item the text must be that value alone.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(text))
 
 
 def is_json_object(c: Column | str) -> Column:
@@ -30,7 +33,7 @@ def decode_json(c: Column | str, schema: T.StructType) -> Column:
     """
     text = _col(c).cast("string")
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text), F.from_json(text, schema)).otherwise(empty)
+    return F.when(is_json_object(text), F.from_json(text, schema, {"allowNonNumericNumbers": "false"})).otherwise(empty)
 
 
 def encode_json(*cols: Column | str) -> Column:
