@@ -30,8 +30,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _VALID_LINE = rf"^(?:,{_FIELD})++$"
 # Fields, each match continuing exactly where the previous one ended.
 _NEXT_FIELD = rf'\G,("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
-# Well-formed fields followed by a quoted field that is never closed.
-_UNCLOSED = rf'^(?:,{_FIELD})*,"(?:[^"]++|"")*+$'
+# Well-formed fields followed by a quoted field that is never closed. Each field must end at a comma,
+# so the possessive repeat can't take the comma before the open quote.
+_UNCLOSED = r'^(?:,(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)(?=,|$))*+,"(?:[^"]++|"")*+$'
 
 REASON_BAD_HEADER = "bad_header"
 REASON_FIELD_COUNT = "field_count"
