@@ -9,7 +9,7 @@ start functions take ``sources.topic.read_order_stream(spark, "kafka", ...)``.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ def _final_watermark(query) -> datetime | None:
     mark = (progress.get("eventTime") or {}).get("watermark")
     if not mark:
         return None
-    return datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+    return datetime.fromisoformat(mark.replace("Z", "+00:00"))
 
 
 def stream_decoded_orders_sink(spark: SparkSession, folder: str) -> DataFrame:

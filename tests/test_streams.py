@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,16 @@ def test_decoded_sink_restart_adds_nothing_twice(spark, mid_dir):
     assert landed.count() == records.count()
     assert landed.select("partition", "offset").distinct().count() == records.count()
     assert rows_of_spark(landed) == rows_of_spark(messages.decode_orders(records))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_windows_are_whole_in_any_time_zone(spark, small_dir, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        rows = streams.stream_windowed_kpis(spark, small_dir).collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert len({r[0] for r in rows}) == len(rows)
+    assert sum(r["total_orders"] for r in rows) == tables.read_table(spark, small_dir, "order_messages").count()
