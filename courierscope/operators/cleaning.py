@@ -199,7 +199,7 @@ def _fences_from(hist: DataFrame, name: str, k: float) -> stats.Fences:
 
 
 def _statistics_of_profile(profile: DataFrame, k: float):
-    """Mode, fences and step counts from a profile too large to collect, as distributed jobs."""
+    """Mode, fences and step counts from the cleaning profile."""
     on_kept = profile.filter(F.col("kept"))
     vc = [(r["mode"], r["frequency"]) for r in stats.modes(_as_histogram(on_kept, "vc", "vehicle_condition")).collect()]
     age_fences = _fences_from(_as_histogram(on_kept, "age", "courier_age"), "courier_age", k)
@@ -219,33 +219,6 @@ def _statistics_of_profile(profile: DataFrame, k: float):
     return vc, age_fences, time_fences, counts
 
 
-def _inside(v, fences: stats.Fences) -> bool:
-    return v is not None and fences.lower is not None and fences.lower <= v <= fences.upper
-
-
-def _statistics_of_rows(rows: list, k: float):
-    """Mode, fences and step counts from a collected profile (its size already checked)."""
-    kept = [r for r in rows if r["kept"]]
-    vc_counts: dict[float, int] = {}
-    for r in kept:
-        if r["vc"] is not None:
-            vc_counts[r["vc"]] = vc_counts.get(r["vc"], 0) + r["frequency"]
-    vc = [max(((f, -v), (v, f)) for v, f in vc_counts.items())[1]] if vc_counts else []
-    q = stats.quantiles_of_counts([(r["age"], r["frequency"]) for r in kept], [0.25, 0.75])
-    age_fences = stats.Fences("courier_age", *q.values, k)
-    passed_age = [r for r in kept if _inside(r["age"], age_fences)]
-    q = stats.quantiles_of_counts([(r["time"], r["frequency"]) for r in passed_age], [0.25, 0.75])
-    time_fences = stats.Fences("time_taken_min", *q.values, k)
-    passed_time = [r for r in passed_age if _inside(r["time"], time_fences)]
-    counts = {
-        "raw": sum(r["frequency"] for r in rows),
-        "kept": sum(r["frequency"] for r in kept),
-        "age": sum(r["frequency"] for r in passed_age),
-        "time": sum(r["frequency"] for r in passed_time),
-    }
-    return vc, age_fences, time_fences, counts
-
-
 def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> CleaningPlan:
     """Measure the cleaning statistics of ``raw`` and build the cleaning plan.
 
@@ -260,11 +233,7 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     if method == "exact":
         profile = cleaning_profile(raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            small = stats.collect_if_small(profile)
-            if small is not None:
-                vc, age_fences, time_fences, counts = _statistics_of_rows(small, k)
-            else:
-                vc, age_fences, time_fences, counts = _statistics_of_profile(profile, k)
+            vc, age_fences, time_fences, counts = _statistics_of_profile(profile, k)
         finally:
             profile.unpersist()
     else:

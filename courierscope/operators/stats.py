@@ -28,16 +28,9 @@ from pyspark.sql import types as T
 from courierscope.functions.text import is_missing
 from courierscope.workspace import checkpoint_root
 
-# Above this many distinct values a column's exact quantiles leave the
-# single-buffer path for the range-partitioned selection.
-MAX_VALUES_PER_BUFFER = 1_000_000
-
 # Target distinct values per range partition in the selection path.
 VALUES_PER_RANGE_PARTITION = 2_000_000
 
-# A histogram of at most this many rows is small enough to finish on the
-# driver once collected; its size is checked before it is collected.
-MAX_LOCAL_HISTOGRAM_ROWS = 200_000
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -135,10 +128,10 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
 
 
 def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -> dict[tuple[str, int], float]:
-    """Values at 0-based ranks, for columns too wide for one buffer."""
+    """Values at 0-based ranks of each column."""
     spark = hist.sparkSession
     checkpoint_root(spark)
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(distinct / VALUES_PER_RANGE_PARTITION))
+    parts = math.ceil(distinct / VALUES_PER_RANGE_PARTITION)
     # Range boundaries come from a sample, so the partitioning is fixed once by
     # a reliable checkpoint before partition numbers are relied upon.
     ranged = (
@@ -151,11 +144,10 @@ def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -
     offsets = totals.select(
         "column_name", "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")
     )
-    # offsets has one row per (column, range partition): a bound fixed above.
     running = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cumulative = ranged.join(F.broadcast(offsets), ["column_name", "part"]).select(
+    cumulative = ranged.join(offsets, ["column_name", "part"]).select(
         "column_name",
         "value",
         (F.col("offset") + F.sum("frequency").over(running)).alias("end"),
@@ -174,93 +166,32 @@ def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -
     return {(r["target_column"], r["target_rank"]): r["value"] for r in hits.collect()}
 
 
-def collect_if_small(df: DataFrame, limit: int | None = None) -> list | None:
-    """The rows of ``df`` when there are at most ``limit`` of them, else None.
-
-    One job reads at most ``limit + 1`` rows, so an unexpectedly large input
-    costs no more than the bound before the caller takes its distributed path.
-    """
-    limit = MAX_LOCAL_HISTOGRAM_ROWS if limit is None else limit
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def quantiles_of_counts(pairs: list[tuple[float, int]], probs: list[float]) -> ColumnQuantiles:
-    """Interpolated quantiles from (value, frequency) pairs, as ``exact_quantiles`` computes them."""
-    pairs = sorted((v, f) for v, f in pairs if v is not None and f)
-    n = sum(f for _, f in pairs)
-    if n == 0:
-        return ColumnQuantiles(0, tuple(None for _ in probs))
-    ends, acc = [], 0
-    for _, f in pairs:
-        acc += f
-        ends.append(acc)
-
-    def at(rank: int) -> float:
-        lo, hi = 0, len(ends) - 1
-        while lo < hi:
-            mid = (lo + hi) // 2
-            if ends[mid] > rank:
-                hi = mid
-            else:
-                lo = mid + 1
-        return pairs[lo][0]
-
-    vals = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo = math.floor(pos)
-        vals.append(_interpolate(at(lo), at(math.ceil(pos)), pos - lo))
-    return ColumnQuantiles(n, tuple(vals))
-
-
 def exact_quantiles(hist: DataFrame, probs: list[float]) -> dict[str, ColumnQuantiles]:
     """Linearly interpolated quantiles per column of a value histogram.
 
     Matches the usual definition (position ``(n - 1) * p`` between closest
-    ranks). Columns without values are absent. A histogram whose checked size
-    is small is finished on the driver; otherwise each column takes the
-    single-buffer or the range-partitioned path by its distinct count. The
-    histogram should be persisted by the caller when it is costly to rebuild.
+    ranks). Columns without values are absent. Histograms of every size are
+    range-partitioned by value and the wanted ranks selected from running
+    counts, so no task holds a whole column and a result never depends on how
+    many rows or partitions there are. The histogram should be persisted by the
+    caller when it is costly to rebuild.
     """
-    small = collect_if_small(hist)
-    if small is not None:
-        by_column: dict[str, list[tuple[float, int]]] = {}
-        for r in small:
-            by_column.setdefault(r["column_name"], []).append((r["value"], r["frequency"]))
-        return {c: quantiles_of_counts(pairs, probs) for c, pairs in by_column.items()}
-    sizes = hist.groupBy("column_name").agg(
-        F.sum("frequency").alias("n"), F.count(F.lit(1)).alias("distinct")
-    ).collect()
-    result: dict[str, ColumnQuantiles] = {}
-    narrow = [r["column_name"] for r in sizes if r["distinct"] <= MAX_VALUES_PER_BUFFER]
-    wide = [r for r in sizes if r["distinct"] > MAX_VALUES_PER_BUFFER]
-    counts = {r["column_name"]: r["n"] for r in sizes}
-    if narrow:
-        pct = F.percentile("value", F.array(*[F.lit(p) for p in probs]), F.col("frequency"))
-        for r in hist.filter(F.col("column_name").isin(narrow)).groupBy("column_name").agg(pct.alias("q")).collect():
-            result[r["column_name"]] = ColumnQuantiles(counts[r["column_name"]], tuple(r["q"]))
-    if wide:
-        wanted: dict[str, set[int]] = {}
-        for r in wide:
-            n = r["n"]
-            wanted[r["column_name"]] = {
-                k for p in probs for k in (math.floor((n - 1) * p), math.ceil((n - 1) * p))
-            }
-        picked = _select_ranks(
-            hist.filter(F.col("column_name").isin([r["column_name"] for r in wide])),
-            wanted,
-            sum(r["distinct"] for r in wide),
+    sizes = hist.groupBy("column_name").agg(F.sum("frequency").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
+    if not sizes:
+        return {}
+    places = {r["column_name"]: [(r["n"] - 1) * p for p in probs] for r in sizes}
+    wanted = {c: {k for x in own for k in (math.floor(x), math.ceil(x))} for c, own in places.items()}
+    picked = _select_ranks(hist, wanted, sum(r["distinct"] for r in sizes))
+    return {
+        r["column_name"]: ColumnQuantiles(
+            r["n"],
+            tuple(
+                _interpolate(picked[(r["column_name"], math.floor(x))], picked[(r["column_name"], math.ceil(x))], x - math.floor(x))
+                for x in places[r["column_name"]]
+            ),
         )
-        for r in wide:
-            c, n = r["column_name"], r["n"]
-            vals = []
-            for p in probs:
-                pos = (n - 1) * p
-                lo, hi = math.floor(pos), math.ceil(pos)
-                vals.append(_interpolate(picked[(c, lo)], picked[(c, hi)], pos - lo))
-            result[c] = ColumnQuantiles(n, tuple(vals))
-    return result
+        for r in sizes
+    }
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 10_000) -> dict[str, ColumnQuantiles]:
@@ -348,11 +279,7 @@ SUMMARY_SCHEMA = T.StructType(
 def describe_columns(df: DataFrame, cols: list[str], method: str = "exact") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column.
 
-    The first pass computes the moments and a HyperLogLog estimate of each
-    column's distinct values. Exact quartiles of columns whose estimate is
-    well under ``MAX_VALUES_PER_BUFFER`` then come from one more pass of Spark's
-    ``percentile``, whose per-column buffer holds the distinct values; wider
-    columns go through the value histogram and range-partitioned selection.
+    The first pass computes the moments; the quartiles come from ``quantiles``.
     The result has one row per column, in ``cols`` order.
     """
     typed = df.select([F.col(c).cast("double").alias(c) for c in cols])
@@ -364,25 +291,10 @@ def describe_columns(df: DataFrame, cols: list[str], method: str = "exact") -> D
             F.stddev_samp(c).alias(f"std{i}"),
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
-            F.approx_count_distinct(c, 0.05).alias(f"d{i}"),
         ]
     moments = typed.agg(*aggs).first()
     probs = [0.25, 0.5, 0.75]
-    if method == "approx":
-        qs = approx_quantiles(typed, cols, probs)
-    else:
-        # An estimate at half the bound leaves room for the sketch's error.
-        direct = [c for i, c in enumerate(cols) if moments[f"d{i}"] <= MAX_VALUES_PER_BUFFER // 2]
-        wide = [c for c in cols if c not in direct]
-        qs = {}
-        if direct:
-            arr = F.array(*[F.lit(p) for p in probs])
-            row = typed.agg(*[F.percentile(c, arr).alias(f"q{i}") for i, c in enumerate(direct)]).first()
-            for i, c in enumerate(direct):
-                q = row[f"q{i}"]
-                qs[c] = ColumnQuantiles(0, tuple(q) if q is not None else (None, None, None))
-        if wide:
-            qs.update(quantiles(typed, wide, probs, "exact"))
+    qs = quantiles(typed, cols, probs, method)
     rows = []
     for i, c in enumerate(cols):
         q = qs[c].values

@@ -12,7 +12,7 @@ from courierscope.workspace import new_work_dir
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_lines.classify_lines(tables.spread(tables.read_table(spark, folder, "order_csv_lines")))
+    return csv_lines.classify_lines(tables.read_table(spark, folder, "order_csv_lines"))
 
 
 def ingest_order_csv(spark: SparkSession, folder: str) -> DataFrame:

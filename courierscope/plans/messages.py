@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from courierscope.columns import ORDER_COLUMNS
 from courierscope.operators import messages, ordering, stats
 from courierscope.plans.orders import _clean, _stored_clean
-from courierscope.sources import tables
+from courierscope.sources import tables, topic
+from courierscope.workspace import checkpoint_root, new_work_dir
 
 TOPIC_TABLE = "order_messages"
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, folder, TOPIC_TABLE))
+    return tables.read_table(spark, folder, TOPIC_TABLE)
 
 
 def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,10 +60,19 @@ def encode_order_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The producer's messages: JSON texts numbered in order-date order, missing dates last.
+    """Publish the clean orders as JSON texts in order-date order, missing dates last.
 
-    ``sources.topic.publish_orders`` sends them to a topic or to text files.
+    Returns the published messages with their positions. They go to text files in
+    a new folder of the session's shared one; ``publish_clean_orders`` takes a
+    Kafka topic or a folder of the caller's choice.
     """
-    clean = _stored_clean(spark, folder)
+    return publish_clean_orders(_stored_clean(spark, folder), "text", new_work_dir(spark, "published_orders"))
+
+
+def publish_clean_orders(clean: DataFrame, fmt: str, target: str, options: dict | None = None) -> DataFrame:
+    """Publish stored clean orders to ``target`` and return what was published: ``seq`` and ``value``."""
     numbered = ordering.number_rows(clean, "order_date", name="seq")
-    return numbered.select("seq", messages.order_message().alias("value"))
+    checkpoint_root(clean.sparkSession)
+    sent = numbered.select("seq", messages.order_message().alias("value")).checkpoint()
+    topic.publish_orders(sent, fmt, target, options)
+    return sent

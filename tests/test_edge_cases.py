@@ -11,10 +11,11 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierscope.columns import CLEAN_SCHEMA, LINE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA, TOPIC_SCHEMA
-from courierscope.functions import clock_hour, parse_day_month_year, round_half_up, to_number
-from courierscope.operators import cleaning, history, messages, ordering, reports, stats
+from courierscope.functions import clock_hour, decode_json, is_json_object, parse_day_month_year, round_half_up, to_number
+from courierscope.operators import cleaning, csv_lines, history, messages, ordering, reports, stats
 from courierscope.sources import csv_files
 
 
@@ -48,23 +49,35 @@ def test_zero_iqr_keeps_the_repeated_value(spark):
     assert [r[0] for r in kept.collect()] == [5.0] * 4
 
 
-def test_wide_columns_take_the_range_partitioned_path(spark, monkeypatch):
+def test_quantiles_do_not_depend_on_partitions_or_ranges(spark, monkeypatch):
     rng = random.Random(7)
-    values = [round(rng.uniform(-50, 50), 4) for _ in range(3000)] + [1.5] * 1000
-    df = _one_col(spark, values, "double")
-    monkeypatch.setattr(stats, "MAX_LOCAL_HISTOGRAM_ROWS", 10)
-    monkeypatch.setattr(stats, "MAX_VALUES_PER_BUFFER", 10)
-    monkeypatch.setattr(stats, "VALUES_PER_RANGE_PARTITION", 300)
-    got = stats.quantiles(df, ["v"], [0.25, 0.5, 0.75, 0.9])["v"].values
-    want = np.percentile(np.array(values), [25, 50, 75, 90])
-    assert np.allclose(got, want)
-
-
-def test_large_histograms_take_the_single_buffer_path(spark, monkeypatch):
-    values = [float(i % 50) for i in range(2000)] + [None]
-    monkeypatch.setattr(stats, "MAX_LOCAL_HISTOGRAM_ROWS", 10)
-    got = stats.quantiles(_one_col(spark, values, "double"), ["v"], [0.25, 0.5, 0.75])["v"].values
-    assert np.allclose(got, np.percentile(np.array(values[:-1]), [25, 50, 75]))
+    values = [round(rng.uniform(-50, 50), 4) for _ in range(3000)] + [1.5] * 1000 + [None]
+    probs, found = [0.25, 0.5, 0.75, 0.9], set()
+    for per_range, partitions in ((2_000_000, 1), (300, 7), (40, 3)):
+        monkeypatch.setattr(stats, "VALUES_PER_RANGE_PARTITION", per_range)
+        df = _one_col(spark, values, "double").repartition(partitions)
+        found.add(stats.quantiles(df, ["v"], probs)["v"].values)
+    assert len(found) == 1
+    assert np.allclose(found.pop(), np.quantile(np.array(values[:-1]), probs))
+
+
+def test_only_single_complete_json_objects_are_decoded(spark):
+    texts = ['{"n": 1}', ' {"n": 2} ', '{"n": 3}{"n": 4}', '{"n": 5} tail', '{"n": 6},{"n": 7}', '{"n": "NaN"}', "[1]", '{"n": 8', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    schema = T.StructType([T.StructField("n", T.DoubleType())])
+    rows = df.select(is_json_object("t").alias("ok"), decode_json("t", schema).alias("v")).collect()
+    assert [r.ok for r in rows] == [True, True, False, False, False, True, False, False, False, False]
+    assert [r.v.n for r in rows] == [1.0, 2.0] + [None] * 8
+
+
+@pytest.mark.parametrize("fields", [3_000, 100_000])
+def test_long_csv_lines_with_stray_quotes_are_set_aside(spark, fields):
+    header = csv_lines.EXPECTED_HEADER
+    start = "a," * fields
+    lines = [(1, header), (2, start + '"x"y'), (3, start + '"open'), (4, start + "b")]
+    df = spark.createDataFrame([("f", n, line) for n, line in lines], "file_name string, line_no long, line string")
+    got = {r.line_no: r.reason for r in csv_lines.quarantine(csv_lines.classify_lines(df)).collect()}
+    assert got == {2: "field_count", 3: "bad_quote", 4: "field_count"}
 
 
 def test_approximate_quartiles_are_actual_values_near_the_rank(spark):

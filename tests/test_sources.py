@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from courierscope.columns import EXTERNAL_NAMES, ORDER_COLUMNS
 from courierscope.functions.lookup import fill_default, map_category
+from courierscope.plans import messages, orders
 from courierscope.sources import csv_files, documents, tables, topic
 
 
@@ -108,16 +109,6 @@ def test_tables_round_trip_partitioned(spark):
     assert tables.read_table(spark, root, "t").count() == 1
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = tables.spread(narrow)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert tables.spread(wide).rdd.getNumPartitions() == slots * 2
-
-
 def test_published_files_follow_message_order(spark):
     target = os.path.join(_scratch("publish-"), "topic")
     messages = spark.createDataFrame([(i, f"m{i}") for i in range(200, 0, -1)], "seq long, value string")
@@ -138,3 +129,16 @@ def test_replayed_topic_keeps_every_record_once(spark):
     topic.replay_topic(stored, landing, ranges=4)
     back = spark.read.parquet(landing)
     assert sorted(r["offset"] for r in back.collect()) == list(range(40))
+
+
+def test_clean_orders_are_published_in_date_order(spark, small_dir, tmp_path):
+    clean = orders._stored_clean(spark, small_dir)
+    target = str(tmp_path / "published")
+    sent = messages.publish_clean_orders(clean, "text", target).orderBy("seq").collect()
+    assert [r.seq for r in sent] == list(range(1, clean.count() + 1))
+    names = sorted(n for n in os.listdir(target) if n.startswith("part-"))
+    lines = [line for n in names for line in open(os.path.join(target, n), encoding="utf-8").read().splitlines()]
+    assert lines == [r.value for r in sent]
+    dates = [json.loads(x)["Order_Date"] for x in lines]
+    known = [d for d in dates if d]
+    assert known == sorted(known) and dates[: len(known)] == known
