@@ -116,7 +116,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     chunks = texts.mapInArrow(_chunks, "digest long, doc_id long")
-    repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last").drop("last")
+    repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
     found = chunks.join(repeated, "digest").where("holder < doc_id")
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "holder")).alias("found"))
     joined = texts.join(by_document, "doc_id").select("doc_id", "text", F.col("found.digest").alias("digests"), F.col("found.holder").alias("holders"))
