@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from courierscope.llm.arrays import find_words, hash_spans, slices
 from courierscope.workspace import checkpoint_root
 
-#: Distinct words whose ids a worker remembers; beyond that it starts anew.
+#: Distinct words whose ids a task remembers; beyond that it starts anew.
 REMEMBERED_WORDS = 1_500_000
 #: Documents of one length are ranked in groups of about this size.
 RANKED_TOGETHER = 100_000
@@ -145,6 +145,7 @@ def _pieces(source, capacity: int, end_id: int, keep_ids: bool):
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, bounds[-1]), pa.int32()), pa.array(ended.astype(np.int32))))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+        tokenizer.forget()  # the worker stays for other tasks, which need the memory
 
     return cut
 
