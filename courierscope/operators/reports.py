@@ -226,3 +226,23 @@ REPORT_SCHEMA = (
     "heatmap array<struct<Road_traffic_density: string, Weather_conditions: string, avg_delivery_time_min: double>>, "
     "by_person array<struct<Delivery_person_ID: string, total_deliveries: bigint, avg_delivery_time_min: double, avg_rating: double>>"
 )
+
+
+def pickup_delays(orders: DataFrame) -> DataFrame:
+    """Minutes from the order's clock time to the pickup's, per traffic density and city class.
+
+    A pickup that is earlier on the clock took place on the next day. Rows whose
+    times can't both be read count in ``total_orders`` alone.
+    """
+
+    def minutes(c: str):
+        readable = F.col(c).rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z")
+        part = F.split(c, ":")
+        return F.when(readable, F.get(part, F.lit(0)).try_cast("int") * 60 + F.get(part, F.lit(1)).try_cast("int"))
+
+    delay = F.pmod(minutes("time_picked") - minutes("time_ordered"), F.lit(1440))
+    return orders.withColumn("delay", delay).groupBy("traffic", "city").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count("delay").alias("measured_orders"),
+        round_half_up(F.avg("delay")).alias("avg_pickup_delay_min"),
+    )

@@ -296,3 +296,8 @@ def clean_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "clean_csv")
     csv_files.write_clean_csv(clean, out)
     return csv_files.read_clean_csv(spark, out)
+
+
+def pickup_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes between the order and pickup clock times, per traffic density and city class."""
+    return reports.pickup_delays(_clean(spark, folder))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from courierscope.columns import CLEAN_SCHEMA, LINE_SCHEMA, ORDER_COLUMNS, RAW_SCHEMA, TOPIC_SCHEMA
 from courierscope.functions import clock_hour, decode_json, is_json_object, parse_day_month_year, round_half_up, to_number
 from courierscope.operators import cleaning, csv_lines, history, messages, ordering, reports, stats
+from courierscope.plans import orders
 from courierscope.sources import csv_files
 
 
@@ -250,3 +251,14 @@ def test_hour_report_counts_every_order_once(spark):
     rows = [at("9:10", 1, "A", time=10.0), at("9:50", 2, "B", time=20.0), at("bad", 3, "C", time=30.0)]
     got = reports.time_by_order_hour(_clean_rows(spark, rows)).collect()
     assert [(r["order_hour"], r["avg_delivery_time_min"], r["total_orders"]) for r in got] == [(None, 30.0, 1), (9, 15.0, 2)]
+
+
+def test_pickup_delays_cross_midnight(spark):
+    rows = [("Jam", None, "23:55", "00:05"), ("Jam", None, "9:10", "9:10"), ("Jam", None, "0.4583", "10:00"), ("Jam", None, "24:00", "10:00"), ("Low", "Urban", None, "1:00")]
+    df = spark.createDataFrame(rows, "traffic string, city string, time_ordered string, time_picked string")
+    assert {tuple(r) for r in reports.pickup_delays(df).collect()} == {("Jam", None, 4, 2, 5.0), ("Low", "Urban", 1, 0, None)}
+
+
+def test_pickup_delay_report_counts_every_clean_order(spark, small_dir):
+    rows = orders.pickup_delay_report(spark, small_dir).collect()
+    assert sum(r.total_orders for r in rows) == orders.clean_delivery_orders(spark, small_dir).count()
