@@ -127,8 +127,3 @@ def to_internal_names(df: DataFrame) -> DataFrame:
     """Rename export header columns to internal names; others stay."""
     present = {c: INTERNAL_NAMES[c] for c in df.columns if c in INTERNAL_NAMES}
     return df.withColumnsRenamed(present)
-
-
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Pick the columns named as keys of ``mapping`` and relabel them, in order."""
-    return df.select([df[k].alias(v) for k, v in mapping.items()])

@@ -37,23 +37,12 @@ def normalize_missing_tokens(df: DataFrame, cols: list[str] | None = None) -> Da
     return df.select([normalize_missing(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows where none of ``cols`` is NULL (run after token normalisation)."""
-    return df.na.drop(how="any", subset=cols)
-
-
 def coerce_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
     """Convert text columns to DOUBLE, junk to NULL."""
     cols = set(cols)
     return df.select([to_number(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def parse_dates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Convert day-month-year text columns to DATE, invalid to NULL."""
-    cols = set(cols)
-    return df.select([parse_day_month_year(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def impute_with(raw_text: Column, fill: float | None) -> Column:
     """Missing text (NULL or a missing token) gets ``fill``; other text its number, or NULL when junk."""
     return F.when(is_missing(raw_text), F.lit(fill).cast("double")).otherwise(to_number(raw_text))
@@ -86,6 +75,11 @@ def valid_ranges() -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
+def last_step_counts() -> list[Column]:
+    """Aggregates over deduplicated rows: how many there are, and how many pass the range checks."""
+    return [F.count(F.lit(1)).alias("deduplicated"), F.count_if(valid_ranges()).alias("validated")]
+
+
 def typed_orders(raw: DataFrame, vehicle_mode: float | None) -> DataFrame:
     """Steps 2 and 3 on raw text: impute vehicle condition, coerce numbers and dates.
 
@@ -123,28 +117,27 @@ class CleaningPlan:
     clean: DataFrame
     method: str = "exact"
     step_counts: dict[str, int] | None = None
+    last_counts: dict[str, int] | None = None
     _funnel: list[tuple[int, str, int, int]] | None = field(default=None, repr=False)
 
     def funnel(self) -> list[tuple[int, str, int, int]]:
         """(step_no, step, rows_after, rows_removed) for the six steps.
 
         Counts up to the second fence come from the cleaning profile when it
-        was built, else from one aggregate over the raw rows. Deduplication
-        commutes with the range filter, so the last two counts need the
-        distinct clean rows plus the distinct rows the range checks reject,
-        which are few.
+        was built, else from one aggregate over the raw rows. The last two were
+        observed while the clean table was written, else they take one pass
+        over the deduplicated rows.
         """
         if self._funnel is None:
             counts = self.step_counts or self._count_steps()
-            clean_rows = self.clean.count()
-            rejected = self.time_filtered.filter(~valid_ranges()).dropDuplicates().count()
+            last = self.last_counts or self.deduplicated.agg(*last_step_counts()).first().asDict()
             steps = [
                 ("raw", counts["raw"]),
                 ("missing_dropped", counts["kept"]),
                 ("age_filtered", counts["age"]),
                 ("time_filtered", counts["time"]),
-                ("deduplicated", clean_rows + rejected),
-                ("validated", clean_rows),
+                ("deduplicated", last["deduplicated"]),
+                ("validated", last["validated"]),
             ]
             out, prev = [], None
             for i, (name, n) in enumerate(steps):

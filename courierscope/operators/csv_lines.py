@@ -8,8 +8,8 @@ comma and keeps its exact text. Lines that do not split into exactly 20
 fields are set aside with a reason instead of failing the job.
 
 Files are checked by joining each line to its file's header verdict, a table
-of one row per file, so a file holding a third of all lines is split across
-tasks like any other input rather than gathered into one.
+of one row per file. Unless there are very many files, that table is broadcast
+and the lines stay where they were read, however many of them one file holds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from courierscope.columns import EXTERNAL_NAMES, ORDER_COLUMNS
 from courierscope.functions.text import normalize_missing
 from courierscope.operators.history import is_blank
+from courierscope.operators.lookups import broadcast_if_small
 
 EXPECTED_HEADER = ",".join(EXTERNAL_NAMES.values())
 
@@ -66,7 +67,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["file_name"])
     )
-    joined = lines.join(verdicts, "file_name", "left")
+    joined = lines.join(broadcast_if_small(verdicts), "file_name", "left")
     fields = split_fields(F.col("line"))
     prefixed = F.concat(F.lit(","), F.col("line"))
     kind = (

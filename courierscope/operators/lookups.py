@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast in a join if it has at most ``MAX_BROADCAST_ROWS`` rows."""
+    small = table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(table) if small else table
+
+
 def attach_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -26,7 +32,5 @@ def attach_lookup(
     ``MAX_BROADCAST_ROWS``; a NULL key never matches.
     """
     table = lookup.select(F.col(lookup_key).alias("__lk"), F.col(value).alias("__lv")).dropDuplicates(["__lk"])
-    small = table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    right = F.broadcast(table) if small else table
-    joined = df.join(right, df[key] == right["__lk"], "left")
+    joined = df.join(broadcast_if_small(table), df[key] == table["__lk"], "left")
     return joined.select(*df.columns, F.coalesce(F.col("__lv"), F.lit(default)).alias(name))

@@ -28,10 +28,12 @@ def malformed_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 def clean_orders_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the CSV files, quarantine bad lines, then clean all accepted orders together.
 
-    The quarantine and the clean table are written to fresh tables; the clean
-    table is returned as read back.
+    The lines are parsed once into a table that both the quarantine and the
+    cleaning read. The clean table is returned as read back.
     """
-    classified = _classified(spark, folder)
+    parsed = new_work_dir(spark, "parsed_csv_lines")
+    tables.write_table(_classified(spark, folder), parsed)
+    classified = spark.read.parquet(parsed)
     tables.write_table(csv_lines.quarantine(classified), new_work_dir(spark, "csv_quarantine"))
     rows = csv_lines.order_rows(classified).select(ORDER_COLUMNS)
     return run_cleaning(spark, rows, new_work_dir(spark, "clean_orders_from_csv")).clean

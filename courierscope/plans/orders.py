@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courierscope.columns import CLEAN_SCHEMA, NUMERIC_COLUMNS, ORDER_COLUMNS
@@ -23,6 +23,20 @@ log = logging.getLogger(__name__)
 
 RAW_TABLE = "delivery_raw"
 
+#: Reports that take a clean order table, such as one that the cleaning job has stored.
+CLEAN_REPORTS = {
+    "time_by_traffic": reports.time_by_traffic,
+    "time_by_weather": reports.time_by_weather,
+    "time_by_city": reports.time_by_city,
+    "time_by_traffic_weather": reports.time_by_traffic_weather,
+    "time_by_vehicle": reports.time_by_vehicle,
+    "time_by_festival_city": reports.time_by_festival_city,
+    "time_by_order_hour": reports.time_by_order_hour,
+    "pickup_delay_report": reports.pickup_delays,
+    "courier_stats": reports.courier_stats,
+    "delivery_batch_report": reports.batch_report,
+}
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_raw_orders(spark, folder, RAW_TABLE)
@@ -35,15 +49,21 @@ def _clean(spark: SparkSession, folder: str, method: str = "exact") -> DataFrame
 def run_cleaning(
     spark: SparkSession, raw: DataFrame, out_path: str, method: str = "exact", report: bool = True
 ) -> cleaning.CleaningPlan:
-    """The cleaning job: clean ``raw``, replace the table at ``out_path``, log the funnel.
+    """The cleaning job: clean ``raw`` into a new version of the table at ``out_path``.
 
+    Rows are counted while they are written. With ``report`` the row count after
+    each step becomes a table of its own at ``out_path``/funnel and is logged.
     Afterwards ``plan.clean`` reads the written table, so later work starts
     from storage instead of repeating the cleaning.
     """
     plan = cleaning.plan_cleaning(raw, method)
-    tables.write_table(plan.clean.select(ORDER_COLUMNS), out_path)
-    plan.clean = spark.read.schema(CLEAN_SCHEMA).parquet(out_path)
+    seen = Observation()
+    counted = plan.deduplicated.observe(seen, *cleaning.last_step_counts())
+    stored = tables.write_version(counted.filter(cleaning.valid_ranges()).select(ORDER_COLUMNS), out_path)
+    plan.last_counts = seen.get
+    plan.clean = spark.read.schema(CLEAN_SCHEMA).parquet(stored)
     if report:
+        tables.write_version(spark.createDataFrame(plan.funnel(), cleaning.FUNNEL_SCHEMA).coalesce(1), f"{out_path}/funnel")
         for step_no, step, rows_after, rows_removed in plan.funnel():
             log.info("cleaning step %d %s: %d rows, %d removed", step_no, step, rows_after, rows_removed)
     return plan
@@ -76,7 +96,7 @@ def coerce_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     order = ["courier_age", "courier_rating", "vehicle_condition", "multiple_deliveries", "time_taken_min",
              "restaurant_lat", "restaurant_lon", "delivery_lat", "delivery_lon"]
-    return raw.select("order_id", *[to_number(c).alias(c) for c in order])
+    return cleaning.coerce_numbers(raw.select("order_id", *order), order)
 
 
 def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +289,7 @@ def weather_traffic_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job: write the report document and return it as read back."""
-    clean = _clean(spark, folder)
+    clean = _stored_clean(spark, folder)
     out = new_work_dir(spark, "batch_report")
     documents.write_document(reports.batch_report(clean), out)
     return spark.read.schema(reports.REPORT_SCHEMA).json(out)

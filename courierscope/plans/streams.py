@@ -1,10 +1,10 @@
 """Streaming jobs over a stored snapshot of the order topic.
 
-The snapshot is replayed into a landing folder as consecutive ranges of message time and
-read a range per trigger, so the stream sees several micro-batches in time order,
-as it would from a broker. Each job runs until the available records are
-processed and returns what its sink holds. Against a live broker the same
-start functions take ``sources.topic.read_order_stream(spark, "kafka", ...)``.
+Jobs whose result does not depend on batch boundaries stream the stored table
+where it lies. The KPI stream is about its batches: ranges of offsets arrive in
+a landing folder one after another, and the stream runs after each arrival from
+its checkpoint. Each job returns what its sink holds. Against a live broker the
+same start functions take ``sources.topic.read_order_stream(spark, "kafka", ...)``.
 """
 
 from __future__ import annotations
@@ -19,23 +19,26 @@ from courierscope.streaming import kpi_stream, running
 from courierscope.workspace import new_work_dir
 
 TOPIC_TABLE = "order_messages"
-REPLAY_RANGES = 4
+ARRIVALS = 4
 
 
-def _replay(spark: SparkSession, folder: str, base: str, records: DataFrame | None = None, append: bool = False) -> DataFrame:
-    """Replay the stored topic under ``base`` and return a stream over it, a time range per batch."""
-    landing = f"{base}/topic"
-    snapshot = records if records is not None else tables.read_table(spark, folder, TOPIC_TABLE)
-    per_range = topic.replay_topic(snapshot, landing, REPLAY_RANGES, append=append)
-    return topic.read_order_stream(spark, "parquet", landing, {"maxFilesPerTrigger": str(per_range)})
+def _stored_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic as a stream.
+
+    The braces make the path a pattern with one match, which the file source
+    takes for a table of a single file as well as for a folder.
+    """
+    return topic.read_order_stream(spark, "parquet", tables.table_path(folder, f"{{{TOPIC_TABLE}}}"))
 
 
-def _run_kpis(spark: SparkSession, folder: str) -> str:
+def _run_kpis(spark: SparkSession, folder: str, arrivals: int = ARRIVALS) -> str:
+    """Run the KPI stream after each arrival of records; returns its output folder."""
     base = new_work_dir(spark, "kpi_stream")
-    stream = _replay(spark, folder, base)
     job = kpi_stream.KpiStreamJob(f"{base}/out")
-    query = kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True)
-    query.awaitTermination()
+    for records in topic.offset_ranges(tables.read_table(spark, folder, TOPIC_TABLE), arrivals):
+        records.write.mode("append").parquet(f"{base}/topic")
+        stream = topic.read_order_stream(spark, "parquet", f"{base}/topic")
+        kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True).awaitTermination()
     return job.out_dir
 
 
@@ -55,23 +58,13 @@ def resume_kpi_stream(spark: SparkSession, folder: str) -> DataFrame:
     Both runs share one checkpoint and output folder; the restart continues
     after the last committed batch, so the final history has each batch once.
     """
-    base = new_work_dir(spark, "kpi_stream_resume")
-    records = tables.read_table(spark, folder, TOPIC_TABLE)
-    cut = records.agg(F.percentile_approx("offset", 0.5)).first()[0]
-    first, rest = records.filter(F.col("offset") <= cut), records.filter(F.col("offset") > cut)
-    job = kpi_stream.KpiStreamJob(f"{base}/out")
-    checkpoint = f"{base}/checkpoint"
-    for part, append in ((first, False), (rest, True)):
-        stream = _replay(spark, folder, base, part, append=append)
-        query = kpi_stream.start_kpi_stream(stream, job, checkpoint, available_now=True)
-        query.awaitTermination()
-    return kpi_stream.read_kpi_history(spark, job.out_dir)
+    return kpi_stream.read_kpi_history(spark, _run_kpis(spark, folder, arrivals=2))
 
 
 def stream_cumulative_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Running order count and mean time per traffic value after the whole topic."""
     base = new_work_dir(spark, "cumulative_stream")
-    stream = _replay(spark, folder, base)
+    stream = _stored_stream(spark, folder)
     out = f"{base}/out"
     running.start_cumulative_traffic(stream, out, f"{base}/checkpoint").awaitTermination()
     return running.read_cumulative_traffic(spark, out)
@@ -85,13 +78,13 @@ def stream_windowed_kpis(spark: SparkSession, folder: str) -> DataFrame:
     the records newer than the final watermark.
     """
     base = new_work_dir(spark, "windowed_stream")
-    stream = _replay(spark, folder, base)
+    stream = _stored_stream(spark, folder)
     sink = f"{base}/windows"
     query = running.start_windowed_kpis(stream, sink, f"{base}/checkpoint")
     query.awaitTermination()
     closed = running.window_rows(spark.read.parquet(sink))
     mark = _final_watermark(query)
-    pending = spark.read.parquet(f"{base}/topic")
+    pending = tables.read_table(spark, folder, TOPIC_TABLE)
     if mark is not None:
         pending = pending.filter(F.col("timestamp") > F.lit(mark - timedelta(minutes=10)))
     still_open = running.window_rows(running.windowed_counts(running.timed_times(pending)))
@@ -111,7 +104,7 @@ def _final_watermark(query) -> datetime | None:
 def stream_decoded_orders_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table of decoded order messages, written exactly once by the stream."""
     base = new_work_dir(spark, "decoded_sink")
-    stream = _replay(spark, folder, base)
+    stream = _stored_stream(spark, folder)
     sink = f"{base}/orders"
     running.start_decoded_sink(stream, sink, f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(sink)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +33,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_version(df: DataFrame, place: str) -> str:
+    """Write ``df`` as the new version of the table at ``place``; returns the version's own path.
+
+    Readers that have an older version open keep it, since nothing is removed. A
+    version counts only once it is listed, after all its files are written, so
+    a run that fails leaves the previous one in force.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{place.rstrip('/')}/data/{version}"
+    df.write.parquet(path)
+    listed = df.sparkSession.range(1).select(F.lit(version).alias("version"))
+    listed.coalesce(1).write.mode("append").json(f"{place.rstrip('/')}/versions")
+    return path
+
+
+def read_newest(spark: SparkSession, place: str) -> DataFrame:
+    """The newest complete version of the table at ``place``."""
+    listed = spark.read.schema("version string").json(f"{place.rstrip('/')}/versions")
+    return spark.read.parquet(f"{place.rstrip('/')}/data/{listed.agg(F.max('version')).first()[0]}")

@@ -52,25 +52,20 @@ def publish_orders(messages: DataFrame, fmt: str, target: str, options: dict | N
         ranged.select("value").write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
 
 
-def replay_topic(topic: DataFrame, landing: str, ranges: int, append: bool = False) -> int:
-    """Write a stored topic snapshot into ``landing`` as ``ranges`` consecutive ranges of message time.
+def offset_ranges(topic: DataFrame, ranges: int) -> list[DataFrame]:
+    """Split stored topic records into at most ``ranges`` consecutive ranges of offsets.
 
-    Each range is written by all tasks in parallel, one write after another,
-    oldest first: the file source orders files by modification time, so a
-    stream over ``landing`` whose ``maxFilesPerTrigger`` is the returned number
-    of files per range gets one time range per micro-batch, in time order, the
-    way a broker hands records to a consumer. Rows are written unchanged.
+    Every record is in exactly one range. Within a partition of the topic no range
+    holds a lower offset than an earlier one, whatever the timestamps say. The
+    cuts are plain comparisons that reach the Parquet scan, so a topic stored in
+    offset order is read about once for all ranges together.
     """
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = topic.agg(F.percentile_approx("timestamp", probs, 10_000)).first()[0] if ranges > 1 else []
-    bounds = [None, *sorted(set(cuts or [])), None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = topic
-        if lo is not None:
-            part = part.filter(F.col("timestamp") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("timestamp") < F.lit(hi))
-        mode = "append" if (append or i > 0) else "overwrite"
-        part.write.mode(mode).parquet(landing)
-    return topic.rdd.getNumPartitions()
+    cuts = topic.agg(F.percentile_approx("offset", probs, 10_000)).first()[0] if probs else None
+    bounds = sorted(set(cuts or []))
+    offset = F.col("offset")
+    parts = []
+    for low, high in zip([None, *bounds], [*bounds, None], strict=True):
+        part = topic if low is None else topic.filter(offset >= low)
+        parts.append(part if high is None else part.filter(offset < high))
+    return parts

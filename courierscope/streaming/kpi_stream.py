@@ -114,9 +114,20 @@ def read_kpi_history(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Snapshot documents written by the stream: one per completed batch."""
+    """Snapshot documents written by the stream: one per completed batch.
+
+    The stream may be running: documents that are cut short or vanish while they
+    are being replaced are left out.
+    """
     return (
         spark.read.schema(SNAPSHOT_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("mode", "DROPMALFORMED")
+        .option("ignoreMissingFiles", "true")
         .json(f"{out_dir.rstrip('/')}/snapshots")
     )
+
+
+def newest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The complete snapshot document with the highest batch id."""
+    return read_snapshots(spark, out_dir).orderBy(F.col("batch_id").desc()).limit(1)

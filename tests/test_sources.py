@@ -126,11 +126,29 @@ def test_replayed_topic_keeps_every_record_once(spark):
     rows = [(None, f"v{i}".encode(), "orders", i % 2, i, None, 0) for i in range(40)]
     stored = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     stored = stored.withColumn("timestamp", F.timestamp_seconds(F.col("offset") * 60))
-    topic.replay_topic(stored, landing, ranges=4)
+    for part in topic.offset_ranges(stored, 4):
+        part.write.mode("append").parquet(landing)
     back = spark.read.parquet(landing)
     assert sorted(r["offset"] for r in back.collect()) == list(range(40))
 
 
+def test_offset_ranges_ignore_timestamps_that_run_ahead(spark):
+    stored = spark.range(100).select((F.col("id") % 3).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds(-F.col("id")).alias("timestamp"))
+    parts = [part.collect() for part in topic.offset_ranges(stored, 4)]
+    assert len(parts) == 4 and sorted(r["offset"] for p in parts for r in p) == list(range(100))
+    for earlier, later in zip(parts[:-1], parts[1:], strict=True):
+        for partition in range(3):
+            assert max(r["offset"] for r in earlier if r["partition"] == partition) < min(r["offset"] for r in later if r["partition"] == partition)
+
+
+def test_a_new_version_leaves_open_readers_alone(spark):
+    place = os.path.join(_scratch("versions-"), "orders")
+    tables.write_version(spark.range(3), place)
+    older = tables.read_newest(spark, place)
+    tables.write_version(spark.range(5), place)
+    assert older.count() == 3 and tables.read_newest(spark, place).count() == 5
+
+
 def test_clean_orders_are_published_in_date_order(spark, small_dir, tmp_path):
     clean = orders._stored_clean(spark, small_dir)
     target = str(tmp_path / "published")

@@ -70,21 +70,35 @@ def test_crash_between_write_and_commit_is_replayed_once(spark, mid_dir):
     base = tempfile.mkdtemp(prefix="resume-")
     landing = os.path.join(base, "topic")
     records = tables.read_table(spark, mid_dir, "order_messages")
-    per_range = str(topic.replay_topic(records, landing, 4))
     out, checkpoint = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    stream = topic.read_order_stream(spark, "parquet", landing, {"maxFilesPerTrigger": per_range})
-    failing = kpi_stream.start_kpi_stream(stream, CrashAfterWrite(out, 1), checkpoint, available_now=True)
+    first, second, *rest = topic.offset_ranges(records, 4)
+
+    def start(job):
+        stream = topic.read_order_stream(spark, "parquet", landing)
+        return kpi_stream.start_kpi_stream(stream, job, checkpoint, available_now=True)
+
+    first.write.parquet(landing)
+    start(CrashAfterWrite(out, 1)).awaitTermination()
+    second.write.mode("append").parquet(landing)
     with pytest.raises(Exception):
-        failing.awaitTermination()
+        start(CrashAfterWrite(out, 1)).awaitTermination()
     before = {r["batch_id"]: r for r in kpi_stream.read_kpi_history(spark, out).collect()}
     assert sorted(before) == [0, 1]
-    stream = topic.read_order_stream(spark, "parquet", landing, {"maxFilesPerTrigger": per_range})
-    kpi_stream.start_kpi_stream(stream, kpi_stream.KpiStreamJob(out), checkpoint, available_now=True).awaitTermination()
+    start(kpi_stream.KpiStreamJob(out)).awaitTermination()
+    for part in rest:
+        part.write.mode("append").parquet(landing)
+        start(kpi_stream.KpiStreamJob(out)).awaitTermination()
     after = kpi_stream.read_kpi_history(spark, out).collect()
     ids = sorted(r["batch_id"] for r in after)
     assert ids == [0, 1, 2, 3]
     assert sum(r["total_orders"] for r in after) == records.count()
     assert {r["batch_id"]: r for r in after}[0] == before[0]
+    assert kpi_stream.newest_snapshot(spark, out).first()["batch_id"] == 3
+    torn = os.path.join(out, "snapshots", "batch_id=4")
+    os.makedirs(torn)
+    with open(os.path.join(torn, "part-0.json"), "w", encoding="utf-8") as f:
+        f.write('{"batch_id":4,"total_orders":')  # made up for the test: a document cut short
+    assert kpi_stream.newest_snapshot(spark, out).first()["batch_id"] == 3
 
 
 def test_decoded_sink_restart_adds_nothing_twice(spark, mid_dir):
@@ -92,9 +106,9 @@ def test_decoded_sink_restart_adds_nothing_twice(spark, mid_dir):
     landing, sink, checkpoint = (os.path.join(base, p) for p in ("topic", "orders", "checkpoint"))
     records = tables.read_table(spark, mid_dir, "order_messages")
     first, rest = records.filter(F.col("offset") < 300), records.filter(F.col("offset") >= 300)
-    for part, append in ((first, False), (rest, True)):
-        per_range = str(topic.replay_topic(part, landing, 2, append=append))
-        stream = topic.read_order_stream(spark, "parquet", landing, {"maxFilesPerTrigger": per_range})
+    for part in (*topic.offset_ranges(first, 2), *topic.offset_ranges(rest, 2)):
+        part.write.mode("append").parquet(landing)
+        stream = topic.read_order_stream(spark, "parquet", landing)
         running.start_decoded_sink(stream, sink, checkpoint).awaitTermination()
     landed = spark.read.parquet(sink)
     assert landed.count() == records.count()
