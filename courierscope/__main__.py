@@ -2,10 +2,15 @@
 
     python -m courierscope list
     python -m courierscope run time_by_traffic --tables /data/tables
-    python -m courierscope run clean_delivery_orders --tables /data/tables --out /data/clean --format parquet
+    python -m courierscope clean --tables /data/tables --clean /data/clean_orders
+    python -m courierscope report time_by_traffic --clean /data/clean_orders
+    python -m courierscope stream --brokers broker:9092 --topic orders --kpis /data/kpis
+    python -m courierscope snapshot --kpis /data/kpis
 
-``run`` shows the first rows of the job's result, or writes the whole result
-to ``--out`` in the chosen format. Session settings come from ``spark-submit``
+``run`` and ``report`` show the first rows of the result, or write the whole result
+to the new folder ``--out`` in the chosen format. ``clean`` stores a new version of
+the clean orders, which ``report`` reads without cleaning again. ``stream`` runs
+until it is stopped, and a restart goes on where it left off. Session settings come from ``spark-submit``
 or ``spark-defaults.conf`` as for any Spark application.
 """
 
@@ -17,6 +22,8 @@ import sys
 from collections.abc import Callable
 
 from courierscope.plans import csv_exports, dashboard, messages, orders, streams
+from courierscope.sources import tables, topic
+from courierscope.streaming import kpi_stream
 
 _JOB_MODULES = (orders, messages, csv_exports, dashboard, streams)
 
@@ -40,12 +47,39 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", help="job name, as printed by 'list'")
     run.add_argument("--tables", required=True, help="folder holding the stored Parquet tables")
-    run.add_argument("--out", help="write the whole result here instead of showing rows")
-    run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="output format for --out")
-    run.add_argument("--rows", type=int, default=20, help="rows to show when --out is not given")
+    clean = sub.add_parser("clean", help="clean the raw orders into a stored table")
+    clean.add_argument("--tables", required=True, help="folder holding the stored Parquet tables")
+    clean.add_argument("--clean", required=True, help="where the clean orders are kept")
+    report = sub.add_parser("report", help="report on clean orders that 'clean' has stored")
+    report.add_argument("job", choices=sorted(orders.CLEAN_REPORTS))
+    report.add_argument("--clean", required=True, help="where the clean orders are kept")
+    for command in (run, report):
+        command.add_argument("--out", help="write the whole result to this new folder instead of showing rows")
+        command.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="output format for --out")
+        command.add_argument("--rows", type=int, default=20, help="rows to show when --out is not given")
+    stream = sub.add_parser("stream", help="run the live KPI stream")
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka brokers, with --topic")
+    source.add_argument("--files", help="folder where Parquet files of topic records arrive")
+    stream.add_argument("--topic", default="orders", help="Kafka topic of the orders")
+    stream.add_argument("--kpis", required=True, help="folder for snapshots, history and the checkpoint")
+    stream.add_argument("--trigger", default=kpi_stream.DEFAULT_TRIGGER, help="time between micro-batches")
+    stream.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
+    snapshot = sub.add_parser("snapshot", help="show the newest complete snapshot of the KPI stream")
+    snapshot.add_argument("--kpis", required=True, help="folder given to 'stream'")
     return parser
 
 
+def _run_stream(spark, args: argparse.Namespace) -> None:
+    if args.brokers:
+        options = {"kafka.bootstrap.servers": args.brokers, "subscribe": args.topic, "startingOffsets": "earliest"}
+        records = topic.read_order_stream(spark, "kafka", options=options)
+    else:
+        records = topic.read_order_stream(spark, "parquet", args.files)
+    job = kpi_stream.KpiStreamJob(args.kpis)
+    kpi_stream.start_kpi_stream(records, job, f"{job.out_dir}/checkpoint", args.trigger, args.available_now).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     named = jobs()
@@ -54,15 +88,28 @@ def main(argv: list[str] | None = None) -> int:
             summary = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:34s} {summary[0] if summary else ''}")
         return 0
-    if args.job not in named:
+    if args.command == "run" and args.job not in named:
         print(f"unknown job {args.job!r}; see 'python -m courierscope list'", file=sys.stderr)
         return 2
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"courierscope-{args.job}").getOrCreate()
-    result = named[args.job](spark, args.tables)
+    spark = SparkSession.builder.appName(f"courierscope-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "stream":
+        _run_stream(spark, args)
+        return 0
+    if args.command == "snapshot":
+        kpi_stream.newest_snapshot(spark, args.kpis).show(truncate=False)
+        return 0
+    if args.command == "clean":
+        for _, step, rows_after, rows_removed in orders.run_cleaning(spark, tables.read_raw_orders(spark, args.tables), args.clean).funnel():
+            print(f"{step:16s} {rows_after:12d} rows, {rows_removed} removed")
+        return 0
+    if args.command == "report":
+        result = orders.CLEAN_REPORTS[args.job](tables.read_newest(spark, args.clean))
+    else:
+        result = named[args.job](spark, args.tables)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)

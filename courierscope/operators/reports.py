@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courierscope.functions.measures import round_half_up
 from courierscope.functions.text import clock_hour
+from courierscope.operators.lookups import broadcast_if_small
 
 
 def mean_of(col: str, name: str, scale: int = 2) -> tuple[str, Column]:
@@ -246,3 +247,84 @@ def pickup_delays(orders: DataFrame) -> DataFrame:
         F.count("delay").alias("measured_orders"),
         round_half_up(F.avg("delay")).alias("avg_pickup_delay_min"),
     )
+
+
+def courier_adjusted_times(clean: DataFrame) -> DataFrame:
+    """Each courier's mean delivery time beside what their orders' traffic and weather lead one to expect.
+
+    An order's expected time is the mean over all orders with its traffic and
+    weather. Orders are first summed per courier, traffic and weather, so the
+    join sees few rows of a busy courier.
+    """
+    own = clean.groupBy("courier_id", "traffic", "weather").agg(F.count(F.lit(1)).alias("n"), F.sum("time_taken_min").alias("t"))
+    cells = own.groupBy(F.col("traffic").alias("cell_traffic"), F.col("weather").alias("cell_weather")).agg(
+        (F.sum("t") / F.sum("n")).alias("expected")
+    )
+    same = F.col("traffic").eqNullSafe(F.col("cell_traffic")) & F.col("weather").eqNullSafe(F.col("cell_weather"))
+    return own.join(broadcast_if_small(cells), same).groupBy("courier_id").agg(
+        F.sum("n").alias("total_deliveries"),
+        round_half_up(F.sum("t") / F.sum("n")).alias("avg_delivery_time_min"),
+        round_half_up(F.sum(F.col("n") * F.col("expected")) / F.sum("n")).alias("expected_time_min"),
+    )
+
+
+DELAY_FACTORS = ["traffic", "weather", "city", "festival", "vehicle_condition", "vehicle_type", "order_type",
+                 "multiple_deliveries", "courier_age", "courier_rating"]
+
+
+def delay_factor_ranking(clean: DataFrame) -> DataFrame:
+    """Which factors influence delivery time most: the share of its variation that lies between a factor's levels.
+
+    One grouping-sets pass gives the level means of all factors. The share is
+    NULL where all times are equal or there are no orders.
+    """
+    time, last = F.col("time_taken_min"), len(DELAY_FACTORS) - 1
+    levels = clean.groupingSets([[f] for f in DELAY_FACTORS], *DELAY_FACTORS).agg(
+        F.grouping_id(*DELAY_FACTORS).alias("gid"),
+        F.count(time).alias("n"),
+        F.avg(time).alias("mean"),
+        F.var_pop(time).alias("spread"),
+        F.min(time).alias("low"),
+        F.max(time).alias("high"),
+    )
+    total = F.sum(F.col("n") * F.col("mean"))
+    sums = levels.groupBy("gid").agg(
+        F.count(F.lit(1)).alias("levels"),
+        F.greatest(F.sum(F.col("n") * F.col("mean") * F.col("mean")) - total * total / F.sum("n"), F.lit(0.0)).alias("between"),
+        F.sum(F.col("n") * F.col("spread")).alias("within"),
+        (F.max("high") > F.min("low")).alias("varies"),
+    )
+    # grouping_id has a set bit for each factor that a row is not grouped by, the first factor highest.
+    ids = [(f, (1 << len(DELAY_FACTORS)) - 1 - (1 << (last - i))) for i, f in enumerate(DELAY_FACTORS)]
+    named = clean.sparkSession.createDataFrame(ids, "factor string, gid long").join(sums, "gid", "left")
+    share = F.when(F.col("varies"), round_half_up(100 * F.col("between") / (F.col("between") + F.col("within"))))
+    shares = named.select("factor", F.coalesce("levels", F.lit(0)).cast("long").alias("levels"), share.alias("explained_pct"))
+    rank = F.row_number().over(Window.orderBy(F.col("explained_pct").desc_nulls_last(), "factor"))
+    return shares.select(rank.alias("rank"), "factor", "levels", "explained_pct")
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def trip_speed_report(clean: DataFrame) -> DataFrame:
+    """Typical great-circle distance and speed per traffic density and vehicle type.
+
+    Orders with a missing point (no coordinate, one out of range, or both 0) count in
+    ``total_orders`` alone. Medians are approximate, within a ten-thousandth of the rank.
+    """
+
+    def known(lat: str, lon: str) -> Column:
+        point = (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ((F.col(lat) != 0) | (F.col(lon) != 0))
+        return F.coalesce(point, F.lit(False))
+
+    lat1, lon1, lat2, lon2 = (F.radians(c) for c in ("restaurant_lat", "restaurant_lon", "delivery_lat", "delivery_lon"))
+    chord = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    measured = known("restaurant_lat", "restaurant_lon") & known("delivery_lat", "delivery_lon")
+    trips = clean.select("traffic", "vehicle_type", "time_taken_min", F.when(measured, distance).alias("km"))
+    return trips.groupBy("traffic", "vehicle_type").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count("km").alias("measured_orders"),
+        F.percentile_approx("km", 0.5, 10_000).alias("median_distance_km"),
+        F.percentile_approx(F.col("km") / F.col("time_taken_min") * 60, 0.5, 10_000).alias("median_speed_kmh"),
+    )

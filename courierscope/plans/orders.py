@@ -34,6 +34,9 @@ CLEAN_REPORTS = {
     "time_by_order_hour": reports.time_by_order_hour,
     "pickup_delay_report": reports.pickup_delays,
     "courier_stats": reports.courier_stats,
+    "courier_adjusted_times": reports.courier_adjusted_times,
+    "delay_factor_ranking": reports.delay_factor_ranking,
+    "trip_speed_report": reports.trip_speed_report,
     "delivery_batch_report": reports.batch_report,
 }
 
@@ -321,3 +324,18 @@ def clean_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def pickup_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes between the order and pickup clock times, per traffic density and city class."""
     return reports.pickup_delays(_clean(spark, folder))
+
+
+def courier_adjusted_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers' mean delivery times beside those expected from their orders' traffic and weather."""
+    return reports.courier_adjusted_times(_stored_clean(spark, folder))
+
+
+def delay_factor_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten factors ranked by how much of the variation in delivery time they explain."""
+    return reports.delay_factor_ranking(_clean(spark, folder))
+
+
+def trip_speed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Median trip distance and speed per traffic density and vehicle type."""
+    return reports.trip_speed_report(_clean(spark, folder))

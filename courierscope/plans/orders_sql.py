@@ -273,3 +273,25 @@ SELECT * FROM (
 """
 
 CLEAN_CSV_ROUND_TRIP_SQL = CLEAN_DELIVERY_ORDERS_SQL
+
+COURIER_ADJUSTED_TIMES_SQL = CLEANING_STAGES_SQL + f""",
+timed AS (SELECT *, avg(time_taken_min) OVER (PARTITION BY traffic, weather) AS expected FROM clean)
+SELECT courier_id, count(*) AS total_deliveries, {_round('avg(time_taken_min)')} AS avg_delivery_time_min,
+  {_round('avg(expected)')} AS expected_time_min
+FROM timed GROUP BY courier_id
+"""
+
+_FACTORS = ["traffic", "weather", "city", "festival", "vehicle_condition", "vehicle_type", "order_type",
+            "multiple_deliveries", "courier_age", "courier_rating"]
+_FACTOR_SHARES = " UNION ALL ".join(
+    f"SELECT '{f}' AS factor, count(*) AS levels, sum(n * (m - mean) ** 2) / any_value(total) * 100 AS pct "
+    f"FROM (SELECT {f}, count(*) AS n, avg(time_taken_min) AS m FROM clean GROUP BY {f}), whole"
+    for f in _FACTORS
+)
+
+DELAY_FACTOR_RANKING_SQL = CLEANING_STAGES_SQL + f""",
+whole AS (SELECT avg(time_taken_min) AS mean, var_pop(time_taken_min) * count(*) AS total FROM clean),
+shares AS (SELECT factor, levels, {_round('pct')} AS explained_pct FROM ({_FACTOR_SHARES}))
+SELECT CAST(row_number() OVER (ORDER BY explained_pct DESC NULLS LAST, factor) AS INTEGER) AS rank, factor, levels, explained_pct
+FROM shares
+"""

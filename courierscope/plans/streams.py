@@ -52,6 +52,11 @@ def stream_batch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_stream.read_snapshots(spark, _run_kpis(spark, folder))
 
 
+def newest_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete snapshot that the KPI stream has written, as a live dashboard shows it."""
+    return kpi_stream.newest_snapshot(spark, _run_kpis(spark, folder))
+
+
 def resume_kpi_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI stream stopped after the older half of the topic and restarted for the rest.
 

@@ -5,6 +5,8 @@ import tempfile
 
 from courierscope.__main__ import jobs, main
 from courierscope.plans.orders import time_by_traffic
+from courierscope.sources.tables import read_table
+from courierscope.streaming.kpi_stream import newest_snapshot
 
 
 def test_every_job_takes_a_session_and_a_folder():
@@ -21,3 +23,22 @@ def test_run_writes_the_whole_result(spark, small_dir, capsys):
     assert written.count() == time_by_traffic(spark, small_dir).count()
     assert main(["run", "no_such_job", "--tables", small_dir]) == 2
     assert "unknown job" in capsys.readouterr().err
+
+
+def test_reports_read_the_stored_clean_orders(spark, small_dir, capsys):
+    base = tempfile.mkdtemp(prefix="cli-")
+    clean, out = os.path.join(base, "clean"), os.path.join(base, "by_traffic")
+    assert main(["clean", "--tables", small_dir, "--clean", clean]) == 0
+    assert "validated" in capsys.readouterr().out
+    assert main(["report", "time_by_traffic", "--clean", clean, "--out", out]) == 0
+    assert sorted(map(repr, spark.read.parquet(out).collect())) == sorted(map(repr, time_by_traffic(spark, small_dir).collect()))
+
+
+def test_stream_and_its_newest_snapshot(spark, small_dir, capfd):
+    base = tempfile.mkdtemp(prefix="cli-")
+    arrived, kpis = os.path.join(base, "topic"), os.path.join(base, "kpis")
+    records = read_table(spark, small_dir, "order_messages")
+    records.write.parquet(arrived)
+    assert main(["stream", "--files", arrived, "--kpis", kpis, "--available-now"]) == 0
+    assert main(["snapshot", "--kpis", kpis]) == 0
+    assert newest_snapshot(spark, kpis).first()["total_orders"] == records.count()

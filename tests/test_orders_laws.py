@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courierscope.columns import EXTERNAL_NAMES, NUMERIC_COLUMNS
 from courierscope.functions.text import to_number
-from courierscope.operators import cleaning
+from courierscope.operators import cleaning, reports
 from courierscope.plans import messages, orders
 
 
@@ -75,3 +75,17 @@ def test_encoded_orders_hold_every_field(spark, small_dir):
     wanted = [{EXTERNAL_NAMES[k]: as_text(v) for k, v in r.asDict().items()} for r in clean]
     assert all(list(x) == list(EXTERNAL_NAMES.values()) for x in sent)
     assert sorted(map(repr, (sorted(x.items()) for x in wanted))) == sorted(map(repr, (sorted(x.items()) for x in sent)))
+
+
+def test_trip_speed_leaves_out_missing_points(spark):
+    fields = "traffic string, vehicle_type string, time_taken_min double, restaurant_lat double, restaurant_lon double, delivery_lat double, delivery_lon double"
+    rows = [("Low", None, 60.0, 10.0, 0.0, 11.0, 0.0), ("Low", None, 30.0, 0.0, 0.0, 11.0, 0.0), ("Jam", "bike", 30.0, 95.0, 1.0, 11.0, None)]
+    got = {r["traffic"]: r for r in reports.trip_speed_report(spark.createDataFrame(rows, fields)).collect()}
+    assert (got["Low"]["total_orders"], got["Low"]["measured_orders"]) == (2, 1)
+    assert got["Low"]["median_distance_km"] == pytest.approx(111.195, abs=0.001) == got["Low"]["median_speed_kmh"]
+    assert (got["Jam"]["measured_orders"], got["Jam"]["median_distance_km"], got["Jam"]["median_speed_kmh"]) == (0, None, None)
+
+
+def test_factors_of_nothing(spark, small_dir):
+    rows = reports.delay_factor_ranking(orders.clean_delivery_orders(spark, small_dir).limit(0)).collect()
+    assert len(rows) == 10 and {(r["levels"], r["explained_pct"]) for r in rows} == {(0, None)}

@@ -35,6 +35,8 @@ JOBS = [
     "time_by_festival_city",
     "time_by_order_hour",
     "courier_stats",
+    "courier_adjusted_times",
+    "delay_factor_ranking",
     "top_couriers",
     "weather_traffic_matrix",
     "preview_clean_orders",
