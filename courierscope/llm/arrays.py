@@ -7,7 +7,8 @@ runs of bytes outside ``SPACES``; a null text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,23 @@ _WORD_FACTORS = (2 * np.random.default_rng(21).integers(1, 1 << 62, 64, dtype=np
 _powers: dict[int, np.ndarray] = {}
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, giving memory back to the system at the end of each task.
+
+    Python workers outlive their tasks and take turns, so an executor would
+    otherwise hold what each of them needed at its largest.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of ``column`` and the offset at which each text starts."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierscope.llm.arrays import LOWER, find_words, hash_spans, list_column, make_lists, mix, shingle_windows, slices, whole_groups
+from courierscope.llm.arrays import LOWER, find_words, hash_spans, list_column, make_lists, mix, shingle_windows, slices, tidy, whole_groups
 from courierscope.llm.components import connected_components, local_roots
 from courierscope.workspace import checkpoint_root
 
@@ -182,7 +182,7 @@ def _join_regions(percent: int):
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links within each ``region`` of ``members`` (region, doc_id)."""
     placed = members.join(sets, "doc_id").select("region", "doc_id", "shingles").repartition("region").sortWithinPartitions("region", "doc_id")
-    return placed.mapInArrow(_join_regions(percent), "a long, b long")
+    return placed.mapInArrow(tidy(_join_regions(percent)), "a long, b long")
 
 
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,7 +197,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures(words, percent), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>, spare long").checkpoint()
+    signed = texts.mapInArrow(tidy(_signatures(words, percent)), "doc_id long, n_shingles long, digest_a long, digest_b long, first_shingles array<long>, spare long").checkpoint()
     same = ["n_shingles", "digest_a", "digest_b"]
     groups = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"))
     different = signed.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id")
@@ -217,7 +217,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     members = meetings.withColumn("left_out", left_out).where("not left_out").select("region", "doc_id").checkpoint()
     members = members.join(members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").select("region", "doc_id").checkpoint()
     marks = documents.sparkSession.sparkContext.broadcast(_marked(members))
-    sets = texts.mapInArrow(_sets(words, marks), "doc_id long, shingles array<long>")
+    sets = texts.mapInArrow(tidy(_sets(words, marks)), "doc_id long, shingles array<long>")
 
     sizes = members.join(signed.select("doc_id", "n_shingles"), "doc_id")
     large = sizes.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).alias("parts")).where("parts > 1").checkpoint()

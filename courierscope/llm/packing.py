@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courierscope.llm.arrays import find_words, hash_spans, slices
+from courierscope.llm.arrays import find_words, hash_spans, slices, tidy
 from courierscope.workspace import checkpoint_root
 
 #: Distinct words whose ids a task remembers; beyond that it starts anew.
@@ -117,13 +117,9 @@ class WordTokenizer:
         return _gather(self.found[0], self.starts[at][word], counts), np.concatenate([[0], np.cumsum(counts)])[first]
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
 def _pieces(source, capacity: int, end_id: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.setdefault(hash(source.value), None) or WordTokenizer(source.value)
-        _tokenizers[hash(source.value)] = tokenizer
+        tokenizer = WordTokenizer(source.value)
         for batch in batches:
             for row, data, offsets in slices(batch["text"]):
                 ids, bounds = tokenizer.encode(data, offsets)
@@ -145,7 +141,6 @@ def _pieces(source, capacity: int, end_id: int, keep_ids: bool):
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, bounds[-1]), pa.int32()), pa.array(ended.astype(np.int32))))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
-        tokenizer.forget()  # the worker stays for other tasks, which need the memory
 
     return cut
 
@@ -227,7 +222,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
         source = spark.sparkContext.broadcast(file.read())
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    pieces = texts.mapInArrow(_pieces(source, capacity, end_id, keep_ids), schema).checkpoint()
+    pieces = texts.mapInArrow(tidy(_pieces(source, capacity, end_id, keep_ids)), schema).checkpoint()
 
     groups = 1 + pieces.count() // RANKED_TOGETHER
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))

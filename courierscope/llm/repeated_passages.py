@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierscope.llm.arrays import SPACES, find_words, hash_spans, list_column, slices
+from courierscope.llm.arrays import SPACES, find_words, hash_spans, list_column, slices, tidy
 
 #: A random value for each byte; 16 shifts push a byte out of the 16-bit hash.
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -115,10 +115,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     (the documents that keep what was removed).
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    chunks = texts.mapInArrow(_chunks, "digest long, doc_id long")
+    chunks = texts.mapInArrow(tidy(_chunks), "digest long, doc_id long")
     repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
     found = chunks.join(repeated, "digest").where("holder < doc_id")
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "holder")).alias("found"))
     joined = texts.join(by_document, "doc_id").select("doc_id", "text", F.col("found.digest").alias("digests"), F.col("found.holder").alias("holders"))
-    cut = joined.mapInArrow(_cut_out(min_words), "doc_id long, text string, removed array<struct<start:long,end:long>>, kept_in array<long>")
+    cut = joined.mapInArrow(tidy(_cut_out(min_words)), "doc_id long, text string, removed array<struct<start:long,end:long>>, kept_in array<long>")
     return cut.where(F.size("removed") > 0)
