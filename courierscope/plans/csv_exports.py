@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courierscope.columns import ORDER_COLUMNS
-from courierscope.operators import csv_lines
+from courierscope.operators import csv_lines, reports
+from courierscope.operators.lookups import broadcast_if_small
 from courierscope.plans.orders import run_cleaning
-from courierscope.sources import tables
+from courierscope.sources import documents, tables
 from courierscope.workspace import new_work_dir
 
 
@@ -37,3 +42,28 @@ def clean_orders_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     tables.write_table(csv_lines.quarantine(classified), new_work_dir(spark, "csv_quarantine"))
     rows = csv_lines.order_rows(classified).select(ORDER_COLUMNS)
     return run_cleaning(spark, rows, new_work_dir(spark, "clean_orders_from_csv")).clean
+
+
+def merge_orders(spark: SparkSession, place: str, new: DataFrame) -> DataFrame:
+    """Add clean orders to the clean table at ``place`` and rebuild its report.
+
+    Stored rows stay as they are; a new row that equals one in all columns is
+    not added again. The merged table becomes the newest version at ``place``,
+    and the report document at ``place``/report is replaced. A small delivery of
+    new orders is sent to the stored ones, so the large table isn't shuffled.
+    """
+    stored = tables.read_newest(spark, place)
+    other = new.select([F.col(c).alias(f"new_{c}") for c in ORDER_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in ORDER_COLUMNS])
+    known = stored.join(broadcast_if_small(other), same, "left_semi")
+    added = new.select(ORDER_COLUMNS).subtract(known.select(ORDER_COLUMNS))
+    merged = spark.read.parquet(tables.write_version(stored.select(ORDER_COLUMNS).union(added), place))
+    documents.write_document(reports.batch_report(merged), f"{place.rstrip('/')}/report")
+    return merged
+
+
+def merge_new_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clean table with the orders of newly exported CSV files merged in."""
+    place = new_work_dir(spark, "order_table")
+    run_cleaning(spark, tables.read_raw_orders(spark, folder), place)
+    return merge_orders(spark, place, clean_orders_from_csv_files(spark, folder))

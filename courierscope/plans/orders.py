@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courierscope.columns import CLEAN_SCHEMA, NUMERIC_COLUMNS, ORDER_COLUMNS
 from courierscope.functions.measures import round_half_up
 from courierscope.functions.text import is_missing, parse_day_month_year, to_number
-from courierscope.operators import cleaning, ordering, reports, stats
+from courierscope.operators import cleaning, forecast, ordering, reports, stats
 from courierscope.sources import csv_files, documents, tables
 from courierscope.workspace import new_work_dir
 
@@ -339,3 +339,8 @@ def delay_factor_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def trip_speed_report(spark: SparkSession, folder: str) -> DataFrame:
     """Median trip distance and speed per traffic density and vehicle type."""
     return reports.trip_speed_report(_clean(spark, folder))
+
+
+def predict_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times of the latest two weeks' orders, predicted from all earlier orders."""
+    return forecast.predict_latest(_stored_clean(spark, folder))

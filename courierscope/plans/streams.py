@@ -14,8 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierscope.plans.messages import publish_clean_orders
+from courierscope.plans.orders import _stored_clean
 from courierscope.sources import tables, topic
-from courierscope.streaming import kpi_stream, running
+from courierscope.streaming import batch_sums, kpi_stream, running
 from courierscope.workspace import new_work_dir
 
 TOPIC_TABLE = "order_messages"
@@ -113,3 +115,20 @@ def stream_decoded_orders_sink(spark: SparkSession, folder: str) -> DataFrame:
     sink = f"{base}/orders"
     running.start_decoded_sink(stream, sink, f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(sink)
+
+
+def replay_orders_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live path: publish the clean orders, stream them back, and report them per order date."""
+    base = new_work_dir(spark, "live_replay")
+    publish_clean_orders(_stored_clean(spark, folder), "text", f"{base}/topic")
+    stream = topic.read_order_stream(spark, "text", f"{base}/topic")
+    job = batch_sums.DatedKpiJob(f"{base}/out")
+    kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True).awaitTermination()
+    return batch_sums.time_by_date(spark, job.out_dir)
+
+
+def live_slowdown_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether live deliveries take longer than past orders did in the same traffic and weather, per window."""
+    base = new_work_dir(spark, "slowdown")
+    batch_sums.start_pair_windows(_stored_stream(spark, folder), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return batch_sums.slowdown_windows(spark, f"{base}/out", _stored_clean(spark, folder))

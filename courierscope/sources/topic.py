@@ -21,11 +21,15 @@ def read_order_stream(spark: SparkSession, fmt: str, path: str | None = None, op
     and ``startingOffsets`` options (a first run starts where the options say;
     a restart resumes from its checkpoint). Any other format reads files of the
     topic layout under ``path``, a file per trigger when ``maxFilesPerTrigger``
-    is given.
+    is given; ``text`` takes each line of the files as a record's value.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return reader.load()
+    if fmt == "text":
+        blank = {f.name: F.lit(None).cast(f.dataType) for f in TOPIC_SCHEMA.fields}
+        columns = blank | {"value": F.col("value").cast("binary")}
+        return reader.load(path).select(*[column.alias(name) for name, column in columns.items()])
     return reader.schema(TOPIC_SCHEMA).load(path)
 
 

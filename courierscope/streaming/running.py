@@ -78,11 +78,17 @@ def start_windowed_kpis(
     return writer.start()
 
 
+def timed_fields(topic: DataFrame, fields: list[str]) -> DataFrame:
+    """``timestamp`` and the decoded ``fields`` of each record, parsing only those."""
+    wanted = {EXTERNAL_NAMES[f]: f for f in fields}
+    schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
+    decoded = topic.select("timestamp", decode_json("value", schema).alias("m"))
+    return decoded.select("timestamp", *[F.col("m").getField(name).alias(f) for name, f in wanted.items()])
+
+
 def timed_times(topic: DataFrame) -> DataFrame:
-    """``timestamp`` and the decoded ``time_taken_min`` of each record, parsing only that field."""
-    field = EXTERNAL_NAMES["time_taken_min"]
-    schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name == field])
-    return topic.select("timestamp", decode_json("value", schema).getField(field).alias("time_taken_min"))
+    """``timestamp`` and the decoded ``time_taken_min`` of each record."""
+    return timed_fields(topic, ["time_taken_min"])
 
 
 def window_rows(windows: DataFrame) -> DataFrame:
