@@ -2,7 +2,9 @@
 
 Texts are cut into chunks where a gear rolling hash of the last few bytes has
 a chosen pattern, so a cut depends on its surroundings alone and an insertion
-moves no cut further on. Chunks are compared by digest over the whole corpus.
+moves no cut further on. At each cut a passage of a fixed number of words starts.
+Passages are compared by digest over the whole corpus: a match stands in one
+piece in another document, however common its chunks are by themselves.
 """
 
 from __future__ import annotations
@@ -49,23 +51,44 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, offsets)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, offsets in slices(batch["text"]):
-            starts, first = cut_chunks(data, offsets)
-            counts = np.diff(first)
-            text = np.repeat(np.arange(len(counts)), counts)
-            digests = hash_spans(data, starts, np.append(starts[1:], len(data)))
-            order = np.lexsort((digests, text))
-            new = np.ones(len(order), bool)
-            new[1:] = (digests[order][1:] != digests[order][:-1]) | (text[order][1:] != text[order][:-1])
-            kept = order[new]
-            ids = batch["doc_id"].slice(row, len(counts)).take(pa.array(text[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(digests[kept].view(np.int64)), ids], names=["digest", "doc_id"])
+def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of ``min_words`` words that start with a chunk, and the last one of each text.
+
+    Returns where each starts, where the next word after it starts, its digest,
+    and the first stretch's number for each text (one more at the end).
+    """
+    words, ends, first = find_words(data, offsets)
+    full = np.diff(first) >= min_words
+    starts = np.union1d(cut_chunks(data, offsets)[0], words[first[1:][full] - min_words])
+    text = np.searchsorted(offsets, starts, "right") - 1
+    after = np.searchsorted(words, starts) + min_words
+    fits = after <= first[text + 1]
+    starts, text, after = starts[fits], text[fits], after[fits]
+    stops = np.where(after < first[text + 1], np.append(words, 0)[after], offsets[text + 1])
+    return starts, stops, hash_spans(data, starts, ends[after - 1]).view(np.int64), np.searchsorted(starts, offsets)
+
+
+def _passages(min_words: int):
+    """The distinct passages of each text."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in slices(batch["text"]):
+                _, _, digests, first = find_passages(data, offsets, min_words)
+                counts = np.diff(first)
+                text = np.repeat(np.arange(len(counts)), counts)
+                order = np.lexsort((digests, text))
+                new = np.ones(len(order), bool)
+                new[1:] = (digests[order][1:] != digests[order][:-1]) | (text[order][1:] != text[order][:-1])
+                kept = order[new]
+                ids = batch["doc_id"].slice(row, len(counts)).take(pa.array(text[kept]))
+                yield pa.RecordBatch.from_arrays([pa.array(digests[kept]), ids], names=["digest", "doc_id"])
+
+    return find
 
 
 def _cut_out(min_words: int):
-    """Remove the runs of repeated chunks that hold at least ``min_words`` words."""
+    """Remove the passages whose digests were found in earlier documents."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,28 +96,25 @@ def _cut_out(min_words: int):
             holders, _ = list_column(batch["holders"])
             for row, data, offsets in slices(batch["text"]):
                 texts, spans, firsts = [], [], []
-                starts, first = cut_chunks(data, offsets)
-                ends = np.append(starts[1:], len(data))
-                digests = hash_spans(data, starts, ends).view(np.int64)
-                words, _, _ = find_words(data, offsets)
+                starts, stops, digests, first = find_passages(data, offsets, min_words)
                 for i in range(len(offsets) - 1):
                     own = slice(first[i], first[i + 1])
-                    theirs = known[bounds[row + i] : bounds[row + i + 1]]
-                    order = np.argsort(theirs)
-                    at = np.minimum(np.searchsorted(theirs, digests[own], sorter=order), max(len(theirs) - 1, 0))
-                    hit = theirs[order[at]] == digests[own] if len(theirs) else np.zeros(first[i + 1] - first[i], bool)
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-                    kept, removed, sources, begin = [], [], set(), int(offsets[i])
-                    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                        start, end = int(starts[own][a]), int(ends[own][b - 1])
-                        if np.searchsorted(words, end) - np.searchsorted(words, start) >= min_words:
+                    theirs = slice(bounds[row + i], bounds[row + i + 1])
+                    order = np.argsort(known[theirs])
+                    at = order[np.minimum(np.searchsorted(known[theirs], digests[own], sorter=order), len(order) - 1)]
+                    hit = known[theirs][at] == digests[own]
+                    begins, ends = starts[own][hit], stops[own][hit]
+                    apart = np.flatnonzero(begins[1:] > ends[:-1]) + 1
+                    kept, removed, begin = [], [], int(offsets[i])
+                    for a, b in zip([0, *apart.tolist()], [*apart.tolist(), len(begins)], strict=True):
+                        if a < b:
+                            start, end = int(begins[a]), int(ends[b - 1])
                             kept.append(data[begin:start].tobytes())
                             removed.append({"start": start - int(offsets[i]), "end": end - int(offsets[i])})
-                            sources.update(holders[bounds[row + i] : bounds[row + i + 1]][order[at[a:b]]].tolist())
                             begin = end
                     texts.append(b"".join([*kept, data[begin : offsets[i + 1]].tobytes()]).decode("utf-8", "replace"))
                     spans.append(removed)
-                    firsts.append(sorted(sources))
+                    firsts.append(np.unique(holders[theirs][at[hit]]).tolist())
                 columns = [batch["doc_id"].slice(row, len(texts)), pa.array(texts, pa.string()), pa.array(spans, _SPANS), pa.array(firsts, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "removed", "kept_in"])
 
@@ -106,8 +126,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
 
     ``documents`` has ``doc_id`` (a whole number, unique) and ``text``; other
     columns are ignored. The document with the smallest doc_id keeps a passage.
-    A passage is a run of repeated chunks with at least ``min_words`` words; a
-    chunk that is only partly shared stays, so a few words remain at its edges.
+    Every word removed belongs to ``min_words`` words or more that stand in one piece
+    in an earlier document. Passages are compared from cut to cut, so a few shared
+    words can remain at their edges.
     Repeats within one document, and null or empty texts, are left alone.
 
     Returns one row per document that loses a passage: ``doc_id``, ``text`` (what
@@ -115,9 +136,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     (the documents that keep what was removed).
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    chunks = texts.mapInArrow(tidy(_chunks), "digest long, doc_id long")
-    repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = chunks.join(repeated, "digest").where("holder < doc_id")
+    passages = texts.mapInArrow(tidy(_passages(min_words)), "digest long, doc_id long")
+    repeated = passages.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = passages.join(repeated, "digest").where("holder < doc_id")
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "holder")).alias("found"))
     joined = texts.join(by_document, "doc_id").select("doc_id", "text", F.col("found.digest").alias("digests"), F.col("found.holder").alias("holders"))
     cut = joined.mapInArrow(tidy(_cut_out(min_words)), "doc_id long, text string, removed array<struct<start:long,end:long>>, kept_in array<long>")

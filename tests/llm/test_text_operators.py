@@ -88,6 +88,12 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
         assert own.split()[5:-5] == [x for x in row.text.split() if x in own.split()][5:-5]
 
 
+def test_a_passage_stands_in_one_earlier_document(spark):
+    own = words(100, 1)
+    pieces = [" ".join([*words(9, 100 + i), *own[i : i + 20], *words(9, 200 + i)]) for i in range(0, 100, 4)]
+    assert remove_repeated_passages(documents(spark, [*pieces, " ".join(own)])).count() == 0
+
+
 def test_quality_is_learnt_from_labels(spark):
     good, bad = [text(60, i) for i in range(150)], [" ".join(f"{w}!!" for w in words(50, 1000 + i)).upper() for i in range(150)]
     docs = documents(spark, [*good, *bad, *ODD_TEXTS])
