@@ -3,6 +3,11 @@
 Each stage takes the session, the documents that its predecessor kept and the
 folder of the stored tables. All but the last return documents with the same
 columns; every stage's result is stored before the next one reads it.
+
+From the second stage on, a document is one row with a doc_id of its own. Of rows
+with the same doc_id one stays: the one whose text, then other columns, sort last.
+Rows without a doc_id stay too, under a number of 2**62 or more made from their
+columns, so they rank behind all others where the first document is kept.
 """
 
 from __future__ import annotations
@@ -17,7 +22,19 @@ from courierscope.llm.queries import LEAST_QUALITY, tokenizer_path
 from courierscope.llm.repeated_passages import remove_repeated_passages
 from courierscope.llm.source_mix import mix_sources
 from courierscope.sources.tables import read_table
-from courierscope.workspace import new_work_dir
+from courierscope.workspace import checkpoint_root, new_work_dir
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id, and a doc_id for rows without one; usually all rows are so already."""
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return docs
+    checkpoint_root(docs.sparkSession)
+    others = sorted((c for c in docs.columns if c != "doc_id"), key=lambda c: c != "text")
+    made = F.xxhash64(*others).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    single = named.groupBy("doc_id").agg(F.max(F.struct(*others)).alias("row"))
+    return single.select("doc_id", "row.*").select(*docs.columns).checkpoint()
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +45,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies: 0.8 of the five-word shingles shared."""
+    docs = with_own_ids(docs)
     groups = jaccard_components(docs, words=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without words go."""
+    docs = with_own_ids(docs)
     shorter = remove_repeated_passages(docs).select("doc_id", F.col("text").alias("rest"))
     rest = docs.join(shorter, "doc_id", "left")
     changed = F.col("rest").isNotNull()
@@ -44,6 +63,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources needs it."""
+    docs = with_own_ids(docs)
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
     taken = docs.join(copies, "doc_id")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
