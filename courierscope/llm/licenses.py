@@ -37,6 +37,9 @@ _UNKNOWN = 0.3
 #: ASCII letters and digits and everything beyond ASCII make words.
 _GAPS = np.array([not (48 <= b <= 57 or 97 <= b <= 122 or b >= 128) for b in range(256)])
 _BINDS = {"or": 1, "and": 2, "with": 3}
+#: A line break is a token together with the comment marks that lead the next line.
+_TOKEN = re.compile(rb"[\r\n][\s#*/;%!-]*|[()]|[A-Za-z0-9.+-]+|\S")
+_COLON = re.compile(rb"[: \t]*")
 
 
 def freedom(licence: str) -> float:
@@ -49,18 +52,29 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
 
     ``or`` leaves the choice to the reader, ``and`` binds to both sides, and
     ``with`` adds an exception, which doesn't change the licence. Reads as far as the
-    expression goes; ``None`` if none starts here.
+    expression goes, past line breaks only inside parentheses; ``None`` if none starts here.
     """
+    return _evaluate(_TOKEN.finditer(expression.encode()))
+
+
+def _evaluate(tokens: Iterator[re.Match[bytes]]) -> tuple[set[str], float] | None:
+    """``evaluate`` on tokens that are read only as far as the expression goes."""
     values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
 
     def apply() -> None:
         (right, b), (left, a) = values.pop(), values.pop()
         name = waiting.pop()
-        values.append((left, a) if name == "with" else (left | right, max(a, b) if name == "or" else min(a, b)))
+        if name != "with":
+            left |= right
+            a = max(a, b) if name == "or" else min(a, b)
+        values.append((left, a))
 
     operand = True
-    for token in re.findall(r"[()]|[a-z0-9.+-]+|\S", expression.lower()):
+    for match in tokens:
+        token = match.group().decode("latin-1").lower()
+        if token[0] in "\r\n" and "(" in waiting:
+            continue
         if operand and token == "(":
             waiting.append(token)
         elif operand and re.fullmatch(r"[a-z0-9][a-z0-9.+-]*", token) and token not in _BINDS:
@@ -124,8 +138,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for word, kind, _ in found:
                     if kind == "tag":
                         start = int(ends[first[i] + word + 2])
-                        behind = raw[start : min(start + 1000, int(offsets[i + 1]))].tobytes().decode("utf-8", "replace")
-                        if parsed := evaluate(behind.lstrip(": \t").partition("\n")[0]):
+                        end = int(offsets[i + 1])
+                        if parsed := _evaluate(_TOKEN.finditer(raw, _COLON.match(raw, start, end).end(), end)):
                             labels |= parsed[0]
                             scores.append(parsed[1])
                 words = [word for word, _ in base]

@@ -140,6 +140,13 @@ def test_licence_expressions():
     assert evaluate("") is None and evaluate("(MIT") is None and evaluate("and MIT") is None
 
 
+def test_long_and_wrapped_licence_expressions_are_read_whole(spark):
+    names = [f"mit-{i}" for i in range(300)]
+    texts = [f"SPDX-License-Identifier: {' AND '.join(names)} AND GPL-2.0-only\nAND isc", "# SPDX-License-Identifier: (MIT OR\r\n#   Apache-2.0) AND\tGPL-2.0-only\n# AND isc", "SPDX-License-Identifier:\nMIT"]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert got == {0: (",".join(sorted([*names, "gpl-2.0-only"])), 0.3), 1: ("apache-2.0,gpl-2.0-only,mit", 0.3), 2: ("", 1.0)}
+
+
 def test_licence_phrases_stand_at_their_words(spark):
     texts = [*ODD_TEXTS, "All Rights, reserved? all rights-reserved. CC BY", "cc\nbyé cc by-nc", "x SPDX-License-Identifier: MIT OR Apache-2.0\nGeneral Public License", "no all rights", "reserved"]
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
