@@ -22,6 +22,8 @@ from courierscope.llm.arrays import SPACES, find_words, hash_spans, list_column,
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 #: One word start in four is a cut, and one character in 1024 anywhere, for text without spaces.
 _WORD_CUT, _ANY_CUT = np.uint16(0x0300), np.uint16(0xFFC0)
+#: So many bytes before a place decide whether it is a cut.
+_HASHED_BYTES = 16
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -38,7 +40,8 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
 def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each chunk starts, and the first chunk's number for each text (one more at the end).
 
-    Each text starts a chunk; no cut splits a character.
+    Each text starts a chunk; no cut splits a character. The next cut comes no
+    sooner than the hash has left behind what stands before the text.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
@@ -46,7 +49,10 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     before, space = value[:-1], SPACES[data]
     cut = np.ones(len(data), bool)
     cut[1:] = (~space[1:] & space[:-1] & ((before & _WORD_CUT) == 0)) | (((before & _ANY_CUT) == 0) & ((data[1:] & 0xC0) != 0x80))
-    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    begins = offsets[:-1][offsets[:-1] < offsets[1:]]
+    for i in range(1, _HASHED_BYTES):
+        cut[np.minimum(begins + i, len(data) - 1)] = False
+    cut[begins] = True
     starts = np.flatnonzero(cut)
     return starts, np.searchsorted(starts, offsets)
 

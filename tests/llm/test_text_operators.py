@@ -16,7 +16,7 @@ from courierscope.llm.jaccard_join import jaccard_components
 from courierscope.llm.licenses import evaluate, scan_licenses
 from courierscope.llm.packing import pack_documents, plan_best_fit
 from courierscope.llm.quality import fit_quality, quality_score
-from courierscope.llm.repeated_passages import remove_repeated_passages
+from courierscope.llm.repeated_passages import cut_chunks, remove_repeated_passages
 from courierscope.llm.source_mix import mix_sources
 from tests.llm.odd_rows import DOCUMENTS, ODD_TEXTS, documents, text, words
 
@@ -94,6 +94,16 @@ def test_a_passage_stands_in_one_earlier_document(spark):
     assert remove_repeated_passages(documents(spark, [*pieces, " ".join(own)])).count() == 0
 
 
+def test_cuts_of_a_text_depend_on_nothing_before_it():
+    own = " ".join("a b c d e f g h i".split() * 9).encode()
+    cuts = set()
+    for i in range(50):
+        before = text(5, i).encode()
+        starts, first = cut_chunks(np.frombuffer(before + own, np.uint8), np.array([0, len(before), len(before + own)]))
+        cuts.add(tuple(starts[first[1] :] - len(before)))
+    assert len(cuts) == 1
+
+
 def test_quality_is_learnt_from_labels(spark):
     good, bad = [text(60, i) for i in range(150)], [" ".join(f"{w}!!" for w in words(50, 1000 + i)).upper() for i in range(150)]
     docs = documents(spark, [*good, *bad, *ODD_TEXTS])
