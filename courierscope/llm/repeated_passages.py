@@ -20,8 +20,8 @@ from courierscope.llm.arrays import SPACES, find_words, hash_spans, list_column,
 
 #: A random value for each byte; 16 shifts push a byte out of the 16-bit hash.
 _GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
-#: One word start in four is a cut, and one character in 1024 anywhere, for text without spaces.
-_WORD_CUT, _ANY_CUT = np.uint16(0x0300), np.uint16(0xFFC0)
+#: One word start in four is a cut, one character in eight where no spaces are written, and one in 1024 anywhere.
+_WORD_CUT, _SPACELESS_CUT, _ANY_CUT = np.uint16(0x0300), np.uint16(0x0380), np.uint16(0xFFC0)
 #: So many bytes before a place decide whether it is a cut.
 _HASHED_BYTES = 16
 
@@ -37,6 +37,14 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
     return value
 
 
+def find_spaceless(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces between words start: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese."""
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    south = ((first == 0xE0) & (second >= 0xB8)) | ((first == 0xE1) & np.isin(second, [0x80, 0x81, 0x9E, 0x9F]))
+    return lead[south | ((first >= 0xE3) & (first <= 0xE9)) | ((first == 0xF0) & (second >= 0xA0) & (second <= 0xAF))]
+
+
 def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each chunk starts, and the first chunk's number for each text (one more at the end).
 
@@ -49,6 +57,8 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     before, space = value[:-1], SPACES[data]
     cut = np.ones(len(data), bool)
     cut[1:] = (~space[1:] & space[:-1] & ((before & _WORD_CUT) == 0)) | (((before & _ANY_CUT) == 0) & ((data[1:] & 0xC0) != 0x80))
+    single = find_spaceless(data)
+    cut[single[(value[single - 1] & _SPACELESS_CUT) == 0]] = True
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
     for i in range(1, _HASHED_BYTES):
         cut[np.minimum(begins + i, len(data) - 1)] = False
@@ -60,17 +70,26 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The stretches of ``min_words`` words that start with a chunk, and the last one of each text.
 
-    Returns where each starts, where the next word after it starts, its digest,
-    and the first stretch's number for each text (one more at the end).
+    A character of a script without spaces counts as half a word. Returns where
+    each starts, where the next word after it starts, its digest, and the first
+    stretch's number for each text (one more at the end).
     """
-    words, ends, first = find_words(data, offsets)
-    full = np.diff(first) >= min_words
-    starts = np.union1d(cut_chunks(data, offsets)[0], words[first[1:][full] - min_words])
+    words, ends, _ = find_words(data, offsets)
+    single = find_spaceless(data)
+    units = np.union1d(words, single)
+    ends = np.minimum(ends[np.searchsorted(words, units, "right") - 1], np.append(units[1:], len(data)))
+    first = np.searchsorted(units, offsets)
+    halves = np.full(len(units), 2)
+    halves[np.searchsorted(units, single)] = 1
+    total = np.concatenate([[0], np.cumsum(halves)])
+
+    last = np.searchsorted(total, total[first[1:]] - 2 * min_words, "right") - 1
+    starts = np.union1d(cut_chunks(data, offsets)[0], units[last[last >= first[:-1]]])
     text = np.searchsorted(offsets, starts, "right") - 1
-    after = np.searchsorted(words, starts) + min_words
+    after = np.searchsorted(total, total[np.searchsorted(units, starts)] + 2 * min_words)
     fits = after <= first[text + 1]
     starts, text, after = starts[fits], text[fits], after[fits]
-    stops = np.where(after < first[text + 1], np.append(words, 0)[after], offsets[text + 1])
+    stops = np.where(after < first[text + 1], np.append(units, 0)[after], offsets[text + 1])
     return starts, stops, hash_spans(data, starts, ends[after - 1]).view(np.int64), np.searchsorted(starts, offsets)
 
 
@@ -115,6 +134,8 @@ def _cut_out(min_words: int):
                     for a, b in zip([0, *apart.tolist()], [*apart.tolist(), len(begins)], strict=True):
                         if a < b:
                             start, end = int(begins[a]), int(ends[b - 1])
+                            while start > offsets[i] and not SPACES[data[start - 1]] and SPACES[data[end - 1]]:
+                                end -= 1  # the space still parts what stands around the passage
                             kept.append(data[begin:start].tobytes())
                             removed.append({"start": start - int(offsets[i]), "end": end - int(offsets[i])})
                             begin = end
@@ -134,7 +155,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     columns are ignored. The document with the smallest doc_id keeps a passage.
     Every word removed belongs to ``min_words`` words or more that stand in one piece
     in an earlier document. Passages are compared from cut to cut, so a few shared
-    words can remain at their edges.
+    words can remain at their edges. Where a script has no spaces between words, as in
+    Chinese, Japanese or Thai, two characters count as a word.
     Repeats within one document, and null or empty texts, are left alone.
 
     Returns one row per document that loses a passage: ``doc_id``, ``text`` (what

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -94,6 +95,16 @@ def test_a_passage_stands_in_one_earlier_document(spark):
     assert remove_repeated_passages(documents(spark, [*pieces, " ".join(own)])).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["的一是不了人我在有他这中大来上国", "あいうえおかきくけこさしすせそ", "กขคงจฉชซญดตถทธนบปผ"])
+def test_passages_without_spaces_are_cut_too(spark, letters):
+    draw = random.Random(3)
+    passage, *own = ("".join(draw.choices(letters, k=200)) for _ in range(4))
+    texts = [own[0] + passage, own[1] + passage + own[2], own[1][:45] + own[2][:45]]
+    (row,) = (r for r in remove_repeated_passages(documents(spark, texts[:2])).collect())
+    assert row.doc_id == 1 and row.text.startswith(own[1]) and row.text.endswith(own[2]) and len(row.text) < 480
+    assert remove_repeated_passages(documents(spark, [*own[:1], texts[2], own[1], own[2]])).count() == 0
+
+
 def test_cuts_of_a_text_depend_on_nothing_before_it():
     own = " ".join("a b c d e f g h i".split() * 9).encode()
     cuts = set()
