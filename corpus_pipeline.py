@@ -51,9 +51,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents left without words go."""
+    """Cut passages that stand earlier in the corpus; documents left without words go."""
     docs = with_own_ids(docs)
-    shorter = remove_repeated_passages(docs).select("doc_id", F.col("text").alias("rest"))
+    shorter = remove_repeated_passages(docs, within=True).select("doc_id", F.col("text").alias("rest"))
     rest = docs.join(shorter, "doc_id", "left")
     changed = F.col("rest").isNotNull()
     kept = rest.where(~changed | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))

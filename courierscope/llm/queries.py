@@ -23,8 +23,8 @@ def tokenizer_path() -> str:
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that repeat a passage of an earlier one, with their texts without it."""
-    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    """Documents that repeat a passage of an earlier one or of their own, with their texts without it."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), within=True)
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

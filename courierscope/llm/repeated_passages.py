@@ -1,4 +1,4 @@
-"""Remove passages that a document shares with an earlier one.
+"""Remove passages that a document shares with an earlier one, or repeats itself.
 
 Texts are cut into chunks where a gear rolling hash of the last few bytes has
 a chosen pattern, so a cut depends on its surroundings alone and an insertion
@@ -93,41 +93,52 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tupl
     return starts, stops, hash_spans(data, starts, ends[after - 1]).view(np.int64), np.searchsorted(starts, offsets)
 
 
+def first_places(digests: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each passage, the number of the first one in its text with the same digest."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    order = np.lexsort((digests, text))
+    new = np.ones(len(order), bool)
+    new[1:] = (digests[order][1:] != digests[order][:-1]) | (text[order][1:] != text[order][:-1])
+    places = np.empty(len(order), np.int64)
+    places[order] = order[new][np.cumsum(new) - 1]
+    return places
+
+
 def _passages(min_words: int):
-    """The distinct passages of each text."""
+    """The distinct passages of each text, and whether it holds them again further on."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch["text"]):
-                _, _, digests, first = find_passages(data, offsets, min_words)
-                counts = np.diff(first)
-                text = np.repeat(np.arange(len(counts)), counts)
-                order = np.lexsort((digests, text))
-                new = np.ones(len(order), bool)
-                new[1:] = (digests[order][1:] != digests[order][:-1]) | (text[order][1:] != text[order][:-1])
-                kept = order[new]
-                ids = batch["doc_id"].slice(row, len(counts)).take(pa.array(text[kept]))
-                yield pa.RecordBatch.from_arrays([pa.array(digests[kept]), ids], names=["digest", "doc_id"])
+                starts, stops, digests, first = find_passages(data, offsets, min_words)
+                places = first_places(digests, first)
+                again = np.zeros(len(starts), bool)
+                again[places[starts >= stops[places]]] = True
+                kept = np.flatnonzero(places == np.arange(len(places)))
+                ids = batch["doc_id"].slice(row, len(offsets) - 1).take(pa.array(np.searchsorted(first, kept, "right") - 1))
+                yield pa.RecordBatch.from_arrays([pa.array(digests[kept]), ids, pa.array(again[kept])], names=["digest", "doc_id", "again"])
 
     return find
 
 
 def _cut_out(min_words: int):
-    """Remove the passages whose digests were found in earlier documents."""
+    """Remove the passages whose digests were found in earlier documents or earlier in the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, bounds = list_column(batch["digests"])
             holders, _ = list_column(batch["holders"])
+            ids = batch["doc_id"].to_numpy()
             for row, data, offsets in slices(batch["text"]):
                 texts, spans, firsts = [], [], []
                 starts, stops, digests, first = find_passages(data, offsets, min_words)
+                later = starts >= stops[first_places(digests, first)]
                 for i in range(len(offsets) - 1):
                     own = slice(first[i], first[i + 1])
                     theirs = slice(bounds[row + i], bounds[row + i + 1])
                     order = np.argsort(known[theirs])
                     at = order[np.minimum(np.searchsorted(known[theirs], digests[own], sorter=order), len(order) - 1)]
-                    hit = known[theirs][at] == digests[own]
+                    hit = (known[theirs][at] == digests[own]) & (later[own] | (holders[theirs][at] < ids[row + i]))
                     begins, ends = starts[own][hit], stops[own][hit]
                     apart = np.flatnonzero(begins[1:] > ends[:-1]) + 1
                     kept, removed, begin = [], [], int(offsets[i])
@@ -148,7 +159,7 @@ def _cut_out(min_words: int):
     return cut
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_words: int = 25, within: bool = False) -> DataFrame:
     """Find passages that stand in an earlier document too, and the texts without them.
 
     ``documents`` has ``doc_id`` (a whole number, unique) and ``text``; other
@@ -157,16 +168,19 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     in an earlier document. Passages are compared from cut to cut, so a few shared
     words can remain at their edges. Where a script has no spaces between words, as in
     Chinese, Japanese or Thai, two characters count as a word.
-    Repeats within one document, and null or empty texts, are left alone.
+    Repeats within one document are left alone unless ``within`` is set; then the
+    first place in the corpus keeps a passage. Null or empty texts stay as they are.
 
     Returns one row per document that loses a passage: ``doc_id``, ``text`` (what
     remains), ``removed`` (byte spans of the UTF-8 text, in order) and ``kept_in``
     (the documents that keep what was removed).
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    passages = texts.mapInArrow(tidy(_passages(min_words)), "digest long, doc_id long")
-    repeated = passages.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = passages.join(repeated, "digest").where("holder < doc_id")
+    passages = texts.mapInArrow(tidy(_passages(min_words)), "digest long, doc_id long, again boolean")
+    if not within:
+        passages = passages.withColumn("again", F.lit(False))
+    repeated = passages.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("n")).where("n > 1").drop("n")
+    found = passages.join(repeated, "digest").where("holder < doc_id or again")
     by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "holder")).alias("found"))
     joined = texts.join(by_document, "doc_id").select("doc_id", "text", F.col("found.digest").alias("digests"), F.col("found.holder").alias("holders"))
     cut = joined.mapInArrow(tidy(_cut_out(min_words)), "doc_id long, text string, removed array<struct<start:long,end:long>>, kept_in array<long>")

@@ -105,6 +105,15 @@ def test_passages_without_spaces_are_cut_too(spark, letters):
     assert remove_repeated_passages(documents(spark, [*own[:1], texts[2], own[1], own[2]])).count() == 0
 
 
+def test_the_first_place_in_a_document_keeps_a_looped_passage(spark):
+    passage, own = text(60, 1), text(50, 2)
+    docs = documents(spark, [f"{own} {' '.join([passage] * 20)}", text(70, 3), f"{text(50, 4)} {passage} {passage}"])
+    got = {r.doc_id: r for r in remove_repeated_passages(docs, within=True).collect()}
+    assert set(got) == {0, 2} and got[0].kept_in == got[2].kept_in == [0]
+    assert got[0].text.startswith(f"{own} {passage}") and len(got[0].text.split()) < 130
+    assert len(got[2].text.split()) < 70
+
+
 def test_cuts_of_a_text_depend_on_nothing_before_it():
     own = " ".join("a b c d e f g h i".split() * 9).encode()
     cuts = set()
