@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierscope.llm import jaccard_join, licenses, near_vectors, packing, quality, repeated_passages, source_mix, top_k, url_rules, warc
+from courierscope.llm import collocations, jaccard_join, licenses, near_vectors, packing, quality, repeated_passages, source_mix, top_k, url_rules, warc
 from courierscope.sources.tables import read_table
 from courierscope.workspace import new_work_dir
 
@@ -80,3 +80,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(), 2048, keep_ids=False)
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    phrases = collocations.count_phrases(read_table(spark, folder, "documents"), least=30)
+    return collocations.score_phrases(phrases, most=2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
