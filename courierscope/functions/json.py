@@ -14,9 +14,11 @@ def _col(c: Column | str) -> Column:
 def json_keys(c: Column | str) -> Column:
     """Top-level keys of a complete JSON object; NULL for anything else."""
     text = _col(c).cast("string")
-    # Spark's reader stops after the first value; as an array's only item the text must be that value alone.
+    # Spark's reader stops after the first value. The text is that value alone if an array can hold it as its only
+    # item, and as the first of two: a bracket closed early would hide the second.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone, F.json_object_keys(text))
+    first = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone & first, F.json_object_keys(text))
 
 
 def is_json_object(c: Column | str) -> Column:

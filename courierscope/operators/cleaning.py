@@ -116,20 +116,18 @@ class CleaningPlan:
     deduplicated: DataFrame
     clean: DataFrame
     method: str = "exact"
-    step_counts: dict[str, int] | None = None
     last_counts: dict[str, int] | None = None
     _funnel: list[tuple[int, str, int, int]] | None = field(default=None, repr=False)
 
     def funnel(self) -> list[tuple[int, str, int, int]]:
         """(step_no, step, rows_after, rows_removed) for the six steps.
 
-        Counts up to the second fence come from the cleaning profile when it
-        was built, else from one aggregate over the raw rows. The last two were
-        observed while the clean table was written, else they take one pass
-        over the deduplicated rows.
+        Counts up to the second fence come from one aggregate over three raw
+        columns. The last two were observed while the clean table was written,
+        else they take one pass over the deduplicated rows.
         """
         if self._funnel is None:
-            counts = self.step_counts or self._count_steps()
+            counts = self._count_steps()
             last = self.last_counts or self.deduplicated.agg(*last_step_counts()).first().asDict()
             steps = [
                 ("raw", counts["raw"]),
@@ -164,8 +162,8 @@ def cleaning_profile(raw: DataFrame) -> DataFrame:
 
     ``kept`` tells whether the row survives the missing-deliveries drop; the
     other three are the coerced numbers (NULL when missing or junk). Every
-    statistic the cleaning needs (the mode, both sets of fences and the row
-    counts up to the fences) is an exact function of this table, so one
+    statistic the cleaning needs (the mode and both sets of fences) is an exact
+    function of this table, so one
     grouped pass over three raw columns replaces a pass per statistic. Map-side
     combining keeps it to the distinct combinations, typically a few thousand.
     """
@@ -177,39 +175,20 @@ def cleaning_profile(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def _as_histogram(profile: DataFrame, column: str, name: str) -> DataFrame:
-    return (
-        profile.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.sum("frequency").alias("frequency"))
-        .select(F.lit(name).alias("column_name"), "value", "frequency")
-    )
-
-
-def _fences_from(hist: DataFrame, name: str, k: float) -> stats.Fences:
-    q = stats.exact_quantiles(hist, [0.25, 0.75]).get(name)
+def _profile_fences(profile: DataFrame, column: str, name: str, k: float) -> stats.Fences:
+    values = profile.select(F.lit(name).alias("column_name"), F.col(column).alias("value"), "frequency")
+    q = stats.exact_quantiles(values, [0.25, 0.75]).get(name)
     return stats.Fences(name, *(q.values if q else (None, None)), k)
 
 
-def _statistics_of_profile(profile: DataFrame, k: float):
-    """Mode, fences and step counts from the cleaning profile."""
+def _statistics_of_profile(profile: DataFrame, k: float) -> tuple[tuple[float | None, int], stats.Fences, stats.Fences]:
+    """Vehicle mode with its frequency, and both fences, from the cleaning profile."""
     on_kept = profile.filter(F.col("kept"))
-    vc = [(r["mode"], r["frequency"]) for r in stats.modes(_as_histogram(on_kept, "vc", "vehicle_condition")).collect()]
-    age_fences = _fences_from(_as_histogram(on_kept, "age", "courier_age"), "courier_age", k)
+    conditions = on_kept.filter(F.col("vc").isNotNull()).groupBy("vc").agg(F.sum("frequency").alias("n"))
+    mode = conditions.orderBy(F.desc("n"), "vc").first() or (None, 0)
+    age_fences = _profile_fences(on_kept, "age", "courier_age", k)
     passed_age = on_kept.filter(within("age", age_fences.lower, age_fences.upper))
-    time_fences = _fences_from(_as_histogram(passed_age, "time", "time_taken_min"), "time_taken_min", k)
-    passed_time = passed_age.filter(within("time", time_fences.lower, time_fences.upper))
-    total = F.coalesce(F.sum("frequency"), F.lit(0))
-    row = profile.agg(
-        total.alias("raw"), F.coalesce(F.sum(F.when(F.col("kept"), F.col("frequency"))), F.lit(0)).alias("kept")
-    ).first()
-    counts = {
-        "raw": row["raw"],
-        "kept": row["kept"],
-        "age": passed_age.agg(total).first()[0],
-        "time": passed_time.agg(total).first()[0],
-    }
-    return vc, age_fences, time_fences, counts
+    return tuple(mode), age_fences, _profile_fences(passed_age, "time", "time_taken_min", k)
 
 
 def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> CleaningPlan:
@@ -222,22 +201,19 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     """
     raw = raw.select(ORDER_COLUMNS)
     kept = raw.filter(~is_missing("multiple_deliveries"))
-    counts = None
     if method == "exact":
         profile = cleaning_profile(raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            vc, age_fences, time_fences, counts = _statistics_of_profile(profile, k)
+            (vehicle_mode, vehicle_freq), age_fences, time_fences = _statistics_of_profile(profile, k)
         finally:
             profile.unpersist()
     else:
         probe = kept.select(
             to_number("courier_age").alias("courier_age"), to_number("vehicle_condition").alias("vehicle_condition")
         )
-        vc = stats.modes(stats.value_histogram(probe.select("vehicle_condition"), ["vehicle_condition"])).collect()
-        vc = [(r["mode"], r["frequency"]) for r in vc]
+        vehicle_mode, vehicle_freq = stats.column_mode(probe, "vehicle_condition")
         age_fences = stats.iqr_fences(probe, "courier_age", k, "approx")
         time_fences = None
-    vehicle_mode, vehicle_freq = vc[0] if vc else (None, 0)
 
     typed = typed_orders(kept, vehicle_mode)
     age_filtered = typed.filter(within("courier_age", age_fences.lower, age_fences.upper))
@@ -259,7 +235,6 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
         deduplicated=deduplicated,
         clean=clean,
         method=method,
-        step_counts=counts,
     )
 
 

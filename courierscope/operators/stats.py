@@ -1,18 +1,11 @@
 """Column statistics: shapes, missing cells, modes, quantiles and summaries.
 
-Modes and exact quantiles are computed from a value histogram, one row per
-(column, distinct value) with its frequency. Building it is a grouped
-aggregate with map-side combining, so a value held by a third of all rows
-costs one row per task before the shuffle. Exact quantiles then take one of
-two paths, chosen by the histogram's measured size:
-
-* few distinct values per column: Spark's exact ``percentile`` with the
-  frequency as weight, whose buffer holds only the distinct values;
-* many distinct values (continuous columns such as coordinates): the
-  histogram is range-partitioned by value, each partition's running
-  frequency is offset by the totals of the partitions before it, and the rows
-  whose cumulative range covers a wanted rank are selected. No task ever holds
-  more than one range partition.
+Modes come from a value histogram, one row per distinct value with its
+frequency. Exact quantiles are selected by brackets: values are counted in a
+fixed number of cells, the cell that holds a wanted rank becomes the bracket of
+the next count, and a cell of one value is the answer. Both aggregate before
+they shuffle, so only counts move, a value held by a third of all rows costs one
+count per task, and no task or driver ever holds a column.
 """
 
 from __future__ import annotations
@@ -20,18 +13,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierscope.functions.text import is_missing
-from courierscope.workspace import checkpoint_root
-
-# Target distinct values per range partition in the selection path.
-VALUES_PER_RANGE_PARTITION = 2_000_000
-
 
+# Cells of equal width that a bracket of values is divided into, and up to how many values are counted one by one.
+BRACKET_CELLS = 1 << 14
+FEW_VALUES = 1 << 14
+# Cells per doubling of a value in the first count, where no bracket is known yet: whole numbers up to 92 are told apart.
+CELLS_PER_DOUBLING = 64
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``row_count`` (repeats counted) and ``column_count``."""
@@ -127,70 +119,86 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
     return lo + (hi - lo) * frac if frac else lo
 
 
-def _select_ranks(hist: DataFrame, wanted: dict[str, set[int]], distinct: int) -> dict[tuple[str, int], float]:
-    """Values at 0-based ranks of each column."""
-    spark = hist.sparkSession
-    checkpoint_root(spark)
-    parts = math.ceil(distinct / VALUES_PER_RANGE_PARTITION)
-    # Range boundaries come from a sample, so the partitioning is fixed once by
-    # a reliable checkpoint before partition numbers are relied upon.
-    ranged = (
-        hist.repartitionByRange(parts, "column_name", "value")
-        .withColumn("part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy("column_name", "part").agg(F.sum("frequency").alias("total"))
-    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "column_name", "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")
-    )
-    running = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = ranged.join(offsets, ["column_name", "part"]).select(
-        "column_name",
-        "value",
-        (F.col("offset") + F.sum("frequency").over(running)).alias("end"),
-        "frequency",
-    )
-    targets = spark.createDataFrame(
-        [(c, r) for c, ranks in wanted.items() for r in sorted(ranks)],
-        "target_column string, target_rank long",
+def _first_cell(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises, at most about 140,000 from zero; infinities and NaN stand alone."""
+    size = F.floor(F.log2(F.abs(value)) * CELLS_PER_DOUBLING) + (1 << 17)
+    finite = F.when(value > 0, size).when(value < 0, -size).otherwise(0)
+    return F.when(F.isnan(value), 1 << 20).when(value == float("inf"), 1 << 19).when(value == float("-inf"), -(1 << 19)).otherwise(finite)
+
+
+@dataclass(frozen=True)
+class _Bracket:
+    """Values of ``column`` from ``low`` to ``high``: how many there are, and how many are smaller."""
+
+    column: str
+    low: float
+    high: float
+    count: int
+    smaller: int
+
+    @property
+    def single(self) -> bool:
+        return self.low == self.high or math.isnan(self.low)
+
+    def holds(self) -> Column:
+        return (F.col("column_name") == self.column) & F.col("value").between(self.low, self.high)
+
+    def cell(self) -> Column:
+        """Divides the bracket; a value never lies in an earlier cell than a smaller one."""
+        if self.count <= FEW_VALUES:
+            return F.col("value")
+        return F.floor((F.col("value") - self.low) / (self.high - self.low) * BRACKET_CELLS).cast("double")
+
+
+def _count_cells(cells: DataFrame, smaller: list[int]) -> dict[str, list[_Bracket]]:
+    """The occupied cells of each column in ascending order; bracket ``i`` starts after ``smaller[i]`` values."""
+    counts = cells.groupBy("column_name", "bracket", "cell").agg(
+        F.sum("frequency").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    hits = cumulative.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("target_column"))
-        & (F.col("target_rank") >= F.col("end") - F.col("frequency"))
-        & (F.col("target_rank") < F.col("end")),
-    ).select("target_column", "target_rank", "value")
-    return {(r["target_column"], r["target_rank"]): r["value"] for r in hits.collect()}
-
-
-def exact_quantiles(hist: DataFrame, probs: list[float]) -> dict[str, ColumnQuantiles]:
-    """Linearly interpolated quantiles per column of a value histogram.
-
-    Matches the usual definition (position ``(n - 1) * p`` between closest
-    ranks). Columns without values are absent. Histograms of every size are
-    range-partitioned by value and the wanted ranks selected from running
-    counts, so no task holds a whole column and a result never depends on how
-    many rows or partitions there are. The histogram should be persisted by the
-    caller when it is costly to rebuild.
+    found: dict[str, list[_Bracket]] = {}
+    place = None
+    for r in sorted(counts.collect(), key=lambda r: (r["column_name"], r["bracket"], math.isnan(r["cell"]), r["cell"])):
+        if place != (r["column_name"], r["bracket"]):
+            place, before = (r["column_name"], r["bracket"]), smaller[r["bracket"]]
+        found.setdefault(r["column_name"], []).append(_Bracket(r["column_name"], r["low"], r["high"], r["n"], before))
+        before += r["n"]
+    return found
+
+
+def exact_quantiles(values: DataFrame, probs: list[float]) -> dict[str, ColumnQuantiles]:
+    """Linearly interpolated quantiles per column, however many values there are.
+
+    ``values`` has ``column_name``, ``value`` (DOUBLE; NULL is ignored) and ``frequency``; a
+    value may have several rows. Matches the usual definition (position
+    ``(n - 1) * p`` between closest ranks). Columns without values are absent. Each pass
+    counts the values in cells, first of the whole column, then of the cells
+    where a wanted rank lies, until each of these holds one value. Columns of few
+    distinct values take one pass, others mostly two.
     """
-    sizes = hist.groupBy("column_name").agg(F.sum("frequency").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
-    if not sizes:
-        return {}
-    places = {r["column_name"]: [(r["n"] - 1) * p for p in probs] for r in sizes}
-    wanted = {c: {k for x in own for k in (math.floor(x), math.ceil(x))} for c, own in places.items()}
-    picked = _select_ranks(hist, wanted, sum(r["distinct"] for r in sizes))
+    values = values.where(F.col("value").isNotNull())
+    cells = _count_cells(values.select("*", F.lit(0).alias("bracket"), _first_cell(F.col("value")).cast("double").alias("cell")), [0])
+    sizes = {c: own[-1].smaller + own[-1].count for c, own in cells.items()}
+    places = {c: [(n - 1) * p for p in probs] for c, n in sizes.items()}
+    wanted = {(c, rank) for c, own in places.items() for x in own for rank in (math.floor(x), math.ceil(x))}
+    picked: dict[tuple[str, int], float] = {}
+    while True:
+        at = {(c, rank): next(b for b in cells[c] if b.smaller <= rank < b.smaller + b.count) for c, rank in wanted}
+        picked |= {k: b.low for k, b in at.items() if b.single}
+        wanted = {k for k, b in at.items() if not b.single}
+        if not wanted:
+            break
+        brackets = sorted({at[k] for k in wanted}, key=lambda b: (b.column, b.low))
+        bracket, cell = F, F
+        for i, b in enumerate(brackets):
+            bracket, cell = bracket.when(b.holds(), i), cell.when(b.holds(), b.cell())
+        inside = values.select("*", bracket.alias("bracket"), cell.alias("cell")).where(F.col("bracket").isNotNull())
+        cells = _count_cells(inside, [b.smaller for b in brackets])
     return {
-        r["column_name"]: ColumnQuantiles(
-            r["n"],
-            tuple(
-                _interpolate(picked[(r["column_name"], math.floor(x))], picked[(r["column_name"], math.ceil(x))], x - math.floor(x))
-                for x in places[r["column_name"]]
-            ),
+        c: ColumnQuantiles(
+            sizes[c],
+            tuple(_interpolate(picked[(c, math.floor(x))], picked[(c, math.ceil(x))], x - math.floor(x)) for x in own),
         )
-        for r in sizes
+        for c, own in places.items()
     }
 
 
@@ -219,12 +227,8 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float], method: str =
         return approx_quantiles(df, cols, probs)
     if method != "exact":
         raise ValueError(f"unknown quantile method {method!r}")
-    typed = df.select([F.col(c).cast("double").alias(c) for c in cols])
-    hist = value_histogram(typed, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        found = exact_quantiles(hist, probs)
-    finally:
-        hist.unpersist()
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    found = exact_quantiles(df.select(F.inline(values)).withColumn("frequency", F.lit(1)), probs)
     empty = ColumnQuantiles(0, tuple(None for _ in probs))
     return {c: found.get(c, empty) for c in cols}
 

@@ -18,6 +18,7 @@ from courierscope.functions import clock_hour, decode_json, is_json_object, pars
 from courierscope.operators import cleaning, csv_lines, history, messages, ordering, reports, stats
 from courierscope.plans import orders
 from courierscope.sources import csv_files
+from courierscope.sources.tables import read_raw_orders
 
 
 def _one_col(spark, values, kind="string"):
@@ -50,18 +51,43 @@ def test_zero_iqr_keeps_the_repeated_value(spark):
     assert [r[0] for r in kept.collect()] == [5.0] * 4
 
 
-def test_quantiles_do_not_depend_on_partitions_or_ranges(spark, monkeypatch):
+def test_quantiles_do_not_depend_on_partitions_or_brackets(spark, monkeypatch):
     rng = random.Random(7)
-    values = [round(rng.uniform(-50, 50), 4) for _ in range(3000)] + [1.5] * 1000 + [None]
-    probs, found = [0.25, 0.5, 0.75, 0.9], set()
-    for per_range, partitions in ((2_000_000, 1), (300, 7), (40, 3)):
-        monkeypatch.setattr(stats, "VALUES_PER_RANGE_PARTITION", per_range)
+    values = [round(rng.uniform(-50, 50), 4) for _ in range(3000)] + [1.5] * 1000 + [0.0, -0.0, 1e-300, 1e300, None]
+    probs, found = [0.0, 0.25, 0.5, 0.75, 0.9, 0.9999], set()
+    for few, cells, partitions in ((1 << 14, 1 << 14, 1), (2, 3, 7), (0, 50, 3)):
+        monkeypatch.setattr(stats, "FEW_VALUES", few)
+        monkeypatch.setattr(stats, "BRACKET_CELLS", cells)
         df = _one_col(spark, values, "double").repartition(partitions)
         found.add(stats.quantiles(df, ["v"], probs)["v"].values)
     assert len(found) == 1
     assert np.allclose(found.pop(), np.quantile(np.array(values[:-1]), probs))
 
 
+def test_infinite_values_take_part_in_quantiles(spark):
+    values = [float("-inf"), 1.0, 2.0, float("inf"), float("inf")]
+    got = stats.quantiles(_one_col(spark, values, "double"), ["v"], [0.0, 0.25, 0.5, 1.0])["v"].values
+    assert got == (float("-inf"), 1.0, 2.0, float("inf"))
+
+
+def test_cleaning_is_planned_in_few_jobs(spark, small_dir):
+    raw = read_raw_orders(spark, small_dir)
+    spark.sparkContext.setJobGroup("plan", "plan the cleaning")
+    try:
+        cleaning.plan_cleaning(raw)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("plan")) <= 8
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_text_that_closes_a_bracket_early_is_no_json_object(spark):
+    texts = ['{"ID": "o1"}] tail', '{"batch_id": 7, "total_orders": 3}] {"batch_id": 8', '{"n": 1}]', '{"n": "]"}', '{"n": [1, 2]}', "{}", '{"n": 1},']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(is_json_object("t")).collect()] == [False, False, False, True, True, True, False]
+    lines = df.select(F.lit("f").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("t").alias("line"))
+    assert [r.batch_id for r in history.read_history(lines).collect()] == [None] * 3
+
+
 def test_only_single_complete_json_objects_are_decoded(spark):
     texts = ['{"n": 1}', ' {"n": 2} ', '{"n": 3}{"n": 4}', '{"n": 5} tail', '{"n": 6},{"n": 7}', '{"n": "NaN"}', "[1]", '{"n": 8', "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
