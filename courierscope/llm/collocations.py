@@ -37,6 +37,8 @@ MARKS = 1 << 26
 FILTER_RUNS = 4_000_000
 #: Words of the corpus for each part of the filters.
 PART_WORDS = 1 << 20
+#: Tasks that rank the phrases of one language.
+SHARES = 64
 #: Texts are worked on in slices of about this many bytes, so that repeated words meet.
 SLICE_BYTES = 1 << 22
 _QUOTIENT = 16
@@ -275,7 +277,11 @@ def score_phrases(phrases: DataFrame, most: int = 2000, covered: int = 80) -> Da
     longer = several.where("size > 2").select("lang", F.explode(parts).alias("words"), "a").groupBy("lang", "words").agg(F.max("a").alias("longer"))
     kept = scored.join(longer, ["lang", "words"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.select("lang", F.concat_ws(" ", "words").alias("phrase"), "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    # A language's phrases are first ranked in shares, so that the last task gets no more than the best of each.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    named = kept.select("lang", F.concat_ws(" ", "words").alias("phrase"), "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("words"), F.lit(SHARES)).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        named = named.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= most)
+    ranked = named.drop("share")
     totals = counts.where("size = 0").select("lang", F.col("n"))
     return ranked.join(broadcast_if_small(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
