@@ -125,8 +125,47 @@ class _Region:
         common = self.overlap(document, others)
         return 1 - common / (self.sizes[document] + self.sizes[others] - common)
 
+    def similar(self, document: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``others`` are similar enough, and their distances."""
+        common = self.overlap(document, others)
+        union = self.sizes[document] + self.sizes[others] - common
+        return 100 * common >= self.percent * union, 1 - common / union
+
+    def connect(self, roots: np.ndarray) -> None:
+        self.root[np.isin(self.root, roots)] = roots.min()
+
+    def gather(self, members: np.ndarray) -> np.ndarray:
+        """Connect near copies around pivots; returns the documents that are similar to no pivot.
+
+        All that is similar to a pivot is connected with it at once. What lies up to twice as far
+        away may still be similar to one of these, but only to one that lies at least the
+        difference from the pivot. One such document is enough, so they are tried a few at a time.
+        """
+        radius = 1 - self.percent / 100 + 1e-9
+        while len(members) > LEAF_DOCUMENTS:
+            pivot = members[0]
+            near, distance = self.similar(pivot, members)
+            if near.sum() < LEAF_DOCUMENTS // 4:
+                break
+            self.connect(np.unique(self.root[members[near]]))
+            inner, depth = members[near], distance[near]
+            order = np.argsort(-depth, kind="stable")
+            inner, depth = inner[order], depth[order]
+            for document, away in zip(members[~near & (distance <= 2 * radius)].tolist(), distance[~near & (distance <= 2 * radius)].tolist(), strict=True):
+                if self.root[document] != self.root[pivot]:
+                    far = np.searchsorted(-depth, radius - away, "right")
+                    start, room = 0, 16
+                    while start < far:
+                        if self.similar(document, inner[start : min(far, start + room)])[0].any():
+                            self.connect(self.root[[document, pivot]])
+                            break
+                        start, room = start + room, 2 * room
+            members = members[~near]
+        return members
+
     def join(self, members: np.ndarray) -> None:
         """Connect all documents of ``members`` that are similar enough."""
+        members = self.gather(members)
         if len(members) > LEAF_DOCUMENTS:
             pivot, near, from_pivots = members[0], np.ones(len(members)), []
             for _ in range(PIVOTS):
@@ -179,8 +218,10 @@ def _join_regions(percent: int):
     return join
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within each ``region`` of ``members`` (region, doc_id)."""
+    marks = texts.sparkSession.sparkContext.broadcast(_marked(members))
+    sets = texts.mapInArrow(tidy(_sets(words, marks)), "doc_id long, shingles array<long>")
     placed = members.join(sets, "doc_id").select("region", "doc_id", "shingles").repartition("region").sortWithinPartitions("region", "doc_id")
     return placed.mapInArrow(tidy(_join_regions(percent)), "a long, b long")
 
@@ -216,42 +257,36 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     left_out = F.sum("n").over(fewest) <= F.floor(F.col("spare") * (0.9 * percent / (100 + percent)))
     members = meetings.withColumn("left_out", left_out).where("not left_out").select("region", "doc_id").checkpoint()
     members = members.join(members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region").select("region", "doc_id").checkpoint()
-    marks = documents.sparkSession.sparkContext.broadcast(_marked(members))
-    sets = texts.mapInArrow(tidy(_sets(words, marks)), "doc_id long, shingles array<long>")
-
-    sizes = members.join(signed.select("doc_id", "n_shingles"), "doc_id")
-    large = sizes.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).alias("parts")).where("parts > 1").checkpoint()
-    if large.isEmpty():
-        components = connected_components(_links(members, sets, percent))
-    else:
-        components = _join_in_parts(members, large, sizes, sets, percent)
+    components = _join_in_parts(texts, members, signed.select("doc_id", "n_shingles"), words, percent)
 
     named = signed.join(groups, same, "left").join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
 
-def _join_in_parts(members: DataFrame, large: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components where some regions are too large for one task.
+def _join_in_parts(texts: DataFrame, members: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components over the links of all regions, none of which has to fit in one task.
 
-    Such a region is first joined in parts that each also hold its pivot. What
-    is then connected with the pivot needs no comparison among itself; all
-    others of the region are compared with the whole region, part by part.
+    Each region is joined in parts of about ``REGION_SHINGLES`` that each also hold its
+    pivot; most regions are one part. Of a region in several parts, what is then
+    connected with the pivot needs no comparison among itself; all others of the
+    region are compared with the whole region, part by part.
     """
-    sets = sets.checkpoint()
-    dealt = members.join(large, "region", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+    every = lambda column: F.explode(F.sequence(F.lit(0), F.col(column) - 1))
+    sizes = members.join(sizes, "doc_id")
+    regions = sizes.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).alias("parts"))
+    dealt = sizes.join(regions, "region").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).checkpoint()
+    several = regions.where("parts > 1").checkpoint()
+    shared = several.select(every("parts").alias("part"), "region").select(F.xxhash64("region", "part").alias("region"), F.col("region").alias("doc_id"))
     own = dealt.select(F.xxhash64("region", "part").alias("region"), "doc_id")
-    pivots = large.select(F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "region")
-    shared = pivots.select(F.xxhash64("region", "part").alias("region"), F.col("region").alias("doc_id"))
-    links = _links(own.union(shared).distinct(), sets, percent).checkpoint()
+    links = _links(texts, own.union(shared).distinct().checkpoint(), words, percent).checkpoint()
     found = connected_components(links)
 
     label = lambda column: F.coalesce(column, F.col("doc_id"))
-    named = dealt.where("parts > 1").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("region", "doc_id", "part", "parts", label(F.col("component")).alias("component"))
-    main = large.select("region", F.col("region").alias("doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("region", label(F.col("component")).alias("main"))
-    rest = named.join(main, "region").where("component != main").join(sizes.select("region", "doc_id", "n_shingles"), ["region", "doc_id"]).checkpoint()
+    named = dealt.where("parts > 1").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", label(F.col("component")))
+    main = several.select("region", F.col("region").alias("doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("region", label(F.col("component")).alias("main"))
+    rest = named.join(main, "region").where("component != main").select("region", "doc_id", "n_shingles", "parts").checkpoint()
     blocks = rest.groupBy("region").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).alias("blocks"))
-    every = lambda column: F.explode(F.sequence(F.lit(0), F.col(column) - 1))
     left = rest.join(blocks, "region").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).select("region", "doc_id", "block", every("parts").alias("part"))
     right = named.join(blocks, "region").select("region", "doc_id", every("blocks").alias("block"), "part")
-    pairs = left.union(right).select(F.xxhash64("region", "block", "part").alias("region"), "doc_id").distinct()
-    return connected_components(links.union(_links(pairs, sets, percent)))
+    pairs = left.union(right).select(F.xxhash64("region", "block", "part").alias("region"), "doc_id").distinct().checkpoint()
+    return connected_components(found.toDF("a", "b").union(_links(texts, pairs, words, percent)))

@@ -67,18 +67,17 @@ def land(chances: list[float], sizes: list[int], undecided: list[int]) -> None:
     for u, chosen in zip(undecided, best, strict=True):
         chances[u] = chosen
     off = round(sum(c * sizes[u] for c, u in zip(best, undecided, strict=True)) - expected)
-    taken, left = (np.unique([s for s, c in zip(sizes, chances, strict=True) if c == x]) for x in (1, 0))
-    if not off or not len(taken) or not len(left):
-        return
-    # Exchange one taken document for one left out, where that makes up for the rest.
-    near = np.clip(np.searchsorted(left, taken - off), 0, len(left) - 1)
-    near = np.where(abs(taken - left[near] - off) <= abs(taken - left[near - 1] - off), near, near - 1)
-    gain = taken - left[near]
-    pick = int(np.argmin(abs(gain - off)))
-    if abs(gain[pick] - off) < abs(off):
-        out = next(u for u, c in enumerate(chances) if c == 1 and sizes[u] == taken[pick])
-        into = next(u for u, c in enumerate(chances) if c == 0 and sizes[u] == left[near[pick]])
-        chances[out], chances[into] = 0, 1
+    # Exchange documents taken for others left out, or for none, as long as that makes up for more of the rest.
+    while off:
+        taken, left = (np.unique([0, *(s for s, c in zip(sizes, chances, strict=True) if c == x)]) for x in (1, 0))
+        gain = taken[:, None] - left
+        pick = np.unravel_index(np.argmin(abs(gain - off)), gain.shape)
+        if abs(gain[pick] - off) >= abs(off):
+            break
+        for size, chosen in ((taken[pick[0]], 1), (left[pick[1]], 0)):
+            if size:
+                chances[next(u for u, c in enumerate(chances) if c == chosen and sizes[u] == size)] = 1 - chosen
+        off -= int(gain[pick])
 
 
 def _draw(seed: int):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -73,6 +74,45 @@ def test_a_region_with_distant_documents_is_split_by_pivots():
     assert region.root.tolist() == [i % 20 for i in range(200)]
 
 
+def test_many_near_copies_in_one_region_are_joined_fast():
+    draw = np.random.default_rng(3)
+    base = np.arange(100, dtype=np.uint64)
+    sets = []
+    for i in range(10_000):
+        own = base.copy()
+        own[draw.integers(0, 100, 4)] = 1000 + 4 * i + np.arange(4)
+        sets.append(np.unique(own))
+    region = jaccard_join._Region(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), 80)
+    start = time.process_time()
+    region.join(np.arange(len(sets)))
+    assert (region.root == 0).all() and time.process_time() - start < 5
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_drifting_copies_are_joined_as_by_comparing_all(seed):
+    draw = np.random.default_rng(seed)
+    sets = [np.arange(60 + 10 * (seed % 3))]
+    for i in range(250):
+        own = sets[draw.integers(0, len(sets))].copy()
+        own[draw.integers(0, len(own), draw.integers(1, 9))] = 1000 + 10 * i + draw.integers(0, 9)
+        sets.append(np.unique(own))
+    region = jaccard_join._Region(np.concatenate(sets).astype(np.uint64), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), 80)
+    region.join(np.arange(len(sets)))
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 5 * len(np.intersect1d(a, sets[j])) >= 4 * len(np.union1d(a, sets[j])):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert region.root.tolist() == label
+
+
+def test_a_small_source_with_one_huge_document_meets_its_target(spark):
+    texts = [text(4000, 1), *(text(20 + 7 * i, i) for i in range(30)), *(text(50, i) for i in range(60))]
+    rows = mix_sources(documents(spark, texts, ["a"] * 31 + ["b"] * 60)).collect()
+    own = [r for r in rows if r.doc_id < 31]
+    assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     passage = text(60, 1)
     texts = [*ODD_TEXTS, f"{text(50, 2)} {passage} {text(50, 3)}", text(80, 4), f"{text(33, 5)} {passage}", text(90, 6), f"{passage} {text(44, 7)}", text(90, 6)]
