@@ -4,10 +4,11 @@ Each stage takes the session, the documents that its predecessor kept and the
 folder of the stored tables. All but the last return documents with the same
 columns; every stage's result is stored before the next one reads it.
 
-From the second stage on, a document is one row with a doc_id of its own. Of rows
-with the same doc_id one stays: the one whose text, then other columns, sort last.
-Rows without a doc_id stay too, under a number of 2**62 or more made from their
-columns, so they rank behind all others where the first document is kept.
+From the second stage on, a document is one row with a doc_id of its own. Of rows equal
+in all columns one stays. Where different rows share a doc_id, the one whose text
+sorts last keeps it; the others, and rows without one, get a number of 2**62 or more made from their columns,
+so they rank behind all others where the first document is kept. Further columns may
+have any names, and all columns but doc_id, text and source may be missing.
 """
 
 from __future__ import annotations
@@ -26,15 +27,20 @@ from courierscope.workspace import checkpoint_root, new_work_dir
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id, and a doc_id for rows without one; usually all rows are so already."""
+    """Give every different row a doc_id of its own; usually all rows have one already."""
     if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
         return docs
     checkpoint_root(docs.sparkSession)
-    others = sorted((c for c in docs.columns if c != "doc_id"), key=lambda c: c != "text")
-    made = F.xxhash64(*others).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
-    single = named.groupBy("doc_id").agg(F.max(F.struct(*others)).alias("row"))
-    return single.select("doc_id", "row.*").select(*docs.columns).checkpoint()
+    made = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("given"), made.alias("made")).dropDuplicates(["made"])
+    keepers = rows.where("given is not null").groupBy("given").agg(F.max_by("made", F.struct("row.text", "made")).alias("made")).select("made", F.col("given").alias("kept"))
+    named = rows.join(keepers, "made", "left").select("row", F.coalesce("kept", "made").alias("id"))
+    return named.select(*(F.col("id").alias(c) if c == "doc_id" else F.col("row")[c].alias(c) for c in docs.columns)).checkpoint()
+
+
+def _beside(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join ``found`` on doc_id, with the document's own columns together in ``row``, so that no names clash."""
+    return docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(found, "doc_id", how)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,19 +60,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that stand earlier in the corpus; documents left without words go."""
     docs = with_own_ids(docs)
     shorter = remove_repeated_passages(docs, within=True).select("doc_id", F.col("text").alias("rest"))
-    rest = docs.join(shorter, "doc_id", "left")
-    changed = F.col("rest").isNotNull()
-    kept = rest.where(~changed | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
-    values = {"text": F.coalesce("rest", "text"), "n_chars": F.when(changed, F.length("rest").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))}
-    return kept.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
+    rest = _beside(docs, shorter, "left").where(F.col("rest").isNull() | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
+    values = {"text": F.coalesce("rest", "row.text")}
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.coalesce(F.length("rest").cast(docs.schema["n_chars"].dataType), "row.n_chars")
+    return rest.select(*(values.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources needs it."""
     docs = with_own_ids(docs)
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = _beside(docs, copies, "inner").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
