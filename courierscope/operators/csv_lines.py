@@ -40,6 +40,11 @@ REASON_FIELD_COUNT = "field_count"
 REASON_BAD_QUOTE = "bad_quote"
 
 
+def is_header(line: Column | str) -> Column:
+    """True for the header of an order export; it may start with a byte-order mark."""
+    return F.coalesce(F.regexp_replace(line, "^\ufeff", "") == F.lit(EXPECTED_HEADER), F.lit(False))
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of text (quotes removed), or NULL if it does not parse."""
     prefixed = F.concat(F.lit(","), line)
@@ -53,17 +58,18 @@ def split_fields(line: Column) -> Column:
     return F.when(prefixed.rlike(_VALID_LINE), unquoted)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict.
+def classify_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+    """Every line with its verdict; ``first_lines`` spares a pass over all lines to find the headers.
 
     Columns: ``file_name``, ``line_no``, ``line``, ``kind`` (``header``,
     ``blank``, ``order`` or a quarantine reason) and ``fields``.
     """
     verdicts = (
-        lines.filter(F.col("line_no") == 1)
+        (lines if first_lines is None else first_lines)
+        .filter(F.col("line_no") == 1)
         .select(
             "file_name",
-            (F.regexp_replace("line", "^﻿", "") == F.lit(EXPECTED_HEADER)).alias("accepted"),
+            is_header("line").alias("accepted"),
         )
         .dropDuplicates(["file_name"])
     )

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierscope.columns import CLEAN_SCHEMA, EXTERNAL_NAMES, ORDER_COLUMNS, RAW_SCHEMA, to_external_names, to_internal_names
-from courierscope.functions.text import normalize_missing
-from pyspark.sql import types as T
+from courierscope.columns import CLEAN_SCHEMA, ORDER_COLUMNS, to_external_names
+from courierscope.operators import csv_lines
+from courierscope.sources.csv_records import read_csv_records
 
 _DIALECT = {
     "header": "true",
@@ -25,21 +25,23 @@ _DIALECT = {
 }
 
 
-def _external(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(EXTERNAL_NAMES[f.name], f.dataType) for f in schema.fields])
+def read_csv_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the exports at ``path`` with its verdict, as ``csv_lines.classify_lines`` gives it."""
+    return csv_lines.classify_lines(*read_csv_records(spark, path))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw export as text in internal names; missing tokens become NULL."""
-    df = (
-        spark.read.options(**_DIALECT)
-        .option("enforceSchema", "false")
-        .option("multiLine", "true")
-        .schema(_external(RAW_SCHEMA))
-        .csv(path)
-    )
-    df = to_internal_names(df)
-    return df.select([normalize_missing(c).alias(c) for c in ORDER_COLUMNS])
+    """Read raw exports as text in internal names; missing tokens become NULL.
+
+    One large file is read by many tasks, also where quoted cells hold line breaks.
+    A file with another header fails; records that aren't orders are left out
+    (``csv_lines.quarantine`` lists those of ``read_csv_orders``).
+    """
+    records, first_lines = read_csv_records(spark, path)
+    other = first_lines.where(~csv_lines.is_header("line")).select("file_name").first()
+    if other:
+        raise ValueError(f"{other.file_name} does not start with the header of an order export")
+    return csv_lines.order_rows(csv_lines.classify_lines(records, first_lines)).select(ORDER_COLUMNS)
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
@@ -60,15 +62,11 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean CSV export with the clean schema, failing on a wrong header."""
-    df = (
-        spark.read.options(**_DIALECT)
-        .option("enforceSchema", "false")
-        .option("multiLine", "true")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .schema(_external(CLEAN_SCHEMA))
-        .csv(path)
-    )
-    return to_internal_names(df)
+    """Read a clean CSV export with the clean schema, failing on a wrong header or an unreadable record."""
+    records, first_lines = read_csv_records(spark, path)
+    other = first_lines.where(~csv_lines.is_header("line")).select("file_name").first()
+    if other:
+        raise ValueError(f"{other.file_name} does not start with the header of an order export")
+    options = _DIALECT | {"header": "false", "multiLine": "true", "nullValue": "", "emptyValue": "", "mode": "FAILFAST"}
+    order = F.from_csv("line", CLEAN_SCHEMA.simpleString()[7:-1].replace(":", " "), options)
+    return records.where("line_no > 1").select(order.alias("order")).select("order.*")
