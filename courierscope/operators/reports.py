@@ -143,26 +143,80 @@ def weather_traffic_matrix(cells: DataFrame) -> DataFrame:
     return wide.select("weather", "Low", "Medium", "High", "Jam", "null").orderBy(F.col("weather").asc_nulls_first())
 
 
-def batch_report(clean: DataFrame, k: int = 20) -> DataFrame:
-    """The batch report as one row: total and five breakdowns as arrays of structs.
+_REPORT_KEYS = ["traffic", "weather", "city", "courier_id"]
+# Groups of the batch report: bits of grouping_id follow the keys, and a set bit means "not grouped by".
+_REPORT_GROUPS = {"traffic": 0b0111, "weather": 0b1011, "city": 0b1101, "heat": 0b0011, "courier": 0b1110, "total": 0b1111}
+
 
-    One grouping-sets aggregate scans the clean table once for all sections;
-    ``grouping_id`` tells a real NULL group from a subtotal. The per-courier
-    section is cut to the top ``k`` by a top-k before anything is collected,
-    so no array grows with the number of couriers. Arrays are sorted inside
-    the row: breakdowns by mean descending then group ascending with NULL
-    first, the heatmap by traffic then weather, couriers by rank.
+def report_sums(clean: DataFrame) -> DataFrame:
+    """What the batch report needs to know of ``clean``, as counts and sums per group.
+
+    One grouping-sets aggregate scans the table once for all sections; ``gid`` tells a
+    real NULL group from a subtotal. Sums of several tables add up to those of all
+    their rows (``add_sums``), so a report can follow a growing table
+    without reading it again.
     """
-    keys = ["traffic", "weather", "city", "courier_id"]
     sets = [["traffic"], ["weather"], ["city"], ["traffic", "weather"], ["courier_id"], []]
-    grouped = clean.groupingSets(sets, *keys).agg(
+    return clean.groupingSets(sets, *_REPORT_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
-        round_half_up(F.avg("time_taken_min")).alias("t"),
-        round_half_up(F.avg("courier_rating")).alias("r"),
-        F.grouping_id(*keys).alias("gid"),
+        F.sum("time_taken_min").alias("time_sum"),
+        F.count("time_taken_min").alias("timed"),
+        F.sum("courier_rating").alias("rating_sum"),
+        F.count("courier_rating").alias("rated"),
+        F.grouping_id(*_REPORT_KEYS).cast("int").alias("gid"),
+    )
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """One row per group of the sums of several tables."""
+    return sums.groupBy("gid", *_REPORT_KEYS).agg(*[F.sum(c).alias(c) for c in ("n", "time_sum", "timed", "rating_sum", "rated")])
+
+
+def report_changes(sums: DataFrame, added: Column) -> DataFrame:
+    """Orders and mean delivery time of every report group, without and with the sums that are ``added``.
+
+    ``section`` is ``total``, ``traffic``, ``weather``, ``city``, ``courier`` or ``traffic_weather``;
+    ``level`` and ``level_2`` name the group.
+    """
+    none = sums.sparkSession.range(1).select(F.lit(_REPORT_GROUPS["total"]).alias("gid"), F.lit(0).cast("long").alias("n"), F.lit(False).alias("late"))
+    rows = sums.withColumn("late", added).unionByName(none, allowMissingColumns=True)
+    before = lambda c: F.sum(F.when(~F.col("late"), F.col(c)))
+    groups = rows.groupBy("gid", *_REPORT_KEYS).agg(
+        F.coalesce(before("n"), F.lit(0)).alias("orders_before"),
+        F.sum("n").alias("orders_after"),
+        round_half_up(F.try_divide(before("time_sum"), before("timed"))).alias("avg_before"),
+        round_half_up(F.try_divide(F.sum("time_sum"), F.sum("timed"))).alias("avg_after"),
+    )
+    named = {"total": (), "traffic": ("traffic",), "weather": ("weather",), "city": ("city",), "courier": ("courier_id",), "heat": ("traffic", "weather")}
+    place = F
+    for name, keys in named.items():
+        levels = [F.col(c) for c in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        section = F.lit("traffic_weather" if name == "heat" else name).alias("section")
+        place = place.when(F.col("gid") == _REPORT_GROUPS[name], F.struct(section, levels[0].alias("level"), levels[1].alias("level_2")))
+    return groups.select(place.alias("at"), "*").select("at.*", "orders_before", "orders_after", "avg_before", "avg_after")
+
+
+def batch_report(clean: DataFrame, k: int = 20) -> DataFrame:
+    """The batch report of the clean orders, as ``report_of_sums`` gives it."""
+    return report_of_sums(report_sums(clean), k)
+
+
+def report_of_sums(sums: DataFrame, k: int = 20) -> DataFrame:
+    """The batch report as one row: total and five breakdowns as arrays of structs.
+
+    ``sums`` has one row per group. The per-courier section is cut to the top ``k`` by
+    a top-k before anything is collected, so no array grows with the number of
+    couriers. Arrays are sorted inside the row: breakdowns by mean descending then
+    group ascending with NULL first, the heatmap by traffic then weather, couriers by rank.
+    """
+    gid = _REPORT_GROUPS
+    grouped = sums.select(
+        *_REPORT_KEYS,
+        "n",
+        round_half_up(F.try_divide("time_sum", "timed")).alias("t"),
+        round_half_up(F.try_divide("rating_sum", "rated")).alias("r"),
+        "gid",
     )
-    # grouping_id bits follow ``keys``: a set bit means "not grouped by".
-    gid = {"traffic": 0b0111, "weather": 0b1011, "city": 0b1101, "heat": 0b0011, "courier": 0b1110, "total": 0b1111}
     small = grouped.filter(F.col("gid") != gid["courier"])
     stats = grouped.filter(F.col("gid") == gid["courier"]).select(
         "courier_id",

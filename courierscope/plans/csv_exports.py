@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierscope.columns import ORDER_COLUMNS
@@ -44,26 +41,51 @@ def clean_orders_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return run_cleaning(spark, rows, new_work_dir(spark, "clean_orders_from_csv")).clean
 
 
+def _digest_columns() -> list[Column]:
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in ORDER_COLUMNS])
+    return [F.xxhash64(nulls, *ORDER_COLUMNS).alias("digest_a"), F.xxhash64(*ORDER_COLUMNS, nulls).alias("digest_b")]
+
+
+def _digests(orders: DataFrame) -> DataFrame:
+    """128 bits that stand for each order; hashes pass over NULLs, so which cells are NULL is hashed as well."""
+    return orders.select(*_digest_columns())
+
+
 def merge_orders(spark: SparkSession, place: str, new: DataFrame) -> DataFrame:
     """Add clean orders to the clean table at ``place`` and rebuild its report.
 
-    Stored rows stay as they are; a new row that equals one in all columns is
-    not added again. The merged table becomes the newest version at ``place``,
-    and the report document at ``place``/report is replaced. A small delivery of
-    new orders is sent to the stored ones, so the large table isn't shuffled.
+    Stored rows stay as they are and are not read again: digests kept for each part of the table
+    tell which new rows it has already, and sums kept for each part give the report. Only rows
+    that differ from all others in some column are written, as a part of their own. The
+    table before the merge stays readable (``tables.read_newest`` with ``back=1``).
     """
-    stored = tables.read_newest(spark, place)
-    other = new.select([F.col(c).alias(f"new_{c}") for c in ORDER_COLUMNS])
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in ORDER_COLUMNS])
-    known = stored.join(broadcast_if_small(other), same, "left_semi")
-    added = new.select(ORDER_COLUMNS).subtract(known.select(ORDER_COLUMNS))
-    merged = spark.read.parquet(tables.write_version(stored.select(ORDER_COLUMNS).union(added), place))
-    documents.write_document(reports.batch_report(merged), f"{place.rstrip('/')}/report")
-    return merged
+    parts = tables.version_parts(spark, place)
+    stored = tables.read_summaries(spark, place, parts, "digests", _digests)
+    both = ["digest_a", "digest_b"]
+    rows = new.select(ORDER_COLUMNS)
+    named = rows.select(F.struct(*ORDER_COLUMNS).alias("order"), *_digest_columns())
+    known = stored.join(broadcast_if_small(named.select(both)), both, "left_semi").select(both).distinct()
+    tables.add_part(named.join(known, both, "left_anti").dropDuplicates(both).select("order.*"), place)
+    sums = tables.read_summaries(spark, place, tables.version_parts(spark, place), "report_sums", reports.report_sums)
+    documents.write_document(reports.report_of_sums(reports.add_sums(sums)), f"{place.rstrip('/')}/report")
+    return tables.read_newest(spark, place).select(ORDER_COLUMNS)
+
+
+def _merged_exports(spark: SparkSession, folder: str) -> str:
+    place = new_work_dir(spark, "order_table")
+    run_cleaning(spark, tables.read_raw_orders(spark, folder), place)
+    merge_orders(spark, place, clean_orders_from_csv_files(spark, folder))
+    return place
 
 
 def merge_new_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean table with the orders of newly exported CSV files merged in."""
-    place = new_work_dir(spark, "order_table")
-    run_cleaning(spark, tables.read_raw_orders(spark, folder), place)
-    return merge_orders(spark, place, clean_orders_from_csv_files(spark, folder))
+    return tables.read_newest(spark, _merged_exports(spark, folder)).select(ORDER_COLUMNS)
+
+
+def report_changes_after_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and delivery times of every report group before and after new CSV files are merged in."""
+    place = _merged_exports(spark, folder)
+    parts = tables.version_parts(spark, place)
+    sums = tables.read_summaries(spark, place, parts, "report_sums", reports.report_sums)
+    return reports.report_changes(sums, F.col("part") != parts[0])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courierscope.columns import CLEAN_SCHEMA, ORDER_COLUMNS
-from courierscope.operators import messages
+from courierscope.operators import messages, reports
 from courierscope.operators.forecast import predict_latest
 from courierscope.plans import csv_exports, orders, streams
 from courierscope.sources import tables, topic
@@ -87,6 +87,40 @@ def test_merging_again_or_nothing_changes_nothing(spark, small_dir):
     assert spark.read.json(f"{place}/report").count() == 1
 
 
+def test_a_merge_writes_new_rows_only_and_keeps_the_table_before_it(spark, small_dir):
+    place = new_work_dir(spark, "merge_test")
+    clean = orders.clean_delivery_orders(spark, small_dir)
+    stored, new = clean.filter("courier_age < 30"), clean.filter("courier_age >= 25")
+    # Orders made up to differ from a stored one only in where the missing cell is.
+    one = stored.limit(1).withColumns({"time_ordered": F.lit("9:00"), "time_picked": F.lit(None).cast("string")})
+    other = one.withColumns({"time_ordered": F.lit(None).cast("string"), "time_picked": F.lit("9:00")})
+    tables.write_version(stored.union(one), place)
+    csv_exports.merge_orders(spark, place, new.union(new).union(one).union(other))
+    parts = tables.version_parts(spark, place)
+    added = spark.read.parquet(f"{place}/data/{parts[1]}")
+    assert len(parts) == 2 and added.count() == clean.filter("courier_age >= 30").count() + 1
+    assert tables.read_newest(spark, place, back=1).count() == stored.count() + 1
+    report = spark.read.schema(reports.REPORT_SCHEMA).json(f"{place}/report").first()
+    assert report == reports.batch_report(tables.read_newest(spark, place)).select(report.__fields__).first()
+
+
+def test_report_changes_equal_reports_before_and_after(spark, folder):
+    before, merged = orders.clean_delivery_orders(spark, folder), csv_exports.merge_new_exports(spark, folder)
+    found = csv_exports.report_changes_after_merge(spark, folder)
+    assert found.columns == ["section", "level", "level_2", "orders_before", "orders_after", "avg_before", "avg_after"]
+    rows = {tuple(r[:3]): r[3:] for r in found.collect()}
+    expected = {}
+    for section, keys in {"total": [], "traffic": ["traffic"], "weather": ["weather"], "city": ["city"], "courier": ["courier_id"], "traffic_weather": ["traffic", "weather"]}.items():
+        for i, table in enumerate((before, merged)):
+            for r in table.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("time_taken_min").alias("t")).collect():
+                place = (section, *r[: len(keys)], *[None] * (2 - len(keys)))
+                expected.setdefault(place, [0, 0, None, None])[i] = r["n"]
+                expected[place][2 + i] = r["t"]
+    assert rows.keys() == expected.keys()
+    for place, (n, m, t, u) in expected.items():
+        assert rows[place][:2] == (n, m) and close(rows[place][2], t) and close(rows[place][3], u)
+
+
 @pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
 def test_predictions_beat_the_mean_per_traffic(spark, request, scale):
     clean = orders.clean_delivery_orders(spark, request.getfixturevalue(scale)).filter("order_date is not null")
