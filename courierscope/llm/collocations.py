@@ -34,13 +34,13 @@ _WORD = np.uint64((1 << WORD_BITS) - 1)
 #: Bits that tell which runs may be frequent: eight megabytes at any size.
 MARKS = 1 << 26
 #: Word runs that a task collects before it writes them as a filter.
-FILTER_RUNS = 4_000_000
+FILTER_RUNS = 1_000_000
 #: Words of the corpus for each part of the filters.
 PART_WORDS = 1 << 20
 #: Tasks that rank the phrases of one language.
 SHARES = 64
 #: Texts are worked on in slices of about this many bytes, so that repeated words meet.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _QUOTIENT = 16
 
 

@@ -49,7 +49,7 @@ def corpus() -> list[tuple[str | None, str | None]]:
     return rows + [(t, "en") for t in ODD_TEXTS]
 
 
-@pytest.mark.parametrize(("filter_runs", "part_words"), [(4_000_000, 1 << 20), (500, 1 << 10)])
+@pytest.mark.parametrize(("filter_runs", "part_words"), [(1_000_000, 1 << 20), (500, 1 << 10)])
 def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, filter_runs, part_words):
     monkeypatch.setattr(collocations, "FILTER_RUNS", filter_runs)
     monkeypatch.setattr(collocations, "PART_WORDS", part_words)
