@@ -32,6 +32,9 @@ LEVELS, MONOTONOUS = 1024, 256
 #: Bits of a filter, bits that a window sets, and windows that fill a filter.
 FILTER_BITS, WINDOW_BITS, FILTER_WINDOWS = 2048, 5, 160
 
+#: Rows whose texts are worked on together.
+ROWS = 500
+
 _SHARES = np.round([n * np.log2(max(n, 1)) * (1 << 20) for n in range(WINDOW + 1)]).astype(np.int64)
 _GAINS = np.diff(_SHARES)
 
@@ -126,7 +129,7 @@ def _add_fingerprints(columns: list[str], ranks: list[int]):
     order = np.array(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, ROWS) for b in batches for start in range(0, b.num_rows, ROWS)):
             # Texts that stand in several columns or rows are worked on once.
             every = pa.concat_arrays([pc.fill_null(batch[c], "").cast(pa.large_string()) for c in columns]).dictionary_encode()
             found: list[bytes] = []
