@@ -3,6 +3,8 @@
     python -m courierscope list
     python -m courierscope run time_by_traffic --tables /data/tables
     python -m courierscope clean --tables /data/tables --clean /data/clean_orders
+    python -m courierscope clean --csv /data/export.csv --clean /data/clean_orders --csv-out /data/clean_csv
+    python -m courierscope publish --clean /data/clean_orders --brokers broker:9092 --topic orders
     python -m courierscope report time_by_traffic --clean /data/clean_orders
     python -m courierscope stream --brokers broker:9092 --topic orders --kpis /data/kpis
     python -m courierscope snapshot --kpis /data/kpis
@@ -22,8 +24,9 @@ import sys
 from collections.abc import Callable
 
 from courierscope.plans import csv_exports, dashboard, messages, orders, streams
-from courierscope.sources import tables, topic
+from courierscope.sources import csv_files, tables, topic
 from courierscope.streaming import kpi_stream
+from courierscope.workspace import new_work_dir
 
 _JOB_MODULES = (orders, messages, csv_exports, dashboard, streams)
 
@@ -48,8 +51,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="job name, as printed by 'list'")
     run.add_argument("--tables", required=True, help="folder holding the stored Parquet tables")
     clean = sub.add_parser("clean", help="clean the raw orders into a stored table")
-    clean.add_argument("--tables", required=True, help="folder holding the stored Parquet tables")
+    export = clean.add_mutually_exclusive_group(required=True)
+    export.add_argument("--tables", help="folder holding the stored Parquet tables")
+    export.add_argument("--csv", help="exported CSV file, or a folder of them")
     clean.add_argument("--clean", required=True, help="where the clean orders are kept")
+    clean.add_argument("--csv-out", help="also write the clean orders as CSV files to this folder, replacing older ones")
+    publish = sub.add_parser("publish", help="publish clean orders that 'clean' has stored, oldest first")
+    publish.add_argument("--clean", required=True, help="where the clean orders are kept")
+    target = publish.add_mutually_exclusive_group(required=True)
+    target.add_argument("--brokers", help="Kafka brokers, with --topic")
+    target.add_argument("--files", help="folder for text files of messages, replacing older ones")
+    publish.add_argument("--topic", default="orders", help="Kafka topic of the orders")
     report = sub.add_parser("report", help="report on clean orders that 'clean' has stored")
     report.add_argument("job", choices=sorted(orders.CLEAN_REPORTS))
     report.add_argument("--clean", required=True, help="where the clean orders are kept")
@@ -62,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--brokers", help="Kafka brokers, with --topic")
     source.add_argument("--files", help="folder where Parquet files of topic records arrive")
     stream.add_argument("--topic", default="orders", help="Kafka topic of the orders")
+    stream.add_argument("--starting", default="earliest", choices=["earliest", "latest"], help="where a first run starts on a Kafka topic")
     stream.add_argument("--kpis", required=True, help="folder for snapshots, history and the checkpoint")
     stream.add_argument("--trigger", default=kpi_stream.DEFAULT_TRIGGER, help="time between micro-batches")
     stream.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
@@ -72,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_stream(spark, args: argparse.Namespace) -> None:
     if args.brokers:
-        options = {"kafka.bootstrap.servers": args.brokers, "subscribe": args.topic, "startingOffsets": "earliest"}
+        options = {"kafka.bootstrap.servers": args.brokers, "subscribe": args.topic, "startingOffsets": args.starting}
         records = topic.read_order_stream(spark, "kafka", options=options)
     else:
         records = topic.read_order_stream(spark, "parquet", args.files)
@@ -80,6 +93,29 @@ def _run_stream(spark, args: argparse.Namespace) -> None:
     kpi_stream.start_kpi_stream(records, job, f"{job.out_dir}/checkpoint", args.trigger, args.available_now).awaitTermination()
 
 
+def _run_clean(spark, args: argparse.Namespace) -> None:
+    if args.csv:
+        # Cleaning takes several passes, so the files are parsed only once.
+        parsed = new_work_dir(spark, "parsed_csv")
+        tables.write_table(csv_files.read_raw_csv(spark, args.csv), parsed)
+        raw = spark.read.parquet(parsed)
+    else:
+        raw = tables.read_raw_orders(spark, args.tables)
+    plan = orders.run_cleaning(spark, raw, args.clean)
+    for _, step, rows_after, rows_removed in plan.funnel():
+        print(f"{step:16s} {rows_after:12d} rows, {rows_removed} removed")
+    if args.csv_out:
+        csv_files.write_clean_csv(plan.clean, args.csv_out)
+
+
+def _run_publish(spark, args: argparse.Namespace) -> None:
+    clean = tables.read_newest(spark, args.clean)
+    if args.brokers:
+        messages.publish_clean_orders(clean, "kafka", args.topic, {"kafka.bootstrap.servers": args.brokers})
+    else:
+        messages.publish_clean_orders(clean, "text", args.files)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     named = jobs()
@@ -100,9 +136,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "snapshot":
         kpi_stream.newest_snapshot(spark, args.kpis).show(truncate=False)
         return 0
-    if args.command == "clean":
-        for _, step, rows_after, rows_removed in orders.run_cleaning(spark, tables.read_raw_orders(spark, args.tables), args.clean).funnel():
-            print(f"{step:16s} {rows_after:12d} rows, {rows_removed} removed")
+    if args.command in ("clean", "publish"):
+        (_run_clean if args.command == "clean" else _run_publish)(spark, args)
         return 0
     if args.command == "report":
         result = orders.CLEAN_REPORTS[args.job](tables.read_newest(spark, args.clean))

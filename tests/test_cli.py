@@ -4,8 +4,9 @@ import os
 import tempfile
 
 from courierscope.__main__ import jobs, main
-from courierscope.plans.orders import time_by_traffic
-from courierscope.sources.tables import read_table
+from courierscope.plans.orders import clean_delivery_orders, time_by_traffic
+from courierscope.sources import csv_files
+from courierscope.sources.tables import read_newest, read_table
 from courierscope.streaming.kpi_stream import newest_snapshot
 
 
@@ -34,6 +35,18 @@ def test_reports_read_the_stored_clean_orders(spark, small_dir, capsys):
     assert sorted(map(repr, spark.read.parquet(out).collect())) == sorted(map(repr, time_by_traffic(spark, small_dir).collect()))
 
 
+def test_from_an_exported_file_to_clean_csv_and_messages(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="cli-")
+    export, clean, out, sent = (os.path.join(base, name) for name in ("export", "clean", "csv", "messages"))
+    csv_files.write_clean_csv(read_table(spark, small_dir, "delivery_raw"), export)
+    assert main(["clean", "--csv", export, "--clean", clean, "--csv-out", out]) == 0
+    expected = clean_delivery_orders(spark, small_dir)
+    assert read_newest(spark, clean).exceptAll(expected).isEmpty()
+    assert csv_files.read_clean_csv(spark, out).count() == expected.count()
+    assert main(["publish", "--clean", clean, "--files", sent]) == 0
+    assert spark.read.text(sent).count() == expected.count()
+
+
 def test_stream_and_its_newest_snapshot(spark, small_dir, capfd):
     base = tempfile.mkdtemp(prefix="cli-")
     arrived, kpis = os.path.join(base, "topic"), os.path.join(base, "kpis")
