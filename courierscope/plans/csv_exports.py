@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierscope.columns import ORDER_COLUMNS
+from courierscope.columns import ORDER_COLUMNS, TOPIC_SCHEMA
 from courierscope.operators import csv_lines, reports
 from courierscope.operators.lookups import broadcast_if_small
 from courierscope.plans.orders import run_cleaning
-from courierscope.sources import documents, tables
+from courierscope.sources import documents, publishing, tables
 from courierscope.workspace import new_work_dir
 
 
@@ -89,3 +89,23 @@ def report_changes_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     parts = tables.version_parts(spark, place)
     sums = tables.read_summaries(spark, place, parts, "report_sums", reports.report_sums)
     return reports.report_changes(sums, F.col("part") != parts[0])
+
+
+def publish_orders_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean orders, stopping halfway, then only those that new CSV files add.
+
+    Returns the messages found on the topic, with the run that sent them and their positions.
+    """
+    place, topic = new_work_dir(spark, "published_table"), new_work_dir(spark, "published_topic")
+    orders = run_cleaning(spark, tables.read_raw_orders(spark, folder), place).clean.count()
+    size = min(publishing.RANGE, orders // 4 + 1)
+    send = publishing.to_files("orders", topic)
+    publishing.publish_new_orders(spark, place, "orders", send, size, max_ranges=max(1, orders // size // 2))
+    publishing.publish_new_orders(spark, place, "orders", send, size)
+    merge_orders(spark, place, clean_orders_from_csv_files(spark, folder))
+    publishing.publish_new_orders(spark, place, "orders", send, size)
+    found = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(topic)
+    runs = publishing.read_ledger(spark, place, "orders").groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    messages = found.select((F.col("offset") + 1).alias("seq"), F.col("value").cast("string").alias("value"))
+    # There are two runs.
+    return messages.join(F.broadcast(runs), F.col("seq").between(F.col("first"), F.col("last"))).select("run", "seq", "value")

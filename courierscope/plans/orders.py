@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courierscope.columns import CLEAN_SCHEMA, NUMERIC_COLUMNS, ORDER_COLUMNS
 from courierscope.functions.measures import round_half_up
 from courierscope.functions.text import is_missing, parse_day_month_year, to_number
-from courierscope.operators import cleaning, forecast, ordering, reports, stats
+from courierscope.operators import cleaning, consistency, courier_days, forecast, ordering, reports, stats
 from courierscope.sources import csv_files, documents, tables
 from courierscope.workspace import new_work_dir
 
@@ -344,3 +344,24 @@ def trip_speed_report(spark: SparkSession, folder: str) -> DataFrame:
 def predict_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery times of the latest two weeks' orders, predicted from all earlier orders."""
     return forecast.predict_latest(_stored_clean(spark, folder))
+
+
+def returning_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers of one month who also deliver in another, from stored daily sketches."""
+    place = new_work_dir(spark, "clean_orders")
+    run_cleaning(spark, _raw(spark, folder), place, report=False)
+    days = tables.read_summaries(spark, place, tables.version_parts(spark, place), "courier_days", courier_days.courier_days)
+    return courier_days.returning_couriers(days)
+
+
+def conflicting_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids that stand for contradictory records, and the fields in which these differ."""
+    return consistency.conflicting_records(_stored_clean(spark, folder))
+
+
+def unify_category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table with one spelling per category; what was replaced is stored beside it."""
+    clean = _stored_clean(spark, folder)
+    listed = new_work_dir(spark, "replaced_spellings")
+    tables.write_table(consistency.spelling_replacements(clean), listed)
+    return consistency.replace_spellings(clean, spark.read.parquet(listed))

@@ -1,23 +1,25 @@
 """Streaming jobs over a stored snapshot of the order topic.
 
 Jobs whose result does not depend on batch boundaries stream the stored table
-where it lies. The KPI stream is about its batches: ranges of offsets arrive in
-a landing folder one after another, and the stream runs after each arrival from
-its checkpoint. Each job returns what its sink holds. Against a live broker the
+where it lies. The KPI stream is about its batches: it reads the stored topic by
+offsets, up to a later one in each run, and goes on from its checkpoint.
+Each job returns what its sink holds. Against a live broker the
 same start functions take ``sources.topic.read_order_stream(spark, "kafka", ...)``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from courierscope.plans.messages import publish_clean_orders
 from courierscope.plans.orders import _stored_clean
 from courierscope.sources import tables, topic
-from courierscope.streaming import batch_sums, kpi_stream, running
+from courierscope.streaming import batch_sums, distinct_totals, kpi_stream, running
 from courierscope.workspace import new_work_dir
 
 TOPIC_TABLE = "order_messages"
@@ -33,14 +35,19 @@ def _stored_stream(spark: SparkSession, folder: str) -> DataFrame:
     return topic.read_order_stream(spark, "parquet", tables.table_path(folder, f"{{{TOPIC_TABLE}}}"))
 
 
+def _run_by_offsets(spark: SparkSession, folder: str, shares: list[float], start: Callable[[DataFrame], StreamingQuery], first: str = "earliest") -> None:
+    """Start a stream over the topic once for each of ``shares``, when that share of each partition has arrived."""
+    for end in topic.offsets_after(tables.read_table(spark, folder, TOPIC_TABLE), shares):
+        offsets = {"startingOffsets": first, "endingOffsets": end}
+        start(topic.read_order_stream(spark, "stored_topic", tables.table_path(folder, TOPIC_TABLE), offsets)).awaitTermination()
+
+
 def _run_kpis(spark: SparkSession, folder: str, arrivals: int = ARRIVALS) -> str:
     """Run the KPI stream after each arrival of records; returns its output folder."""
     base = new_work_dir(spark, "kpi_stream")
     job = kpi_stream.KpiStreamJob(f"{base}/out")
-    for records in topic.offset_ranges(tables.read_table(spark, folder, TOPIC_TABLE), arrivals):
-        records.write.mode("append").parquet(f"{base}/topic")
-        stream = topic.read_order_stream(spark, "parquet", f"{base}/topic")
-        kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True).awaitTermination()
+    shares = [i / arrivals for i in range(1, arrivals + 1)]
+    _run_by_offsets(spark, folder, shares, lambda stream: kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True))
     return job.out_dir
 
 
@@ -132,3 +139,23 @@ def live_slowdown_windows(spark: SparkSession, folder: str) -> DataFrame:
     base = new_work_dir(spark, "slowdown")
     batch_sums.start_pair_windows(_stored_stream(spark, folder), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return batch_sums.slowdown_windows(spark, f"{base}/out", _stored_clean(spark, folder))
+
+
+def live_kpis_from_newest(spark: SparkSession, folder: str) -> DataFrame:
+    """Live KPIs per partition from the newest message on: half the topic is there at the start and is never read.
+
+    The stream stops once while messages still arrive, and goes on after the last one it read.
+    """
+    base = new_work_dir(spark, "kpis_from_newest")
+    job = batch_sums.PartitionKpiJob(f"{base}/out")
+    start = lambda stream: kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True)
+    _run_by_offsets(spark, folder, [0.5, 0.75, 1], start, first="latest")
+    return batch_sums.kpis_by_partition(spark, job.out_dir)
+
+
+def live_totals_without_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals since the stream began that count every order message once, even if it was sent again."""
+    base = new_work_dir(spark, "totals_without_resends")
+    start = lambda stream: distinct_totals.start_distinct_totals(stream, f"{base}/out", f"{base}/checkpoint")
+    _run_by_offsets(spark, folder, [0.5, 1], start)
+    return distinct_totals.read_distinct_totals(spark, f"{base}/out")

@@ -8,10 +8,13 @@ how topic snapshots are replayed and how the jobs are tested without a broker.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierscope.columns import TOPIC_SCHEMA
+from courierscope.sources import stored_topic
 
 
 def read_order_stream(spark: SparkSession, fmt: str, path: str | None = None, options: dict | None = None) -> DataFrame:
@@ -19,13 +22,17 @@ def read_order_stream(spark: SparkSession, fmt: str, path: str | None = None, op
 
     ``fmt`` ``kafka`` takes the usual ``kafka.bootstrap.servers``, ``subscribe``
     and ``startingOffsets`` options (a first run starts where the options say;
-    a restart resumes from its checkpoint). Any other format reads files of the
+    a restart resumes from its checkpoint). ``stored_topic`` reads Parquet files under
+    ``path`` by offsets and takes the same options. Any other format reads files of the
     topic layout under ``path``, a file per trigger when ``maxFilesPerTrigger``
     is given; ``text`` takes each line of the files as a record's value.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return reader.load()
+    if fmt == stored_topic.FORMAT:
+        spark.dataSource.register(stored_topic.StoredTopic)
+        return reader.load(path)
     if fmt == "text":
         blank = {f.name: F.lit(None).cast(f.dataType) for f in TOPIC_SCHEMA.fields}
         columns = blank | {"value": F.col("value").cast("binary")}
@@ -73,3 +80,16 @@ def offset_ranges(topic: DataFrame, ranges: int) -> list[DataFrame]:
         part = topic if low is None else topic.filter(offset >= low)
         parts.append(part if high is None else part.filter(offset < high))
     return parts
+
+
+def offsets_after(topic: DataFrame, shares: list[float]) -> list[str]:
+    """For each share of a stored topic, the offsets that end it in every partition, as ``endingOffsets`` takes them.
+
+    Offsets have no gaps, so counts per partition tell; nothing is sorted or copied.
+    """
+    held = topic.groupBy("topic", "partition").agg(F.min("offset").alias("first"), (F.max("offset") + 1 - F.min("offset")).alias("records"))
+    ends: list[dict] = [{} for _ in shares]
+    for row in held.collect():
+        for share, end in zip(shares, ends, strict=True):
+            end.setdefault(row["topic"], {})[str(row["partition"])] = row["first"] + int(row["records"] * share)
+    return [json.dumps(end) for end in ends]

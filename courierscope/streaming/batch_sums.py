@@ -20,6 +20,7 @@ from courierscope.streaming.kpi_stream import KpiStreamJob
 from courierscope.streaming.running import WINDOW, timed_fields
 
 DATE_SUMS = "order_date date, orders long, time_sum double, time_count long"
+PARTITION_SUMS = "topic string, partition int, first_offset long, last_offset long, orders long, time_sum double, time_count long"
 PAIR_SUMS = "w struct<start:timestamp,end:timestamp>, traffic string, weather string, orders long, time_sum double"
 
 
@@ -47,6 +48,32 @@ def time_by_date(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+class PartitionKpiJob(KpiStreamJob):
+    """The KPI stream's handler, which also stores what it read of each partition of the topic."""
+
+    def write_outputs(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_outputs(batch, batch_id)
+        times = timed_fields(batch, ["time_taken_min"], keep=["topic", "partition", "offset"])
+        sums = times.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("time_taken_min").alias("time_sum"),
+            F.count("time_taken_min").alias("time_count"),
+        )
+        write_table(sums, f"{self.out_dir}/partitions/batch_id={batch_id}")
+
+
+def kpis_by_partition(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Offsets read, orders and rounded mean delivery time per partition over all batches of a ``PartitionKpiJob``."""
+    return _read_sums(spark, f"{out_dir.rstrip('/')}/partitions", PARTITION_SUMS).groupBy("topic", "partition").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum("orders").alias("total_orders"),
+        round_half_up(F.sum("time_sum") / F.sum("time_count")).alias("avg_delivery_time"),
+    )
+
+
 def start_pair_windows(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Timed orders per ten-minute window of message time, traffic and weather, stored per micro-batch."""
 

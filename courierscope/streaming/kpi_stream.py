@@ -27,14 +27,21 @@ DEFAULT_TRIGGER = "10 seconds"
 def batch_snapshot(decoded: DataFrame, batch_id: int) -> DataFrame:
     """One snapshot row for a batch of decoded orders (``city``, ``traffic``, ``time_taken_min``).
 
-    One grouped aggregate over (city, traffic) reads the batch once; the
-    totals and both breakdowns are rolled up from its few rows. Breakdowns are
-    ordered by count descending, then group ascending with NULL first. An
-    empty batch gives count 0, a NULL mean and empty arrays.
+    One grouped aggregate over (city, traffic) reads the batch once; all else comes from its few rows.
     """
     cells = decoded.groupBy("city", "traffic").agg(
         F.count(F.lit(1)).alias("n"), F.sum("time_taken_min").alias("t"), F.count("time_taken_min").alias("tn")
     )
+    totals = snapshot_of_cells(cells)
+    return totals.select(F.lit(batch_id).cast("long").alias("batch_id"), *totals.columns)
+
+
+def snapshot_of_cells(cells: DataFrame) -> DataFrame:
+    """Totals and breakdowns of orders counted in ``n``, with time sums ``t`` over ``tn`` times, per ``city`` and ``traffic``.
+
+    Breakdowns are ordered by count descending, then group ascending with NULL first.
+    Without any orders the count is 0, the mean NULL and the arrays empty.
+    """
     by_city = cells.groupBy("city").agg(F.sum("n").alias("n")).select(
         F.lit("city").alias("section"), "city", F.col("n")
     )
@@ -55,7 +62,6 @@ def batch_snapshot(decoded: DataFrame, batch_id: int) -> DataFrame:
     city_rows = F.col("section") == "city"
     traffic_rows = F.col("section") == "traffic"
     return rows.agg(
-        F.lit(batch_id).cast("long").alias("batch_id"),
         F.coalesce(F.sum(F.when(city_rows, F.col("n"))), F.lit(0)).cast("long").alias("total_orders"),
         round_half_up(F.sum(F.when(traffic_rows, F.col("t"))) / F.sum(F.when(traffic_rows, F.col("tn")))).alias(
             "avg_delivery_time"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -78,12 +80,12 @@ def start_windowed_kpis(
     return writer.start()
 
 
-def timed_fields(topic: DataFrame, fields: list[str]) -> DataFrame:
-    """``timestamp`` and the decoded ``fields`` of each record, parsing only those."""
+def timed_fields(topic: DataFrame, fields: list[str], keep: Sequence[Column | str] = ("timestamp",)) -> DataFrame:
+    """The columns ``keep`` and the decoded ``fields`` of each record, parsing only those."""
     wanted = {EXTERNAL_NAMES[f]: f for f in fields}
     schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in wanted])
-    decoded = topic.select("timestamp", decode_json("value", schema).alias("m"))
-    return decoded.select("timestamp", *[F.col("m").getField(name).alias(f) for name, f in wanted.items()])
+    decoded = topic.select(*keep, decode_json("value", schema).alias("m"))
+    return decoded.select(*decoded.columns[:-1], *[F.col("m").getField(name).alias(f) for name, f in wanted.items()])
 
 
 def timed_times(topic: DataFrame) -> DataFrame:
