@@ -9,6 +9,7 @@ cosine in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,29 +21,44 @@ from courierscope.llm.arrays import list_column, mix, whole_groups
 from courierscope.llm.components import connected_components, local_roots
 from courierscope.workspace import checkpoint_root
 
-#: With these a pair at cosine 0.95 is missed by every table in about one case of 4,000; closer pairs far less often.
-TABLES, DIRECTIONS, WIDTH = 32, 8, 1.5
+#: Width of the steps, and the directions of a table for ``FEW`` vectors; each doubling adds a direction.
+WIDTH, DIRECTIONS, FEW = 1.5, 8, 500
+#: Share of the pairs just at the wanted cosine that no table puts in one cell; closer pairs are missed far less often.
+MISSED = 1 / 4000
 #: Vectors of one cell or component that a task compares at once; larger ones are compared block by block.
 BLOCK = 2048
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each table: the cell that holds the vector."""
-    for batch in batches:
-        values, offsets = list_column(batch["embedding"])
-        sizes = np.diff(offsets)
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            vectors = values[offsets[rows][:, None] + np.arange(size)].astype(np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            draw = np.random.default_rng([size, 3])
-            directions, shifts = draw.standard_normal((size, TABLES * DIRECTIONS)), draw.uniform(0, WIDTH, TABLES * DIRECTIONS)
-            steps = np.floor((vectors @ directions + shifts) / WIDTH).astype(np.int64).view(np.uint64).reshape(len(rows), TABLES, DIRECTIONS)
-            cell = np.full((len(rows), TABLES), size, np.uint64) * np.uint64(TABLES) + np.arange(TABLES, dtype=np.uint64)
-            for k in range(DIRECTIONS):
-                cell = mix(cell + steps[:, :, k])
-            ids = batch["vec_id"].to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays([pa.array(cell.ravel().view(np.int64)), pa.array(np.repeat(ids, TABLES))], names=["cell", "vec_id"])
+def layout(n: int, cosine: float) -> tuple[int, int]:
+    """Tables, and directions of each, for ``n`` vectors."""
+    directions = DIRECTIONS + max(0, math.ceil(math.log2(max(n, 1) / FEW)))
+    steps = WIDTH / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    # The probability that a direction puts two vectors of this distance on one step.
+    same = math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-(steps**2) / 2))
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-min(same**directions, 1 - 1e-12)))), directions
+
+
+def cells(tables: int, directions: int):
+    """Makes one row for each vector and table: the cell that holds the vector."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, offsets = list_column(batch["embedding"])
+            sizes = np.diff(offsets)
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                vectors = values[offsets[rows][:, None] + np.arange(size)].astype(np.float64)
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                ids = pa.array(batch["vec_id"].to_numpy()[rows])
+                for table in range(tables):
+                    draw = np.random.default_rng([size, table, 3])
+                    steps = np.floor((vectors @ draw.standard_normal((size, directions)) + draw.uniform(0, WIDTH, directions)) / WIDTH)
+                    cell = np.full(len(rows), size * tables + table, np.uint64)
+                    for step in steps.astype(np.int64).view(np.uint64).T:
+                        cell = mix(cell + step)
+                    yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), ids], names=["cell", "vec_id"])
+
+    return place
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -128,8 +144,8 @@ def near_vector_components(embeddings: DataFrame, cosine: float = 0.95) -> DataF
     groups = valid.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     vectors = groups.select(F.col("first_id").alias("vec_id"), "embedding", "copies")
 
-    cells = _in_blocks(vectors.mapInArrow(_cells, "cell long, vec_id long"), "cell").select("cell", "vec_id")
-    placed = cells.join(vectors, "vec_id").select("cell", "vec_id", "embedding").repartition("cell").sortWithinPartitions("cell")
+    found = vectors.mapInArrow(cells(*layout(vectors.count(), cosine)), "cell long, vec_id long")
+    placed = _in_blocks(found, "cell").select("cell", "vec_id").join(vectors, "vec_id").select("cell", "vec_id", "embedding").repartition("cell").sortWithinPartitions("cell")
     linked = connected_components(placed.mapInArrow(_near_in_cells(cosine), "a long, b long"))
 
     members = linked.select(F.col("node").alias("vec_id"), "component")

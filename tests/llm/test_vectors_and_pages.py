@@ -7,6 +7,7 @@ import hashlib
 import io
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courierscope.llm import near_vectors
@@ -44,6 +45,28 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in rows) == [(i, linked[i].sum(), label[i], label[i] == i) for i in range(n)]
 
 
+def test_compared_pairs_grow_slower_than_all_pairs():
+    """Four times the vectors give at most six times the pairs, and close ones still meet."""
+    draw = np.random.default_rng(8)
+
+    def cells_of(vectors: np.ndarray) -> np.ndarray:
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(vectors))), pa.array(vectors.tolist(), pa.list_(pa.float32()))], names=["vec_id", "embedding"])
+        return np.stack([b["cell"].to_numpy() for b in near_vectors.cells(*near_vectors.layout(len(vectors), 0.95))([batch])])
+
+    def pairs(n: int) -> int:
+        return sum(int((c * (c - 1) // 2).sum()) for c in (np.unique(t, return_counts=True)[1] for t in cells_of(draw.standard_normal((n, 32)))))
+
+    few, more, many = pairs(500), pairs(2000), pairs(8000)
+    assert more <= 6 * few and many <= 6 * more
+    one = draw.standard_normal((4000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.standard_normal((4000, 32))
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    two = 0.95 * one + np.sqrt(1 - 0.95**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    found = cells_of(np.concatenate([one, two]))
+    assert (found[:, :4000] == found[:, 4000:]).any(axis=0).mean() > 0.998
+
+
 def test_top_products_match_all_products(spark):
     draw = np.random.default_rng(6)
     vectors = [np.floor(v).astype(int).tolist() for v in 20 * draw.standard_normal((900, 12))]
