@@ -3,7 +3,7 @@
 Each block of rows keeps one list per dimension, sorted by value. A query reads
 all lists from the end that raises its score. What it has read bounds every
 row's score from below and above; once rows outside the best k can't reach
-them, the lists are read on for the remaining rows alone.
+them, the lists are read on for the remaining rows alone, until all their scores are known.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from courierscope.workspace import checkpoint_root
 ROWS, QUERIES = 16_384, 512
 #: How far the lists are read before the bounds are looked at.
 DEPTHS = (0.25, 0.75)
+#: Values that are then read of each list at a time.
+STEP = 512
 
 
 class SortedLists:
@@ -65,9 +67,12 @@ class SortedLists:
             alive = bound(reached) >= needed - 0.5
             if alive.sum() <= 4 * k:
                 break
-        rows, parts = self._read(query, read, self.n)
-        wanted = alive[rows]
-        score += np.bincount(rows[wanted], parts[wanted], self.n)
+        unknown = int(alive.sum()) * self.dims - sum(int(alive[rows].sum()) for rows in seen_rows)
+        while unknown:
+            rows, parts = self._read(query, read, min(read + STEP, self.n))
+            wanted = alive[rows]
+            score += np.bincount(rows[wanted], parts[wanted], self.n)
+            read, unknown = read + STEP, unknown - int(wanted.sum())
         found = np.flatnonzero(alive)
         return found, np.rint(score[found]).astype(np.int64)
 
