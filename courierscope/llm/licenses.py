@@ -34,6 +34,11 @@ FREEDOM = {
     "mpl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nd": 0.1, "cc-by-nc": 0.1, "reserved": 0.0,
 }
 _UNKNOWN = 0.3
+#: What can stand in an SPDX expression: a name with a version, an exception, a reference, or one of the plain names.
+_NAME = re.compile(
+    r"[a-z][a-z0-9.+-]*-v?[0-9][a-z0-9.+-]*|[a-z0-9.+-]+-exception|licenseref-[a-z0-9.+-]+"
+    r"|(mit|bsd|apache|mpl|a?gpl|lgpl|cc-by)(-[a-z0-9.+-]+|v?[0-9.]+\+?)?|cc0|isc|unlicense|zlib|wtfpl|ncsa|postgresql|curl|ruby|x11|libpng|openssl"
+)
 #: ASCII letters and digits and everything beyond ASCII make words.
 _GAPS = np.array([not (48 <= b <= 57 or 97 <= b <= 122 or b >= 128) for b in range(256)])
 _BINDS = {"or": 1, "and": 2, "with": 3}
@@ -52,7 +57,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
 
     ``or`` leaves the choice to the reader, ``and`` binds to both sides, and
     ``with`` adds an exception, which doesn't change the licence. Reads as far as the
-    expression goes, past line breaks only inside parentheses; ``None`` if none starts here.
+    expression goes, past line breaks only inside parentheses; a word that names no licence
+    ends it. ``None`` if none starts here.
     """
     return _evaluate(_TOKEN.finditer(expression.encode()))
 
@@ -77,8 +83,7 @@ def _evaluate(tokens: Iterator[re.Match[bytes]]) -> tuple[set[str], float] | Non
             continue
         if operand and token == "(":
             waiting.append(token)
-        elif operand and re.fullmatch(r"[a-z0-9][a-z0-9.+-]*", token) and token not in _BINDS:
-            name = token.rstrip(".")
+        elif operand and _NAME.fullmatch(name := token.rstrip(".")):
             values.append(({name}, freedom(name)))
             operand = False
         elif not operand and token in _BINDS:

@@ -205,7 +205,8 @@ def test_the_mix_comes_near_its_targets(spark):
 def test_licence_expressions():
     assert evaluate("(MIT OR GPL-2.0-only) AND BSD-3-Clause") == ({"mit", "gpl-2.0-only", "bsd-3-clause"}, 0.95)
     assert evaluate("GPL-2.0-only WITH Classpath-exception-2.0 or Apache-2.0") == ({"gpl-2.0-only", "apache-2.0"}, 0.9)
-    assert evaluate("MIT and more") == ({"mit", "more"}, 0.3)
+    assert evaluate("MIT and more") == evaluate("MIT or see the file") == ({"mit"}, 0.95)
+    assert evaluate("see the file") is None and evaluate("EPL-2.0 or LicenseRef-own.") == ({"epl-2.0", "licenseref-own"}, 0.3)
     assert evaluate("MIT */") == ({"mit"}, 0.95)
     assert evaluate("") is None and evaluate("(MIT") is None and evaluate("and MIT") is None
 
