@@ -98,3 +98,10 @@ def clock_hour(c: Column | str) -> Column:
     minutes = F.round(fraction * F.lit(1440)).cast("int")
     from_fraction = F.when((fraction >= 0) & (fraction < 1) & (minutes < 1440), F.floor(minutes / 60).cast("int"))
     return F.when(c.rlike(CLOCK_PATTERN), from_clock).otherwise(from_fraction)
+
+
+def clock_minutes(c: str) -> Column:
+    """Minutes since midnight of a clock time such as ``9:05``; NULL for any other text."""
+    readable = F.col(c).rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z")
+    part = F.split(c, ":")
+    return F.when(readable, F.get(part, F.lit(0)).try_cast("int") * 60 + F.get(part, F.lit(1)).try_cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierscope.functions.measures import round_half_up
-from courierscope.functions.text import clock_hour
+from courierscope.functions.text import clock_hour, clock_minutes
 from courierscope.operators.lookups import broadcast_if_small
 
 
@@ -289,13 +289,7 @@ def pickup_delays(orders: DataFrame) -> DataFrame:
     A pickup that is earlier on the clock took place on the next day. Rows whose
     times can't both be read count in ``total_orders`` alone.
     """
-
-    def minutes(c: str):
-        readable = F.col(c).rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z")
-        part = F.split(c, ":")
-        return F.when(readable, F.get(part, F.lit(0)).try_cast("int") * 60 + F.get(part, F.lit(1)).try_cast("int"))
-
-    delay = F.pmod(minutes("time_picked") - minutes("time_ordered"), F.lit(1440))
+    delay = F.pmod(clock_minutes("time_picked") - clock_minutes("time_ordered"), F.lit(1440))
     return orders.withColumn("delay", delay).groupBy("traffic", "city").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count("delay").alias("measured_orders"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courierscope.columns import CLEAN_SCHEMA, NUMERIC_COLUMNS, ORDER_COLUMNS
 from courierscope.functions.measures import round_half_up
 from courierscope.functions.text import is_missing, parse_day_month_year, to_number
-from courierscope.operators import cleaning, consistency, courier_days, forecast, ordering, reports, stats
+from courierscope.operators import cleaning, consistency, courier_days, forecast, ordering, reports, stats, workload
 from courierscope.sources import csv_files, documents, tables
 from courierscope.workspace import new_work_dir
 
@@ -365,3 +365,13 @@ def unify_category_spellings(spark: SparkSession, folder: str) -> DataFrame:
     listed = new_work_dir(spark, "replaced_spellings")
     tables.write_table(consistency.spelling_replacements(clean), listed)
     return consistency.replace_spellings(clean, spark.read.parquet(listed))
+
+
+def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The most orders each courier had under way at the same moment."""
+    return workload.courier_peaks(_stored_clean(spark, folder))
+
+
+def joint_delay_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each factor level adds to delivery time when all other factors are held equal."""
+    return workload.joint_effects(_stored_clean(spark, folder))
