@@ -27,6 +27,8 @@ WIDTH, DIRECTIONS, FEW = 1.5, 8, 500
 MISSED = 1 / 4000
 #: Vectors of one cell or component that a task compares at once; larger ones are compared block by block.
 BLOCK = 2048
+#: Cells of so many vectors are compared together, step by step; larger ones by a matrix product each.
+SMALL = 16
 
 
 def layout(n: int, cosine: float) -> tuple[int, int]:
@@ -70,18 +72,33 @@ def _unit(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _runs(table: pa.Table, runs: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Start and end of each group of two and more rows, with its vectors."""
+def _runs(table: pa.Table, runs: np.ndarray, over: int = 1) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of each group of more than ``over`` rows, with its vectors."""
     for start, end in zip(runs[:-1].tolist(), runs[1:].tolist(), strict=True):
-        if end - start > 1:
+        if end - start > over:
             yield start, end, _unit(table["embedding"].chunk(0).slice(start, end - start))
 
 
+def _near_in_small_cells(ids: np.ndarray, column: pa.Array, runs: np.ndarray, cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links within all cells of at most ``SMALL`` vectors at once: each vector with the next one, the one after it, and so on."""
+    sizes = np.diff(runs)
+    left = np.repeat(np.where(sizes <= SMALL, runs[1:], 0), sizes) - np.arange(len(ids)) - 1
+    vectors, links = _unit(column), []
+    for step in range(1, SMALL):
+        first = np.flatnonzero(left >= step)
+        if not len(first):
+            break
+        near = first[np.einsum("ij,ij->i", vectors[first], vectors[first + step]) >= cosine]
+        links.append((ids[near], ids[near + step]))
+    return links
+
+
 def _near_in_cells(cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, runs in whole_groups(batches, "cell"):
-            ids, links = table["vec_id"].to_numpy(), []
-            for start, end, vectors in _runs(table, runs):
+            ids = table["vec_id"].to_numpy()
+            links = _near_in_small_cells(ids, table["embedding"].chunk(0), runs, cosine)
+            for start, end, vectors in _runs(table, runs, SMALL):
                 a, b = np.nonzero(np.triu(vectors @ vectors.T >= cosine, 1))
                 if len(a):
                     node, root = local_roots(ids[start + a], ids[start + b])
