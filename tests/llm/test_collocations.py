@@ -59,6 +59,12 @@ def test_phrases_equal_those_of_plain_counting(spark, monkeypatch, filter_runs,
     assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 30, 200)
 
 
+def test_words_that_spell_a_language_stay_in_their_own(spark):
+    rows = [("mot en main", "de"), ("the de facto und und rule", "en"), ("und en de", None)] * 40  # made up for the test
+    documents = spark.createDataFrame([(i, t, lang, None, None, None, "x") for i, (t, lang) in enumerate(rows)], DOCUMENTS)
+    assert sorted(map(tuple, score_phrases(count_phrases(documents, 30), 200).collect())) == plain_phrases(rows, 30, 200)
+
+
 @pytest.mark.parametrize("width", [2, 3, 4])
 def test_filters_give_back_every_run_and_count(width):
     draw = np.random.default_rng(width)
