@@ -67,6 +67,29 @@ def test_similar_documents_are_grouped_exactly(spark, monkeypatch, size, percent
     assert [got[i] for i in range(len(texts))] == brute_components(texts, size, percent)
 
 
+def test_frequent_shingles_bring_no_distant_documents_together(spark):
+    draw = np.random.default_rng(8)
+    values = [np.unique(draw.integers(0, 20_000, 400)).astype(np.uint64) for _ in range(2_000)]  # each value in 40 made-up sets
+    values[7] = np.unique(np.append(values[3][20:], np.arange(10, dtype=np.uint64) + np.uint64(50_000)))
+    signatures, ends, spare = jaccard_join.part_signatures(np.concatenate(values), np.concatenate([[0], np.cumsum([len(v) for v in values])]), 90)
+    rows = [(i, [], signatures[ends[i] : ends[i + 1]].view(np.int64).tolist(), int(spare[i])) for i in range(len(values))]
+    signed = spark.createDataFrame(rows, "doc_id long, first_shingles array<long>, parts array<long>, spare long")
+    assert sorted(map(tuple, jaccard_join.find_regions(signed, signed.select("doc_id"), 90).collect())) == [(3, 3), (3, 7)]
+
+
+@pytest.mark.parametrize("size", [32, 33, 47, 48, 60, 300, 2_000])
+def test_similar_sets_share_more_parts_than_they_can_spare(size):
+    draw = np.random.default_rng(size)
+    for _ in range(50):
+        a = np.unique(draw.integers(0, 1 << 60, size, dtype=np.uint64))
+        b = draw.permutation(a)[draw.integers(0, size // 10 + 1) :]
+        added = (10 * len(b) - 9 * size) // 9
+        b = np.sort(np.append(b, draw.integers(0, 1 << 60, added, dtype=np.uint64)))
+        if len(b) >= jaccard_join.PARTS_FROM:
+            signatures, ends, spare = jaccard_join.part_signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 90)
+            assert len(np.intersect1d(signatures[: ends[1]], signatures[ends[1] :])) > spare.max()
+
+
 def test_a_region_with_distant_documents_is_split_by_pivots():
     sets = [np.arange(100 * (i % 20), 100 * (i % 20) + 60 + i // 20, dtype=np.uint64) for i in range(200)]
     region = jaccard_join._Region(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), 80)
