@@ -30,6 +30,9 @@ from courierscope.columns import DATE_COLUMNS, NUMERIC_COLUMNS, ORDER_COLUMNS
 from courierscope.functions.text import is_missing, normalize_missing, parse_day_month_year, to_number
 from courierscope.operators import stats
 
+#: Rows that one task compares when equal rows are removed: less than a hundred megabytes of orders.
+TASK_ROWS = 100_000
+
 
 def normalize_missing_tokens(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Replace missing-value tokens by NULL in ``cols`` (default: all); other text untouched."""
@@ -100,6 +103,16 @@ def typed_orders(raw: DataFrame, vehicle_mode: float | None) -> DataFrame:
     return raw.select(out)
 
 
+def distinct_rows(df: DataFrame, rows: int) -> DataFrame:
+    """One of each group of equal rows, NULL equal to NULL.
+
+    ``rows`` says about how many there are. Each task gets about ``TASK_ROWS``, so that its memory
+    doesn't grow with the table.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    return (df.repartition(tasks, *df.columns) if tasks > 1 else df).dropDuplicates()
+
+
 @dataclass
 class CleaningPlan:
     """The cleaning of one raw table: its statistics and the DataFrames of each step."""
@@ -220,7 +233,7 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     if time_fences is None:
         time_fences = stats.iqr_fences(age_filtered.select("time_taken_min"), "time_taken_min", k, "approx")
     time_filtered = age_filtered.filter(within("time_taken_min", time_fences.lower, time_fences.upper))
-    deduplicated = time_filtered.dropDuplicates()
+    deduplicated = distinct_rows(time_filtered, raw.count())
     clean = deduplicated.filter(valid_ranges())
     return CleaningPlan(
         raw=raw,

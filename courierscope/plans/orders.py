@@ -151,7 +151,8 @@ def filter_valid_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct combination of the 20 raw texts."""
-    return _raw(spark, folder).dropDuplicates()
+    raw = _raw(spark, folder)
+    return cleaning.distinct_rows(raw, raw.count())
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

@@ -288,3 +288,11 @@ def test_pickup_delays_cross_midnight(spark):
 def test_pickup_delay_report_counts_every_clean_order(spark, small_dir):
     rows = orders.pickup_delay_report(spark, small_dir).collect()
     assert sum(r.total_orders for r in rows) == orders.clean_delivery_orders(spark, small_dir).count()
+
+
+def test_equal_rows_are_removed_by_as_many_tasks_as_there_are_rows_for(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    rows = [(str(i % 40), None if i % 3 else "x") for i in range(240)]  # made up for the test
+    distinct = cleaning.distinct_rows(spark.createDataFrame(rows, "a string, b string"), len(rows))
+    assert distinct.rdd.getNumPartitions() == 24
+    assert sorted(map(repr, map(tuple, distinct.collect()))) == sorted(map(repr, set(rows)))
