@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierscope.operators.lookups import broadcast_if_small
+
 
 def preview(df: DataFrame, n: int, order_by: list[Column], name: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, numbered 1..n in ``name``.
@@ -47,12 +49,10 @@ def number_rows(df: DataFrame, key: Column | str, name: str = "position", nulls_
     # NULL is a key like any other here, so every join matches it null-safely.
     offsets = part_offsets.alias("g").join(
         key_offsets.alias("o"), F.col("g.__k").eqNullSafe(F.col("o.__k"))
-    ).select(F.col("g.__k").alias("__ok"), F.col("g.__p").alias("__op"), "__po", "__ko")
-    joined = tagged.join(
-        offsets, F.col("__k").eqNullSafe(F.col("__ok")) & (F.col("__p") == F.col("__op"))
-    )
-    within = Window.partitionBy("__k", "__p").orderBy("__id")
-    numbered = joined.withColumn(
-        name, (F.col("__ko") + F.col("__po") + F.row_number().over(within)).cast("long")
+    ).select(F.col("g.__k").alias("__ok"), F.col("g.__p").alias("__op"), (F.col("__po") + F.col("__ko")).alias("__before"))
+    # Rows move once, for their places; the few offsets are then brought to them.
+    placed = tagged.withColumn("__place", F.row_number().over(Window.partitionBy("__k", "__p").orderBy("__id")))
+    joined = placed.join(
+        broadcast_if_small(offsets), F.col("__k").eqNullSafe(F.col("__ok")) & (F.col("__p") == F.col("__op"))
     )
-    return numbered.select(name, *df.columns)
+    return joined.select((F.col("__before") + F.col("__place")).cast("long").alias(name), *df.columns)

@@ -8,9 +8,11 @@ from courierscope.columns import ORDER_COLUMNS
 from courierscope.operators import messages, ordering, stats
 from courierscope.plans.orders import _clean, _stored_clean
 from courierscope.sources import tables, topic
-from courierscope.workspace import checkpoint_root, new_work_dir
+from courierscope.workspace import new_work_dir
 
 TOPIC_TABLE = "order_messages"
+#: Published texts repeat all field names in every message, so files of them are kept compressed.
+PACKED = {"compression": "gzip"}
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +68,14 @@ def publish_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     a new folder of the session's shared one; ``publish_clean_orders`` takes a
     Kafka topic or a folder of the caller's choice.
     """
-    return publish_clean_orders(_stored_clean(spark, folder), "text", new_work_dir(spark, "published_orders"))
+    return publish_clean_orders(_stored_clean(spark, folder), "text", new_work_dir(spark, "published_orders"), PACKED)
 
 
 def publish_clean_orders(clean: DataFrame, fmt: str, target: str, options: dict | None = None) -> DataFrame:
     """Publish stored clean orders to ``target`` and return what was published: ``seq`` and ``value``."""
-    numbered = ordering.number_rows(clean, "order_date", name="seq")
-    checkpoint_root(clean.sparkSession)
-    sent = numbered.select("seq", messages.order_message().alias("value")).checkpoint()
-    topic.publish_orders(sent, fmt, target, options)
-    return sent
+    # The numbers are kept with the orders, in columns, and texts are made of these where they are needed.
+    place = new_work_dir(clean.sparkSession, "numbered_orders")
+    tables.write_table(ordering.number_rows(clean, "order_date", name="seq"), place)
+    numbered = clean.sparkSession.read.parquet(place)
+    topic.publish_orders(numbered, fmt, target, options, messages.order_message())
+    return numbered.select("seq", messages.order_message().alias("value"))

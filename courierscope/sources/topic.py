@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierscope.columns import TOPIC_SCHEMA
@@ -40,8 +40,10 @@ def read_order_stream(spark: SparkSession, fmt: str, path: str | None = None, op
     return reader.schema(TOPIC_SCHEMA).load(path)
 
 
-def publish_orders(messages: DataFrame, fmt: str, target: str, options: dict | None = None) -> None:
-    """Publish ``seq``-numbered message texts in ``seq`` order.
+def publish_orders(numbered: DataFrame, fmt: str, target: str, options: dict | None = None, message: Column | str = "value") -> None:
+    """Publish the text ``message`` of each ``seq``-numbered row in ``seq`` order.
+
+    An expression is evaluated after the rows are put in order, so that columns move and not texts.
 
     ``fmt`` ``kafka`` writes keyless records to topic ``target`` (options carry
     the brokers); each task publishes a contiguous, ordered range of ``seq``.
@@ -50,7 +52,7 @@ def publish_orders(messages: DataFrame, fmt: str, target: str, options: dict | N
     ``spark.sql.shuffle.partitions``, so it grows with the cluster, and
     adaptive execution may merge neighbouring small ranges.
     """
-    ranged = messages.repartitionByRange("seq").sortWithinPartitions("seq")
+    ranged = numbered.repartitionByRange("seq").sortWithinPartitions("seq").select((F.col(message) if isinstance(message, str) else message).alias("value"))
     if fmt == "kafka":
         (
             ranged.select(F.col("value").cast("binary").alias("value"))
@@ -60,7 +62,7 @@ def publish_orders(messages: DataFrame, fmt: str, target: str, options: dict | N
             .save()
         )
     else:
-        ranged.select("value").write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
+        ranged.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
 
 
 def offset_ranges(topic: DataFrame, ranges: int) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courierscope.columns import TOPIC_SCHEMA
 from courierscope.operators import messages
 from courierscope.plans import csv_exports, orders
+from courierscope.plans import messages as plans_messages
 from courierscope.sources import publishing, tables
 from courierscope.workspace import new_work_dir
 
@@ -51,3 +52,11 @@ def test_a_range_that_failed_before_it_was_listed_is_sent_again(spark, small_dir
     assert publishing.publish_new_orders(spark, f"{base}/orders", "orders", failing, range_size=500) == 0
     found = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{base}/topic")
     assert sorted(r["offset"] for r in found.collect()) == list(range(total))
+
+
+def test_orders_are_put_in_order_before_they_become_texts(spark, small_dir):
+    target = new_work_dir(spark, "published_texts")
+    sent = plans_messages.publish_clean_orders(orders.clean_delivery_orders(spark, small_dir), "text", target, plans_messages.PACKED)
+    assert Counter(r["value"] for r in spark.read.text(target).collect()) == Counter(r["value"] for r in sent.collect())
+    assert "Exchange" not in sent._jdf.queryExecution().executedPlan().toString()
+    assert all(name.endswith(".gz") for name in spark.read.text(target).inputFiles())
