@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courierscope.plans.messages import publish_clean_orders
+from courierscope.plans.messages import PACKED, publish_clean_orders
 from courierscope.plans.orders import _stored_clean
 from courierscope.sources import tables, topic
 from courierscope.streaming import batch_sums, distinct_totals, kpi_stream, running
@@ -127,7 +127,7 @@ def stream_decoded_orders_sink(spark: SparkSession, folder: str) -> DataFrame:
 def replay_orders_live(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live path: publish the clean orders, stream them back, and report them per order date."""
     base = new_work_dir(spark, "live_replay")
-    publish_clean_orders(_stored_clean(spark, folder), "text", f"{base}/topic")
+    publish_clean_orders(_stored_clean(spark, folder), "text", f"{base}/topic", PACKED)
     stream = topic.read_order_stream(spark, "text", f"{base}/topic")
     job = batch_sums.DatedKpiJob(f"{base}/out")
     kpi_stream.start_kpi_stream(stream, job, f"{base}/checkpoint", available_now=True).awaitTermination()
