@@ -28,8 +28,8 @@ Send = Callable[[DataFrame, int], None]
 
 def _messages(orders: DataFrame) -> DataFrame:
     """Orders of one part as messages, numbered from 1 by order date, missing dates last."""
-    encoded = number_rows(orders, "order_date", name="seq").select("seq", order_message().alias("value"))
-    return encoded.repartitionByRange("seq").sortWithinPartitions("seq")
+    numbered = number_rows(orders, "order_date", name="seq").repartitionByRange("seq").sortWithinPartitions("seq")
+    return numbered.select("seq", order_message().alias("value"))
 
 
 def to_kafka(topic: str, options: dict) -> Send:
@@ -91,7 +91,7 @@ def publish_new_orders(spark: SparkSession, place: str, topic: str, send: Send,
         while done < end and (max_ranges is None or ranges < max_ranges):
             first, last = done + 1, min(done + range_size, end)
             own = stored.filter((F.col("part") == part) & F.col("seq").between(first - before, last - before))
-            ordered = own.select((F.col("seq") + before).alias("seq"), "value").repartition(1).sortWithinPartitions("seq")
+            ordered = own.select((F.col("seq") + before).alias("seq"), "value").coalesce(1).sortWithinPartitions("seq")
             send(ordered, first)
             arrived = spark.range(1).select(F.lit(run).alias("run"), F.lit(first).alias("first"), F.lit(last).alias("last"))
             arrived.coalesce(1).write.mode("append").json(f"{place.rstrip('/')}/published/{topic}")
