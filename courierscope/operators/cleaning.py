@@ -194,14 +194,16 @@ def _profile_fences(profile: DataFrame, column: str, name: str, k: float) -> sta
     return stats.Fences(name, *(q.values if q else (None, None)), k)
 
 
-def _statistics_of_profile(profile: DataFrame, k: float) -> tuple[tuple[float | None, int], stats.Fences, stats.Fences]:
-    """Vehicle mode with its frequency, and both fences, from the cleaning profile."""
+def _statistics_of_profile(profile: DataFrame, k: float) -> tuple[int, tuple[float | None, int], stats.Fences, stats.Fences]:
+    """Number of kept rows, vehicle mode with its frequency, and both fences, from the cleaning profile."""
     on_kept = profile.filter(F.col("kept"))
-    conditions = on_kept.filter(F.col("vc").isNotNull()).groupBy("vc").agg(F.sum("frequency").alias("n"))
-    mode = conditions.orderBy(F.desc("n"), "vc").first() or (None, 0)
+    conditions = on_kept.rollup("vc").agg(F.sum("frequency").alias("n"), F.grouping("vc").alias("whole"))
+    found = conditions.filter("whole = 1 or vc is not null").orderBy(F.desc("whole"), F.desc("n"), "vc").take(2)
+    rows = found[0]["n"] if found else 0
+    mode = (found[1]["vc"], found[1]["n"]) if len(found) > 1 else (None, 0)
     age_fences = _profile_fences(on_kept, "age", "courier_age", k)
     passed_age = on_kept.filter(within("age", age_fences.lower, age_fences.upper))
-    return tuple(mode), age_fences, _profile_fences(passed_age, "time", "time_taken_min", k)
+    return rows, mode, age_fences, _profile_fences(passed_age, "time", "time_taken_min", k)
 
 
 def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> CleaningPlan:
@@ -217,10 +219,11 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     if method == "exact":
         profile = cleaning_profile(raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (vehicle_mode, vehicle_freq), age_fences, time_fences = _statistics_of_profile(profile, k)
+            rows, (vehicle_mode, vehicle_freq), age_fences, time_fences = _statistics_of_profile(profile, k)
         finally:
             profile.unpersist()
     else:
+        rows = kept.count()
         probe = kept.select(
             to_number("courier_age").alias("courier_age"), to_number("vehicle_condition").alias("vehicle_condition")
         )
@@ -233,7 +236,7 @@ def plan_cleaning(raw: DataFrame, method: str = "exact", k: float = 1.5) -> Clea
     if time_fences is None:
         time_fences = stats.iqr_fences(age_filtered.select("time_taken_min"), "time_taken_min", k, "approx")
     time_filtered = age_filtered.filter(within("time_taken_min", time_fences.lower, time_fences.upper))
-    deduplicated = distinct_rows(time_filtered, raw.count())
+    deduplicated = distinct_rows(time_filtered, rows)
     clean = deduplicated.filter(valid_ranges())
     return CleaningPlan(
         raw=raw,
