@@ -7,6 +7,13 @@ the declared type with the header checked against the schema.
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +30,7 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+_WRITTEN = _DIALECT | {"nullValue": "", "emptyValue": '""', "quoteAll": "false"}
 
 
 def read_csv_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -51,14 +59,59 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
     empty string, so both survive a round trip.
     """
     out = to_external_names(df.select(ORDER_COLUMNS))
-    (
-        out.write.mode("overwrite")
-        .options(**_DIALECT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("quoteAll", "false")
-        .csv(path)
-    )
+    out.write.mode("overwrite").options(**_WRITTEN).csv(path)
+
+
+def _write_parts(lines: DataFrame, path: str) -> bool:
+    """Write a header and the ``line`` of each ``part``; False if the parts changed after they were measured."""
+    with open(path, "wb") as file:
+        end = file.write(f"{csv_lines.EXPECTED_HEADER}\n".encode())
+    starts, ends = {}, {}
+    for part, size in lines.groupBy("part").agg(F.sum(F.octet_length("line"))).collect():
+        starts[part], ends[part] = end, end + size
+        end += size
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+        with open(path, "r+b") as file:
+            for batch in batches:
+                if part is None and batch.num_rows:
+                    part = batch["part"][0].as_py()
+                    file.seek(starts.get(part, 0))
+                whole = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch["line"])
+                file.write(pc.binary_join(whole, "")[0].as_buffer())
+            written = file.tell()
+        if part is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([written])], names=["part", "written"])
+
+    return dict(map(tuple, lines.mapInArrow(write, "part int, written long").collect())) == ends
+
+
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write the table as ``write_clean_csv`` does, but as one file in the new folder ``path``.
+
+    In a folder given as ``file:`` URI, which the driver and all executors must have mounted
+    there, many tasks write the file together: the lengths of their parts are measured first,
+    so each knows where its own begins. Other file systems, such as HDFS, take no
+    writes in the middle of a file, so there one task writes all of it.
+    """
+    if not path.startswith("file:"):
+        return write_clean_csv(df.coalesce(1), path)
+    folder = re.sub("^file:/*", "/", path)
+    os.makedirs(folder)
+    # Readers skip names that begin with an underscore, so they never see half a file.
+    unfinished = f"{folder}/_orders.csv"
+    line = F.concat(F.to_csv(F.struct("*"), _WRITTEN), F.lit("\n"))
+    lines = to_external_names(df.select(ORDER_COLUMNS)).select(F.spark_partition_id().alias("part"), line.alias("line"))
+    if not _write_parts(lines, unfinished):
+        # A table can be split otherwise the second time, as when executors join; stored parts stay as they are.
+        lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            if not _write_parts(lines, unfinished):
+                raise RuntimeError(f"the rows changed while they were written to {unfinished}")
+        finally:
+            lines.unpersist()
+    os.rename(unfinished, f"{folder}/orders.csv")
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:

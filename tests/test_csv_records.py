@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from courierscope.columns import ORDER_COLUMNS
 from courierscope.operators import csv_lines
@@ -49,6 +51,29 @@ def test_records_are_the_same_from_one_split_and_from_many(spark, tmp_path, spli
         assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected)), size
 
 
+def test_one_file_from_many_tasks_equals_that_of_one_task(spark, tmp_path):
+    _, table = _export(7, 50, "\n")
+    rows = [[None if c == "x" else c for c in row] for row in table]
+    orders = spark.createDataFrame(spark.sparkContext.parallelize(rows, 60), ", ".join(f"{c} string" for c in ORDER_COLUMNS))
+    for i, df in enumerate([orders, orders.where("false")]):
+        csv_files.write_clean_csv(df.coalesce(1), f"{tmp_path}/one task {i}")
+        csv_files.write_single_csv(df, f"file://{tmp_path}/many tasks {i}")
+        (expected,), (got,) = (tmp_path / f"one task {i}").glob("*.csv"), (tmp_path / f"many tasks {i}").iterdir()
+        header = (csv_lines.EXPECTED_HEADER + "\n").encode()
+        assert got.read_bytes() == (expected.read_bytes() or header)
+    with pytest.raises(FileExistsError):
+        csv_files.write_single_csv(orders, f"file://{tmp_path}/many tasks 0")
+
+
+def test_one_file_is_whole_though_its_parts_change_length(spark, tmp_path):
+    changing = F.udf(lambda: "x" * (1 + time.time_ns() // 1000 % 10_007), "string").asNondeterministic()
+    orders = spark.range(0, 20, 1, 2).select(*[changing().alias(c) if c == "city" else F.col("id").cast("string").alias(c) for c in ORDER_COLUMNS])
+    csv_files.write_single_csv(orders, f"file:{tmp_path}/orders")
+    assert [f.name for f in (tmp_path / "orders").iterdir()] == ["orders.csv"]
+    got = csv_files.read_raw_csv(spark, f"{tmp_path}/orders").collect()
+    assert sorted(int(r.order_id) for r in got) == list(range(20)) and all(set(r.city) == {"x"} for r in got)
+
+
 def test_line_numbers_count_lines_within_cells(spark, tmp_path, split_bytes):
     (tmp_path / "a.csv").write_text('h\n"1\n2\n3",x\ny\n"open\nz\n')
     for size in (1 << 20, 5, 2):
