replay_orders_live: read and parse each micro-batch once

Symptom: For every micro-batch the stream read all messages and parsed their JSON three times: for the orders by city, for those by traffic and for the sums per date.
Evidence: The stages of a run show three scans of the published texts, together 25 of 62 CPU seconds. The two breakdowns were separate aggregates that Spark could not share, and the dated sums started from the messages again.
Fix: One aggregate by date, city and traffic is stored for each batch, and the snapshot, the history line and the dated sums come from it. Both breakdowns now take one pass over such counts, which also spares the other KPI streams a scan.
Effect: at 1 GB of input CPU 1696 -> 1220 s, shuffle 5.97 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.52 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 8864 -> 5961 s, shuffle 36.33 -> 36.33 GB, spill 0.00 -> 0.00 GB, read 39.46 -> 27.70 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1667 -> 1228 s, shuffle 5.90 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.49 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -16,10 +16,10 @@ from courierscope.functions.measures import round_half_up
 from courierscope.operators.lookups import broadcast_if_small
 from courierscope.operators.messages import decode_fields
 from courierscope.sources.tables import write_table
-from courierscope.streaming.kpi_stream import KpiStreamJob
+from courierscope.streaming.kpi_stream import KpiStreamJob, order_cells
 from courierscope.streaming.running import WINDOW, timed_fields
 
-DATE_SUMS = "order_date date, orders long, time_sum double, time_count long"
+DATE_SUMS = "order_date date, city string, traffic string, n long, t double, tn long"
 PARTITION_SUMS = "topic string, partition int, first_offset long, last_offset long, orders long, time_sum double, time_count long"
 PAIR_SUMS = "w struct<start:timestamp,end:timestamp>, traffic string, weather string, orders long, time_sum double"
 
@@ -29,22 +29,22 @@ def _read_sums(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 
 class DatedKpiJob(KpiStreamJob):
-    """The KPI stream's handler, which also stores orders and time sums per order date."""
+    """The KPI stream's handler, which also stores orders and time sums per order date, city and traffic."""
 
-    def write_outputs(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_outputs(batch, batch_id)
-        dated = decode_fields(batch, ["order_date", "time_taken_min"]).withColumn("order_date", F.col("order_date").try_cast("date"))
-        sums = dated.groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("time_taken_min").alias("time_sum"), F.count("time_taken_min").alias("time_count")
-        )
-        write_table(sums, f"{self.out_dir}/dates/batch_id={batch_id}")
+    def read_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's sums and return them, so that its messages are read and parsed only once."""
+        decoded = decode_fields(batch, ["order_date", "city", "traffic", "time_taken_min"])
+        dated = decoded.withColumn("order_date", F.col("order_date").try_cast("date"))
+        place = f"{self.out_dir}/dates/batch_id={batch_id}"
+        write_table(order_cells(dated, ["order_date", "city", "traffic"]), place)
+        return batch.sparkSession.read.schema(DATE_SUMS).parquet(place)
 
 
 def time_by_date(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orders and rounded mean delivery time per order date over all batches of a ``DatedKpiJob``."""
     return _read_sums(spark, f"{out_dir.rstrip('/')}/dates", DATE_SUMS).groupBy("order_date").agg(
-        F.sum("orders").alias("total_orders"),
-        round_half_up(F.sum("time_sum") / F.sum("time_count")).alias("avg_delivery_time"),
+        F.sum("n").alias("total_orders"),
+        round_half_up(F.sum("t") / F.sum("tn")).alias("avg_delivery_time"),
     )
 
 

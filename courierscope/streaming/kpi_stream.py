@@ -24,15 +24,17 @@ from courierscope.sources.documents import write_document
 DEFAULT_TRIGGER = "10 seconds"
 
 
-def batch_snapshot(decoded: DataFrame, batch_id: int) -> DataFrame:
-    """One snapshot row for a batch of decoded orders (``city``, ``traffic``, ``time_taken_min``).
+def order_cells(decoded: DataFrame, by: list[str]) -> DataFrame:
+    """Decoded orders counted in ``n``, with time sums ``t`` over ``tn`` times, per combination of the fields ``by``."""
+    return decoded.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum("time_taken_min").alias("t"), F.count("time_taken_min").alias("tn"))
+
+
+def batch_snapshot(orders: DataFrame, batch_id: int) -> DataFrame:
+    """One snapshot row for a batch of decoded orders (``city``, ``traffic``, ``time_taken_min``), or for their ``order_cells``.
 
     One grouped aggregate over (city, traffic) reads the batch once; all else comes from its few rows.
     """
-    cells = decoded.groupBy("city", "traffic").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("time_taken_min").alias("t"), F.count("time_taken_min").alias("tn")
-    )
-    totals = snapshot_of_cells(cells)
+    totals = snapshot_of_cells(orders if "tn" in orders.columns else order_cells(orders, ["city", "traffic"]))
     return totals.select(F.lit(batch_id).cast("long").alias("batch_id"), *totals.columns)
 
 
@@ -42,12 +44,13 @@ def snapshot_of_cells(cells: DataFrame) -> DataFrame:
     Breakdowns are ordered by count descending, then group ascending with NULL first.
     Without any orders the count is 0, the mean NULL and the arrays empty.
     """
-    by_city = cells.groupBy("city").agg(F.sum("n").alias("n")).select(
-        F.lit("city").alias("section"), "city", F.col("n")
+    # Both breakdowns come from one pass over the cells.
+    rows = cells.groupingSets([["city"], ["traffic"]], "city", "traffic").agg(
+        F.when(F.grouping("city") == 0, "city").otherwise("traffic").alias("section"),
+        F.sum("n").alias("n"),
+        F.sum("t").alias("t"),
+        F.sum("tn").alias("tn"),
     )
-    by_traffic = cells.groupBy("traffic").agg(F.sum("n").alias("n"), F.sum("t").alias("t"), F.sum("tn").alias("tn"))
-    by_traffic = by_traffic.select(F.lit("traffic").alias("section"), "traffic", "n", "t", "tn")
-    rows = by_city.unionByName(by_traffic, allowMissingColumns=True)
 
     def ordered(section: str, key: str, value) -> F.Column:
         item = F.when(F.col("section") == section, F.struct((-F.col("n")).alias("k1"), F.col(key).alias("k2"), value.alias("v")))
@@ -83,10 +86,13 @@ class KpiStreamJob:
     def history_dir(self, batch_id: int) -> str:
         return f"{self.out_dir}/history/batch_id={batch_id}"
 
+    def read_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The orders of one micro-batch, as ``batch_snapshot`` takes them."""
+        return decode_fields(batch, ["city", "traffic", "time_taken_min"])
+
     def write_outputs(self, batch: DataFrame, batch_id: int) -> None:
         """Summarise one micro-batch and replace its snapshot and history line."""
-        decoded = decode_fields(batch, ["city", "traffic", "time_taken_min"])
-        snapshot = batch_snapshot(decoded, batch_id).persist()
+        snapshot = batch_snapshot(self.read_orders(batch, batch_id), batch_id).persist()
         try:
             write_document(snapshot, self.snapshot_dir(batch_id))
             write_document(snapshot.select("batch_id", "total_orders", "avg_delivery_time"), self.history_dir(batch_id))

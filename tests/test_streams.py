@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courierscope.operators import messages
 from courierscope.plans import streams, streams_sql
 from courierscope.sources import tables, topic
-from courierscope.streaming import kpi_stream, running
+from courierscope.streaming import batch_sums, kpi_stream, running
 from tests.compare import assert_same, duck, rows_of_spark
 
 
@@ -53,6 +53,29 @@ def test_empty_batch_snapshot(spark, mid_dir):
     assert snap["by_city"] == [] and snap["by_traffic"] == []
 
 
+def test_a_batch_is_read_once_for_all_that_is_stored_of_it(spark, tmp_path):
+    # Messages made up for the test; two are equal, and some are cut short or lack fields.
+    order = '{"Order_Date":"%s","City":%s,"Road_traffic_density":"Low","Time_taken (min)":%s}'
+    texts = [order % ("2022-03-01", '"Urban"', 20), order % ("2022-03-01", '"Urban"', 20), order % ("2022-03-01", "null", 31), order % ("soon", '"Urban"', "null")]
+    records = spark.createDataFrame([(t and bytearray(t, "utf-8"), 0, i) for i, t in enumerate([*texts, '{"City":"Ur', "{}", None])], "value binary, partition int, offset long")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job = batch_sums.DatedKpiJob(str(tmp_path))
+    job.write_outputs(records.mapInArrow(counted, records.schema), 0)
+    assert read.value == 7
+    snapshot = kpi_stream.read_snapshots(spark, job.out_dir).first()
+    assert (snapshot["total_orders"], snapshot["avg_delivery_time"]) == (7, 23.67)
+    assert [tuple(c) for c in snapshot["by_city"]] == [(None, 4), ("Urban", 3)]
+    assert [tuple(t) for t in snapshot["by_traffic"]] == [("Low", 4, 23.67), (None, 3, None)]
+    dates = {str(r["order_date"]): r[1:] for r in batch_sums.time_by_date(spark, job.out_dir).collect()}
+    assert dates == {"2022-03-01": (3, 23.67), "None": (4, None)}
+
+
 class CrashAfterWrite(kpi_stream.KpiStreamJob):
     """Writes a batch's outputs, then fails before the batch can be committed."""
 
